@@ -13,7 +13,7 @@ from hitscope.functions.numbers import all_finite
 from hitscope.models.features import fit_encoder, known_values, named_slots
 from hitscope.models.rows import MEASURES, with_seconds
 from hitscope.models.splits import SEED
-from hitscope.operators.materialize import materialize, table_of
+from hitscope.operators.materialize import checkpoint, materialize, table_of
 from hitscope.schema import CATEGORIES
 
 TOP_FEATURES = 15
@@ -107,7 +107,8 @@ def train_all(rows: DataFrame, regressors: Mapping[str, Estimator]) -> dict[str,
     cores = rows.sparkSession.sparkContext.defaultParallelism
     partitions = min(math.ceil(row_count / _MIN_PARTITION_ROWS), max(cores, math.ceil(row_count / _MAX_PARTITION_ROWS)))
     encoder = fit_encoder(rows, standardize=True)
-    vectors = encoder.transform(rows.repartition(partitions)).select("label", "features")
+    # Without the checkpoint, each of boosting's hundreds of jobs would ship the whole query plan to its tasks.
+    vectors = checkpoint(encoder.transform(rows.repartition(partitions)).select("label", "features"))
     return {
         name: PopularityModel(PipelineModel([*encoder.stages, regressor.fit(vectors)]))
         for name, regressor in regressors.items()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hitscope.sources.files import scratch_folder
+from hitscope.sources.files import checkpoint_root, scratch_folder
 
 # What counts as small enough to be collected and broadcast. The row bound can be changed per session.
 SMALL_ROWS_SETTING = "spark.hitscope.maxBroadcastRows"
@@ -26,6 +26,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Cut the lineage with a reliable checkpoint, which keeps the partitions as they are."""
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def if_small(rows: DataFrame) -> DataFrame | None:
     """The rows as an in-memory table if they pass the size check, otherwise ``None``."""
     spark = rows.sparkSession

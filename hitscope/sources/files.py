@@ -43,19 +43,21 @@ def fresh_path(parent: str, label: str) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder under ``spark.checkpoint.dir``. It outlives any executor and goes when the application ends."""
-    folder = fresh_path(_shared_root(spark), label)
+    folder = fresh_path(checkpoint_root(spark), label)
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return folder
 
 
-def _shared_root(spark: SparkSession) -> str:
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder that the session names for checkpoints. Only a local session may go without one."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can read and write.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="hitscope-"))
-    return context.getCheckpointDir()
+    if not root:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can read and write.")
+        root = tempfile.mkdtemp(prefix="hitscope-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return root
