@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,32 +62,34 @@ def mood_clusters(tracks: DataFrame, genres: Sequence[str] = FOCUS_GENRES, itera
         F.array(*(F.sum(F.col(axis) * F.col("tracks")) / size for axis in ("energy", "valence"))).alias("centre"),
         F.struct(size, F.sum("popularity_sum") / size).alias("size_and_popularity"),
     ]
+    nearest = _nearest_centre(F.col("centres")).alias("mood_no")
 
-    centres = [[list(centre) for centre in MOOD_CENTRES.values()] for _ in genres]
+    centres = np.array([list(MOOD_CENTRES.values())] * len(genres))
     members = {}
     for _ in range(iterations):
-        clusters = points.groupBy("genre_no", _nearest_centre(centres).alias("mood_no")).agg(*statistics).collect()
+        # As one array value, the centres let every iteration reuse the code that Spark generated for the first.
+        assigned = points.withColumn("centres", F.lit(centres.ravel())).groupBy("genre_no", nearest)
+        clusters = assigned.agg(*statistics).collect()
         members = {(row.genre_no, row.mood_no): row.size_and_popularity for row in clusters}
         for row in clusters:
-            centres[row.genre_no][row.mood_no] = row.centre
+            centres[row.genre_no, row.mood_no] = row.centre
 
     rows = [
-        (genres[genre_no], mood, *centres[genre_no][mood_no], *members.get((genre_no, mood_no), (0, None)))
+        (genres[genre_no], mood, *centres[genre_no, mood_no], *members.get((genre_no, mood_no), (0, None)))
         for genre_no in sorted({genre_no for genre_no, _ in members})
         for mood_no, mood in enumerate(MOOD_CENTRES)
     ]
     return table_of(spark, rows, _CLUSTER_SCHEMA)
 
 
-def _nearest_centre(centres: list[list[list[float]]]) -> Column:
-    """The position of the nearest of the genre's centres, the first on a tie.
+def _nearest_centre(centres: Column) -> Column:
+    """The position of the genre's nearest centre, the first on a tie. ``centres`` runs by genre, mood and axis."""
 
-    The centres enter as one array value, so that every iteration can reuse the code that Spark generated for the first.
-    """
-    own = F.lit(centres)[F.col("genre_no")]
-    squared_distances = F.array(
-        *((F.col("energy") - own[no][0]) ** 2 + (F.col("valence") - own[no][1]) ** 2 for no in range(len(MOOD_CENTRES)))
-    )
+    def squared_distance(mood_no: int) -> Column:
+        start = (F.col("genre_no") * len(MOOD_CENTRES) + mood_no) * 2
+        return (F.col("energy") - centres[start]) ** 2 + (F.col("valence") - centres[start + 1]) ** 2
+
+    squared_distances = F.array(*map(squared_distance, range(len(MOOD_CENTRES))))
     return F.array_position(squared_distances, F.array_min(squared_distances)) - 1
 
 

@@ -47,25 +47,29 @@ def breakouts(readings: DataFrame, cutoffs: Cutoffs) -> DataFrame:
     )
 
 
-def daily_hit_rates(readings: DataFrame, cutoffs: Cutoffs) -> DataFrame:
-    """Readings, hits and mean popularity per day and genre with a cut-off; copies count once. Works on streams.
-
-    A stream gets no watermark, because a reading counts for its day however late it or a copy of it arrives. The price
-    is one ``refresh_id`` of state per reading.
-    """
-    dated = readings.where(F.col("fetched_at").isNotNull()).select(
-        "refresh_id", F.col("fetched_at").cast("date").alias("fetch_date"), "genre", "popularity"
+def daily_tallies(readings: DataFrame, cutoffs: Cutoffs) -> DataFrame:
+    """What each reading, known by its ``refresh_id``, adds to the totals of its day and genre. Works on streams."""
+    popularity = F.col("popularity")
+    return with_cutoffs(readings.where(F.col("fetched_at").isNotNull()), cutoffs).select(
+        "refresh_id",
+        F.col("fetched_at").cast("date").alias("fetch_date"),
+        "genre",
+        F.lit(1).alias("reading_count"),
+        F.when(is_hit(), 1).otherwise(0).alias("hit_count"),
+        popularity.isNotNull().cast("int").alias("scored_count"),
+        popularity.alias("popularity_sum"),
     )
-    return (
-        with_cutoffs(dated, cutoffs)
-        .dropDuplicates(["refresh_id"])
-        .groupBy("fetch_date", "genre")
-        .agg(
-            F.count("*").alias("reading_count"),
-            F.count_if(is_hit()).alias("hit_count"),
-            (F.count_if(is_hit()) * 100 / F.count("*")).alias("hit_rate"),
-            F.avg("popularity").alias("avg_popularity"),
-        )
+
+
+def daily_hit_rates(totals: DataFrame) -> DataFrame:
+    """Hit rate and mean popularity, from ``daily_tallies`` that have been summed per day and genre."""
+    return totals.select(
+        "fetch_date",
+        "genre",
+        "reading_count",
+        "hit_count",
+        (F.col("hit_count") * 100 / F.col("reading_count")).alias("hit_rate"),
+        F.try_divide("popularity_sum", "scored_count").alias("avg_popularity"),
     )
 
 

@@ -8,8 +8,11 @@ from operator import and_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER = r"\A[+-]?\d+\z"
-_DECIMAL = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
+from hitscope.functions.text import matches
+
+# A whole number, and a number in decimal or exponent notation.
+INTEGER_PATTERN = r"[+-]?\d++"
+DECIMAL_PATTERN = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
 
 def parse_number(text: Column, kind: str) -> Column:
@@ -17,7 +20,7 @@ def parse_number(text: Column, kind: str) -> Column:
 
     A plain cast would take ``7d`` and ``0x1p3`` for doubles, and would raise and catch an exception per junk value.
     """
-    return F.when(text.rlike(_DECIMAL if kind == "double" else _INTEGER), text.try_cast(kind))
+    return F.when(matches(text, DECIMAL_PATTERN if kind == "double" else INTEGER_PATTERN), text.try_cast(kind))
 
 
 def is_finite(column: Column) -> Column:

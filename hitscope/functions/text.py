@@ -9,6 +9,11 @@ def has_text(column: Column | str) -> Column:
     return F.trim(column) != ""
 
 
+def matches(column: Column | str, pattern: str) -> Column:
+    """Pass values that a regular expression matches from start to end."""
+    return F.rlike(column, F.lit(rf"\A(?:{pattern})\z"))
+
+
 def shorten(column: Column, width: int) -> Column:
     """Fit a label into ``width`` characters, ending it with three full stops if it had to be cut."""
     return F.when(F.length(column) > width, F.concat(F.substring(column, 1, width - 3), F.lit("..."))).otherwise(column)

@@ -32,18 +32,16 @@ def run(spark: SparkSession, csv_path: str, output: str, escape: str = DOUBLED_Q
     """Train and test on the exports at ``csv_path``, print the findings and save chart data under ``output``."""
     fields = read_fields(spark, csv_path, escape)
     in_scope = read_exports(spark, csv_path, escape).where(F.col("genre").isin(*FOCUS_GENRES))
-    types, raw_rows, listings = run_together(
-        spark, [lambda: pin(infer_types(fields)), fields.count, lambda: materialize(in_scope)]
-    )
+    types, listings = run_together(spark, [lambda: pin(infer_types(fields)), lambda: materialize(in_scope)])
     split = materialize(split_at_random(model_rows(listings)))
     training, test = sides(split)
     sizes = {
-        "raw_rows": raw_rows,
+        "raw_rows": types.first().row_count,
         "genre_rows": listings.count(),
         "clean_rows": split.count(),
         "train_rows": training.count(),
     }
-    _show("Inferred schema", types)
+    _show("Inferred schema", types.orderBy("column_no"))
     _show("Rows per genre", listings.groupBy("genre").count().orderBy("genre"))
     _show("Popularity of the clean rows", label_summary(split).orderBy("scope"))
 

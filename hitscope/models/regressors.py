@@ -104,12 +104,23 @@ def train_all(rows: DataFrame, regressors: Mapping[str, Estimator]) -> dict[str,
     row_count = rows.count()
     if row_count == 0:
         raise ValueError("There are no rows to train on.")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = min(math.ceil(row_count / _MIN_PARTITION_ROWS), max(cores, math.ceil(row_count / _MAX_PARTITION_ROWS)))
     encoder = fit_encoder(rows, standardize=True)
-    # Without the checkpoint, each of boosting's hundreds of jobs would ship the whole query plan to its tasks.
-    vectors = checkpoint(encoder.transform(rows.repartition(partitions)).select("label", "features"))
+
+    def encode(part: DataFrame) -> DataFrame:
+        return encoder.transform(part).select("label", "features")
+
+    if any(isinstance(regressor, GBTRegressor) for regressor in regressors.values()):
+        # Without the checkpoint, each of boosting's hundreds of jobs would ship the whole query plan to its tasks.
+        vectors = checkpoint(encode(rows.repartition(_boosting_partitions(rows.sparkSession, row_count))))
+    else:
+        vectors = encode(rows)
     return {
         name: PopularityModel(PipelineModel([*encoder.stages, regressor.fit(vectors)]))
         for name, regressor in regressors.items()
     }
+
+
+def _boosting_partitions(spark: SparkSession, row_count: int) -> int:
+    """One partition per core, as far as the bounds on their size allow."""
+    fewest, most = math.ceil(row_count / _MAX_PARTITION_ROWS), math.ceil(row_count / _MIN_PARTITION_ROWS)
+    return min(max(spark.sparkContext.defaultParallelism, fewest), most)

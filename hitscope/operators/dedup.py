@@ -23,6 +23,16 @@ def greatest_row(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -
     return _choose(F.max, rows, keys, columns, None)
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """The distinct rows of a stream in update mode, each only in the batch that first brings it.
+
+    ``dropDuplicates`` would shuffle every copy of a row to one task. Here a batch stamps its rows with its time, which
+    a replay keeps, and a row is new as long as all of its stamps are the same.
+    """
+    stamps = stream.withColumn("_stamp", F.current_timestamp()).groupBy(*stream.columns)
+    return stamps.agg((F.min("_stamp") == F.max("_stamp")).alias("_is_new")).where("_is_new").drop("_is_new")
+
+
 def _choose(
     extreme: Callable[[str], Column], rows: DataFrame, keys: Sequence[str], columns: Sequence[str], count_as: str | None
 ) -> DataFrame:

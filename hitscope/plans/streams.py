@@ -1,7 +1,7 @@
-"""The streaming jobs, run until they have caught up with their table.
+"""The streaming jobs, on the tables of a data folder.
 
 Given a ``folder``, a job resumes from there and handles only the files that have been added since. Without one it
-starts afresh in scratch space.
+starts afresh in scratch space. It returns when it has caught up, unless an ``interval`` keeps it running.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,38 +14,48 @@ from hitscope.streaming.ingest import CsvIngest
 from hitscope.streaming.scoring import CandidateScores
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_csv_ingest(
+    spark: SparkSession, data_dir: str, folder: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Load CSV lines into a typed table and a quarantine, and count both per file."""
     job = CsvIngest(spark, _home(spark, folder))
-    job.start(stream_table(spark, data_dir, "track_csv_lines")).awaitTermination()
+    job.start(stream_table(spark, data_dir, "track_csv_lines"), interval).awaitTermination()
     return job.result()
 
 
-def stream_dedup_tracks(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_dedup_tracks(
+    spark: SparkSession, data_dir: str, folder: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep the deduplicated catalogue current while listings arrive."""
     job = CurrentTracks(spark, _home(spark, folder))
-    job.start(stream_table(spark, data_dir, "tracks")).awaitTermination()
+    job.start(stream_table(spark, data_dir, "tracks"), interval).awaitTermination()
     return job.result().select("track_id", "genre", "artist_name", "track_name", "popularity", "listing_count")
 
 
-def stream_daily_hit_rates(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_daily_hit_rates(
+    spark: SparkSession, data_dir: str, folder: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Each genre's daily hit rate and mean popularity, late and repeated readings included."""
     job = DailyHitRates(spark, _home(spark, folder), load_cutoffs(spark, data_dir))
-    job.start(stream_table(spark, data_dir, "track_refreshes")).awaitTermination()
+    job.start(stream_table(spark, data_dir, "track_refreshes"), interval).awaitTermination()
     return job.result()
 
 
-def stream_current_moods(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_current_moods(
+    spark: SparkSession, data_dir: str, folder: str | None = None, interval: str | None = None
+) -> DataFrame:
     """The mood report of Pop and Rap by each track's newest reading."""
     job = CurrentMoods(spark, _home(spark, folder))
-    job.start(stream_table(spark, data_dir, "track_refreshes")).awaitTermination()
+    job.start(stream_table(spark, data_dir, "track_refreshes"), interval).awaitTermination()
     return job.result()
 
 
-def stream_score_candidates(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_score_candidates(
+    spark: SparkSession, data_dir: str, folder: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Score unreleased recordings as they arrive, with a linear model that is trained once."""
     job = CandidateScores(spark, _home(spark, folder), read_table(spark, data_dir, "tracks"))
-    job.start(stream_table(spark, data_dir, "candidate_tracks")).awaitTermination()
+    job.start(stream_table(spark, data_dir, "candidate_tracks"), interval).awaitTermination()
     return job.result()
 
 

@@ -7,11 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hitscope.analytics.catalog import deduplicate
 from hitscope.analytics.moods import mood_totals
-from hitscope.analytics.readings import daily_hit_rates, newest
+from hitscope.analytics.readings import daily_hit_rates, daily_tallies, newest
 from hitscope.analytics.thresholds import Cutoffs
+from hitscope.operators.dedup import first_arrivals
 from hitscope.policy import CUTOFFS, FOCUS_GENRES
 from hitscope.schema import LISTING_TYPES, ddl
-from hitscope.streaming.sinks import KeyedTable
+from hitscope.streaming.sinks import KeyedTable, RunningTotals
 
 
 class CurrentTracks:
@@ -52,18 +53,23 @@ class CurrentMoods:
 
 
 class DailyHitRates:
-    """Hit rate and mean popularity per day and genre. A late reading corrects its day; a repeated one does nothing."""
+    """Hit rate and mean popularity per day and genre. A late reading corrects its day; a repeated one does nothing.
 
-    _SCHEMA = "fetch_date date, genre string, reading_count bigint, hit_count bigint, hit_rate double, avg_popularity double"
+    There is no watermark, because a reading counts for its day however late it or a copy of it arrives. The price is
+    one short row of state per reading.
+    """
+
+    _KEYS = {"fetch_date": "date", "genre": "string"}
+    _TOTALS = dict.fromkeys(("reading_count", "hit_count", "scored_count", "popularity_sum"), "bigint")
 
     def __init__(self, spark: SparkSession, folder: str, cutoffs: Cutoffs = CUTOFFS):
-        self._table = KeyedTable(spark, folder, self._SCHEMA, ["fetch_date", "genre"])
+        self._table = RunningTotals(spark, folder, ddl(self._KEYS | self._TOTALS), list(self._KEYS))
         self._cutoffs = cutoffs
 
     def start(self, readings: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of readings."""
-        return self._table.follow(daily_hit_rates(readings, self._cutoffs), interval)
+        return self._table.follow(first_arrivals(daily_tallies(readings, self._cutoffs)).drop("refresh_id"), interval)
 
     def result(self) -> DataFrame:
         """One row per day and genre with readings."""
-        return self._table.read()
+        return daily_hit_rates(self._table.read())

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hitscope.schema import LISTING_COLUMNS, LISTING_TYPES, ddl
-from hitscope.sources.csv_lines import inspect_lines
+from hitscope.sources.csv_lines import inspect_lines, parse_sound_line
 from hitscope.streaming.sinks import AppendTable
 
 _FAULT_TYPES = {"line_no": "bigint", "line": "string", "reason": "string", "bad_column": "string"}
@@ -14,7 +14,7 @@ _FAULT_TYPES = {"line_no": "bigint", "line": "string", "reason": "string", "bad_
 class CsvIngest:
     """Sorts lines into typed ``listings`` and a ``quarantine``.
 
-    The two are partitions of one sink, so each line is parsed once and both halves of a batch appear together.
+    The two are partitions of one sink, so each line is read once and both halves of a batch appear together.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -26,7 +26,7 @@ class CsvIngest:
         sound = F.col("reason").isNull()
         sorted_out = inspect_lines(lines).select(
             "file_name",
-            *(F.when(sound, F.col(name)).alias(name) for name in LISTING_COLUMNS),
+            F.inline_outer(F.when(sound, F.array(parse_sound_line()))),
             *(F.when(~sound, F.col(name)).alias(name) for name in _FAULT_TYPES),
             F.when(sound, "listings").otherwise("quarantine").alias("destination"),
         )

@@ -1,5 +1,6 @@
-"""The two kinds of table that a stream writes to, both exactly once."""
+"""The kinds of table that a stream writes to. Each counts a batch exactly once, however often it is replayed."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -64,9 +65,9 @@ class KeyedTable:
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         """Store one batch of changed rows."""
         rows, kind = changes.withColumn("_batch", F.lit(batch_id).cast("bigint")), "changes"
-        in_use = self._paths_in_use()
-        if len(in_use) >= self.max_versions:
-            rows, kind = self._newest(rows.unionByName(self._scan(in_use))), "whole"
+        earlier = self._paths_in_use(before=batch_id)
+        if len(earlier) >= self.max_versions:
+            rows, kind = self._combine(rows.unionByName(self._scan(earlier))), "whole"
         with self._versions.new_version(batch_id) as path:
             rows.write.parquet(f"{path}/{kind}")
 
@@ -77,15 +78,15 @@ class KeyedTable:
         if not in_use:
             return empty
         rows = self._scan(in_use)
-        return (self._newest(rows) if len(in_use) > 1 else rows).select(*empty.columns)
+        return (self._combine(rows) if len(in_use) > 1 else rows).select(*empty.columns)
 
     @property
     def _versions(self) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.folder}/rows")
 
-    def _paths_in_use(self) -> list[str]:
+    def _paths_in_use(self, before: float = math.inf) -> list[str]:
         paths = []
-        for _, version in self._versions.history():
+        for version in (path for number, path in self._versions.history() if number < before):
             if files.exists(self.spark, f"{version}/whole"):
                 return [*paths, f"{version}/whole"]
             paths.append(f"{version}/changes")
@@ -94,8 +95,22 @@ class KeyedTable:
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(f"{self.schema}, _batch bigint").parquet(*paths)
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return greatest_row(rows, self.keys, ["_batch", *rows.drop("_batch", *self.keys).columns])
+    def _values(self, rows: DataFrame) -> list[str]:
+        return [name for name in rows.columns if name not in ("_batch", *self.keys)]
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        return greatest_row(rows, self.keys, ["_batch", *self._values(rows)])
+
+
+class RunningTotals(KeyedTable):
+    """A keyed table in which the rows of a batch are added to their key's row instead of replacing it."""
+
+    def apply(self, changes: DataFrame, batch_id: int) -> None:
+        """Store what one batch adds to each key."""
+        super().apply(self._combine(changes), batch_id)
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in self._values(rows)))
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
