@@ -30,11 +30,12 @@ def column_quality(rows: DataFrame) -> DataFrame:
             (F.count(value) - blank - non_finite).alias("usable_count"),
         )
 
-    return rows.agg(F.array(*(findings(*column) for column in rows.dtypes)).alias("columns")).select(F.inline("columns"))
+    columns = F.array(*(findings(name, kind) for name, kind in rows.dtypes))
+    return rows.agg(columns.alias("columns")).select(F.inline("columns"))
 
 
 def genre_loss(listings: DataFrame) -> DataFrame:
-    """Per genre value, the tracks it loses to earlier genres in deduplication, and its mean popularity before and after."""
+    """Per genre value, the tracks it loses to earlier genres in deduplication, and how its mean popularity moves."""
     listed = listings.groupBy("genre").agg(
         F.count("*").alias("listed_rows"),
         # Wrapped in a struct, the null id counts as a track.

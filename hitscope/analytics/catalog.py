@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitscope.functions.text import has_text
@@ -42,7 +42,8 @@ def deduplicate(
     # A later genre can never take a track from the wanted ones. An earlier one can, and needs only its name to do so.
     wanted = F.col("genre").isin(list(genres))
     contenders = listings.where(F.col("genre").isNull() | (F.col("genre") <= max(genres, default="")))
-    slimmed = contenders.select("track_id", "genre", *(F.when(wanted, F.col(name)).alias(name) for name in compared[1:]))
+    details = (F.when(wanted, F.col(name)).alias(name) for name in compared[1:])
+    slimmed = contenders.select("track_id", "genre", *details)
     return least_row(slimmed, ["track_id"], compared).where(wanted).select(*columns)
 
 
@@ -83,14 +84,18 @@ def size_estimates(listings: DataFrame) -> DataFrame:
 
     Only fixed-size sketches are shuffled, and the total is the union of the genres' sketches, not a second scan.
     """
-    artist = F.when(has_text("artist_name"), F.trim("artist_name"))
+
+    def sketch(text: Column, counts_if: Column) -> Column:
+        # Text goes in as a hash, because a sketch would pass over an empty string.
+        return F.hll_sketch_agg(F.when(counts_if, F.xxhash64(text)), _SKETCH_BITS)
+
     genres = (
         listings.where(has_text("genre"))
         .groupBy("genre")
         .agg(
             F.count("*").alias("listed_rows"),
-            F.hll_sketch_agg(F.col("track_id").cast("binary"), _SKETCH_BITS).alias("tracks"),
-            F.hll_sketch_agg(artist.cast("binary"), _SKETCH_BITS).alias("artists"),
+            sketch(F.col("track_id"), F.col("track_id").isNotNull()).alias("tracks"),
+            sketch(F.trim("artist_name"), has_text("artist_name")).alias("artists"),
         )
     )
     sketches = ("tracks", "artists")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitscope.analytics.thresholds import Cutoffs, is_hit, with_cutoffs
-from hitscope.functions.numbers import rounded_ratio
+from hitscope.functions.numbers import rounded_ratio, steady_round
 from hitscope.operators.joins import lookup_join
 from hitscope.operators.materialize import pin
 from hitscope.operators.ranking import top_per_group
@@ -24,7 +24,9 @@ def hit_profile(tracks: DataFrame, cutoffs: Cutoffs = CUTOFFS, measures: Sequenc
     return _judged(tracks, cutoffs).groupBy("genre", status).agg(*_means(measures))
 
 
-def hit_difference(tracks: DataFrame, cutoffs: Cutoffs = CUTOFFS, measures: Sequence[str] = AUDIO_MEASURES) -> DataFrame:
+def hit_difference(
+    tracks: DataFrame, cutoffs: Cutoffs = CUTOFFS, measures: Sequence[str] = AUDIO_MEASURES
+) -> DataFrame:
     """Per genre, the hits' mean of each measure minus that of the other scored tracks; null if a side is missing."""
     return _judged(tracks, cutoffs).groupBy("genre").agg(*_differences(measures))
 
@@ -106,14 +108,14 @@ def _contenders(tracks: DataFrame, cutoffs: Cutoffs) -> DataFrame:
 
 
 def _means(measures: Sequence[str]) -> list[Column]:
-    return [F.round(F.avg(name), REPORT_DECIMALS[name]).alias(name) for name in measures]
+    return [steady_round(F.avg(name), REPORT_DECIMALS[name]).alias(name) for name in measures]
 
 
 def _differences(measures: Sequence[str]) -> list[Column]:
     def difference(name: str) -> Column:
         return F.avg(F.when(is_hit(), F.col(name))) - F.avg(F.when(~is_hit(), F.col(name)))
 
-    return [F.round(difference(name), REPORT_DECIMALS[name]).alias(f"diff_{name}") for name in measures]
+    return [steady_round(difference(name), REPORT_DECIMALS[name]).alias(f"diff_{name}") for name in measures]
 
 
 def _tallies() -> list[Column]:

@@ -72,7 +72,7 @@ def nearest_hits(
 def genre_fit(
     candidates: DataFrame, tracks: DataFrame, cutoffs: Cutoffs, measures: Sequence[str] = SOUND_MEASURES
 ) -> DataFrame:
-    """For each offered recording, the genre whose average hit it is nearest to, and its distance from its own genre's."""
+    """For each offered recording, the genre whose average hit is nearest, and the distance to its own genre's."""
     profiles = (
         with_cutoffs(tracks, cutoffs)
         .where(is_hit())

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hitscope.analytics.catalog import control_totals, deduplicate
 from hitscope.analytics.readings import newest
 from hitscope.jobs import dashboard, market_report, popularity_model, saved_statements, talent_report
+from hitscope.jobs.report import run_sections
 from hitscope.models.regressors import PopularityModel
 from hitscope.plans import registry, streams
 from hitscope.session import start_session
@@ -95,6 +96,12 @@ def _merge(spark: SparkSession, options: Options) -> None:
     store.read().groupBy("outcome").count().orderBy("outcome").show()
 
 
+def _report(spark: SparkSession, options: Options) -> None:
+    """Print both reports from the stored catalogue, without loading and deduplicating again."""
+    tracks = CatalogStore(spark, options.store).read()
+    _save(run_sections(tracks, (*market_report.ANALYSES, *talent_report.ANALYSES)), options)
+
+
 def _stream(spark: SparkSession, options: Options) -> None:
     """Start or resume a streaming job."""
     job = registry.queries(streams)[options.name]
@@ -173,11 +180,12 @@ def _parser() -> argparse.ArgumentParser:
     add(_statements, "csv", "statements", "output")
     add(_publish, "csv", "store")
     add(_merge, "readings", "store")
+    stored_report = add(_report, "store")
 
     stream = add(_stream, "data_dir", "folder", names=registry.queries(streams))
     stream.add_argument("--interval", help='keep running, with a batch every "1 minute" or the like')
     query = add(_query, "data_dir", names=registry.queries())
 
-    for sub in (*reports, score, stream, query):
+    for sub in (*reports, stored_report, score, stream, query):
         sub.add_argument("--save", metavar="PATH", help="write the whole result as a new Parquet table")
     return parser

@@ -26,7 +26,7 @@ def numeric_columns(rows: DataFrame) -> list[str]:
 
 
 def heatmap_cells(rows: DataFrame, down: str, across: str, value: str) -> DataFrame:
-    """A full grid of ``row_label`` by ``column_label`` with each cell's ``row_count`` and mean ``value``, 0 if empty."""
+    """Every ``row_label`` by every ``column_label``, with the cell's ``row_count`` and mean ``value``, 0 if empty."""
     labels = ["row_label", "column_label"]
     complete = rows.where(F.col(down).isNotNull() & F.col(across).isNotNull() & F.col(value).isNotNull())
     cells = pin(

@@ -33,7 +33,8 @@ def query_section(panel: Panel, chart: str, data: Sequence[Row]) -> str:
         return notice_section(panel.title, f"Failed. {panel.error}")
     if not result.head:
         return notice_section(panel.title, "No rows.")
-    preview = _table(result.columns, ([f"<td>{_text(row[name])}</td>" for name in result.columns] for row in result.head))
+    cells = ([f"<td>{_text(row[name])}</td>" for name in result.columns] for row in result.head)
+    preview = _table(result.columns, cells)
     summary = f"<summary>First {len(result.head)} of {result.row_count:,} rows</summary>"
     return _section(panel.title, f"{_chart(chart, data, result.numbers)}<details open>{summary}{preview}</details>")
 

@@ -23,7 +23,7 @@ def mood_order() -> Column:
 
 def mood_name(order: Column) -> Column:
     """The name of the mood at a position given by ``mood_order``."""
-    return F.element_at(F.lit(list(MOOD_CENTRES)), order)
+    return F.try_element_at(F.lit(list(MOOD_CENTRES)), order)
 
 
 def profile_distance(profile: Column, measures: Sequence[str]) -> Column:

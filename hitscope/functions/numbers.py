@@ -14,6 +14,9 @@ from hitscope.functions.text import matches
 INTEGER_PATTERN = r"[+-]?\d++"
 DECIMAL_PATTERN = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
+# What lies further than this beyond the decimals shown is taken for floating-point noise.
+_GUARD_DECIMALS = 7
+
 
 def parse_number(text: Column, kind: str) -> Column:
     """Read text as ``int``, ``bigint`` or ``double``; null unless it is written as one and fits.
@@ -38,6 +41,11 @@ def nan_to_null(column: Column) -> Column:
     return F.nanvl(column.cast("double"), F.lit(None))
 
 
+def steady_round(mean: Column, decimals: int) -> Column:
+    """Round a mean of doubles so that a true half goes away from zero, in whichever order they were added up."""
+    return F.round(F.round(mean, decimals + _GUARD_DECIMALS), decimals)
+
+
 def exact(integer: Column) -> Column:
     """Widen an integer so that products of row counts and sums neither overflow nor lose digits."""
     return integer.cast("decimal(38, 0)")

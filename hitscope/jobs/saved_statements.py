@@ -38,7 +38,7 @@ def run(listings: DataFrame, saved: DataFrame, output: str, cutoffs: Mapping[str
 
 
 def run_on_view(saved: DataFrame, output: str, cutoffs: Mapping[str, Cutoff] = CUTOFFS) -> list[Run]:
-    """Run the statements on the view that is already there. Their results and a log go to a new folder in ``output``."""
+    """Run the statements on the view that is already there. Results and a log go to a new folder in ``output``."""
     spark = saved.sparkSession
     folder = fresh_path(output, "statements")
 
@@ -80,9 +80,10 @@ def chart_choices(spark: SparkSession, runs: Sequence[Run]) -> DataFrame:
     """One row per run, with the roles of its columns and the chart that the dashboard gives it."""
 
     def entry(run: Run) -> tuple:
-        result = run.panel.result
-        choice = (len(result.categories), len(result.numbers), choose_chart(result)) if result else (None, None, "error")
-        return run.run_no, run.statement.statement_id, *choice
+        result, identity = run.panel.result, (run.run_no, run.statement.statement_id)
+        if result is None:
+            return *identity, None, None, "error"
+        return *identity, len(result.categories), len(result.numbers), choose_chart(result)
 
     schema = "run_no int, statement_id bigint, category_columns int, numeric_columns int, chart string"
     return table_of(spark, map(entry, runs), schema)

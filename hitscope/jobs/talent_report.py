@@ -15,7 +15,7 @@ _THRESHOLDS = {genre: f"{genre}: a hit from popularity {cutoff.hit_min}" for gen
 
 ANALYSES = (
     Section("emerging_artists", "Artists with few tracks and high popularity", artists.emerging, _BY_RANK),
-    Section("near_hit_profile", "The sound of almost-hits and real hits", hits.near_hit_profile, ("genre", "hit_status")),
+    Section("near_hit_profile", "The sound of almost-hits and hits", hits.near_hit_profile, ("genre", "hit_status")),
     Section("near_hit_difference", "Real hits minus almost-hits", hits.near_hit_difference, ("genre",)),
     Section(
         "single_genre_percentiles",

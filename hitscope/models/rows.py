@@ -67,5 +67,5 @@ def z_scores(rows: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
         own = F.col("_scales")[name]
         return F.zeroifnull(F.try_divide(F.col(name) - own["mean"], own["deviation"]))
 
-    scales = rows.agg(F.struct(*map(scale, measures))).scalar()
-    return rows.withColumn("_scales", scales).withColumns({f"z_{name}": z_score(name) for name in measures}).drop("_scales")
+    with_scales = rows.withColumn("_scales", rows.agg(F.struct(*map(scale, measures))).scalar())
+    return with_scales.select(*rows.columns, *(z_score(name).alias(f"z_{name}") for name in measures))

@@ -1,6 +1,6 @@
 """Dividing rows into a training and a test ``side``. Neither way depends on how the rows are partitioned or ordered."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 TRAIN_PERCENT = 80
@@ -36,6 +36,20 @@ def sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.where(F.col("side") == "train"), rows.where(F.col("side") == "test")
 
 
+def leakage(split: DataFrame) -> DataFrame:
+    """Per genre, the test rows whose track also has a training row. They flatter a model that learns by heart."""
+    tested = F.col("side") == "test"
+    leaks = F.col("track_id").isNotNull() & F.bool_or("trains").over(Window.partitionBy("track_id"))
+    return (
+        split.groupBy("track_id", "genre")
+        .agg(F.count_if(tested).alias("tests"), F.bool_or(~tested).alias("trains"))
+        .withColumn("leaked", F.when(leaks, F.col("tests")).otherwise(0))
+        .groupBy("genre")
+        .agg(F.sum("tests").alias("test_rows"), F.sum("leaked").alias("leaked_rows"))
+        .withColumn("leaked_share", F.try_divide("leaked_rows", "test_rows"))
+    )
+
+
 def _number_copies(rows: DataFrame) -> DataFrame:
     """Number equal rows from 1 in ``_copy``, by counting them and unfolding the count.
 

@@ -37,8 +37,10 @@ def attach_list(rows: DataFrame, items: DataFrame, name: str) -> tuple[DataFrame
     into blocks of about that size, and each row then comes once per block. Returns the rows and the number of blocks.
     """
     items = pin(items)
-    block_count = max(1, math.ceil(items.count() / BLOCK_ITEMS))
-    block = F.pmod(F.hash(*items.columns), F.lit(block_count))
-    blocks = items.groupBy(block.alias("_block")).agg(F.collect_list(F.struct(*items.columns)).alias(name))
+    as_array = F.collect_list(F.struct(*items.columns)).alias(name)
+    block_count = math.ceil(items.count() / BLOCK_ITEMS)
+    if block_count <= 1:
+        return rows.withColumn(name, items.agg(as_array).scalar()), 1
+    blocks = items.groupBy(F.pmod(F.hash(*items.columns), F.lit(block_count)).alias("_block")).agg(as_array)
     rows = rows.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(block_count - 1))))
-    return lookup_join(rows, blocks, ["_block"], "left").drop("_block"), block_count
+    return lookup_join(rows, blocks, ["_block"]).drop("_block"), block_count

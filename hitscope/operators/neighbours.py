@@ -95,7 +95,8 @@ def _split_crowded_cells(placed: DataFrame, identity: Sequence[str], task_points
     shards = lookup_join(placed, shard_counts.where(F.least(*sides) > 0), ["_cell"])
     for name, on_side in sides.items():
         own = F.array(F.pmod(F.xxhash64(*identity), F.col(name)))
-        shards = shards.withColumn(name, F.explode(F.when(on_side, own).otherwise(F.sequence(F.lit(0), F.col(name) - 1))))
+        every = F.sequence(F.lit(0), F.col(name) - 1)
+        shards = shards.withColumn(name, F.explode(F.when(on_side, own).otherwise(every)))
     return shards
 
 

@@ -25,7 +25,7 @@ def top_per_group(rows: DataFrame, group: str, order: Order, limit: int | None,
 
 
 def top_rows(rows: DataFrame, order: Order, limit: int, name: str = "place") -> DataFrame:
-    """The first ``limit`` rows, numbered from 1 in a leading column. Each task keeps a heap; nothing is fully sorted."""
+    """The first ``limit`` rows, numbered from 1 in a leading column. No task keeps more than that many."""
     return rows.orderBy(*order).limit(limit).select(F.row_number().over(Window.orderBy(*order)).alias(name), "*")
 
 

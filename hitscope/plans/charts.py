@@ -19,7 +19,8 @@ _COMPARABLE_MEASURES = ("acousticness", "danceability", "energy", "liveness", "s
 def chart_heatmap_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """A heat map of mean popularity by genre and musical key."""
     tracks = load_tracks(spark, data_dir, "key").where(has_text("genre") & has_text("key"))
-    return feeds.heatmap_cells(tracks, "genre", "key", "popularity").toDF("genre", "key", "track_count", "avg_popularity")
+    cells = feeds.heatmap_cells(tracks, "genre", "key", "popularity")
+    return cells.toDF("genre", "key", "track_count", "avg_popularity")
 
 
 def chart_grouped_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +43,8 @@ def chart_ranked_bars(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(F.trim("artist_name").alias("artist"))
         .count()
     )
-    return feeds.ranked_bars(artists, "artist", "count").withColumnsRenamed({"name": "artist_name", "value": "hit_count"})
+    bars = feeds.ranked_bars(artists, "artist", "count")
+    return bars.withColumnsRenamed({"name": "artist_name", "value": "hit_count"})
 
 
 def chart_column_means(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hitscope.analytics import effects, hits, readings
+from hitscope.analytics import effects, hits, readings, thresholds
+from hitscope.operators.materialize import materialize
 from hitscope.plans.inputs import load_cutoffs, load_tracks
 from hitscope.policy import FOCUS_GENRES, NEAR_HIT_MEASURES, TOP_KEYS
 from hitscope.schema import AUDIO_MEASURES, CATEGORIES
@@ -34,6 +35,12 @@ def near_hit_gaps_all_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits.near_hit_gaps(load_tracks(spark, data_dir, *NEAR_HIT_MEASURES), load_cutoffs(spark, data_dir))
 
 
+def near_hit_gaps_measured(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Real hits against almost-hits in every genre, cut at its own 90th and 75th percentiles."""
+    tracks = materialize(load_tracks(spark, data_dir, *NEAR_HIT_MEASURES).drop("track_id"))
+    return hits.near_hit_gaps(tracks, thresholds.measured_cutoffs(tracks))
+
+
 def hit_rate_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five musical keys with the highest hit rate in Pop and in Rap."""
     return hits.rank_by_hit_rate(load_tracks(spark, data_dir, "key", genres=FOCUS_GENRES), "key", limit=TOP_KEYS)

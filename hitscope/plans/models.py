@@ -57,6 +57,11 @@ def random_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.split_at_random(_rows(spark, data_dir).select(*_IDENTITY))
 
 
+def random_split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many test rows of the random split belong to a track that is also trained on."""
+    return splits.leakage(random_train_test_split(spark, data_dir))
+
+
 def split_by_track(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model rows split about 80/20 by a hash of the track id."""
     return _split(spark, data_dir).select(*_IDENTITY, "split_bucket", "side")

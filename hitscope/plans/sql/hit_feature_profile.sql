@@ -1,6 +1,13 @@
+-- The inner rounding removes floating-point noise, so that true halves go away from zero.
 SELECT genre, if(hit, 'Hit', 'Non-Hit') AS hit_status,
-       round(acousticness, 4) AS acousticness, round(danceability, 4) AS danceability,
-       round(duration_ms, 2) AS duration_ms, round(energy, 4) AS energy,
-       round(instrumentalness, 6) AS instrumentalness, round(liveness, 4) AS liveness, round(loudness, 2) AS loudness,
-       round(speechiness, 6) AS speechiness, round(tempo, 2) AS tempo, round(valence, 4) AS valence
+       round(round(acousticness * 1e4, 7)) / 1e4 AS acousticness,
+       round(round(danceability * 1e4, 7)) / 1e4 AS danceability,
+       round(round(duration_ms * 1e2, 7)) / 1e2 AS duration_ms,
+       round(round(energy * 1e4, 7)) / 1e4 AS energy,
+       round(round(instrumentalness * 1e6, 7)) / 1e6 AS instrumentalness,
+       round(round(liveness * 1e4, 7)) / 1e4 AS liveness,
+       round(round(loudness * 1e2, 7)) / 1e2 AS loudness,
+       round(round(speechiness * 1e6, 7)) / 1e6 AS speechiness,
+       round(round(tempo * 1e2, 7)) / 1e2 AS tempo,
+       round(round(valence * 1e4, 7)) / 1e4 AS valence
 FROM {{hit_means}}

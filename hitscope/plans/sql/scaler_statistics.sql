@@ -4,7 +4,8 @@ WITH sample AS {{model_rows}}, features AS (
                           'acousticness', 'liveness', 'instrumentalness'], feature) AS number,
            feature, value
     FROM sample UNPIVOT (value FOR feature IN (
-        danceability, energy, loudness, tempo, speechiness, valence, duration_s, acousticness, liveness, instrumentalness
+        danceability, energy, loudness, tempo, speechiness, valence, duration_s, acousticness, liveness,
+        instrumentalness
     ))
     UNION ALL
     SELECT list_position(['key', 'mode', 'time_signature'], attribute), label_index,

@@ -4,7 +4,8 @@ WITH numbered AS (
     SELECT row_no, genre, track_id, popularity::INTEGER AS popularity, 'z_' || feature AS name,
            coalesce((value - avg(value) OVER measure) / nullif(stddev_samp(value) OVER measure, 0), 0) AS score
     FROM numbered UNPIVOT (value FOR feature IN (
-        danceability, energy, loudness, tempo, speechiness, valence, duration_s, acousticness, liveness, instrumentalness
+        danceability, energy, loudness, tempo, speechiness, valence, duration_s, acousticness, liveness,
+        instrumentalness
     ))
     WINDOW measure AS (PARTITION BY feature)
 )

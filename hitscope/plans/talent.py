@@ -48,4 +48,5 @@ def sleeper_nearest_hit(spark: SparkSession, data_dir: str) -> DataFrame:
 def candidate_hit_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each unreleased recording, the genre whose average hit it resembles most."""
     candidates = read_table(spark, data_dir, "candidate_tracks")
-    return similarity.genre_fit(candidates, load_tracks(spark, data_dir, *SOUND_MEASURES), load_cutoffs(spark, data_dir))
+    tracks = load_tracks(spark, data_dir, *SOUND_MEASURES)
+    return similarity.genre_fit(candidates, tracks, load_cutoffs(spark, data_dir))

@@ -50,15 +50,16 @@ class CatalogStore:
         stored = self.read().select("track_id", F.struct(*columns).alias("old"), "outcome")
         both = stored.join(readings.select("track_id", F.struct(*columns).alias("new")), "track_id", "full")
         is_newer = F.struct("new.fetched_at", "new.refresh_id") > F.struct("old.fetched_at", "old.refresh_id")
-        outcome = F.when(~is_newer, F.col("outcome")).when(F.col("outcome") != "inserted", "updated").otherwise("inserted")
-        merged = both.select(F.when(is_newer, F.col("new")).otherwise(F.col("old")).alias("row"), outcome.alias("outcome"))
-        self._write(merged.select("row.*", "outcome"))
+        row = F.when(is_newer, F.col("new")).otherwise(F.col("old"))
+        was_published = F.col("outcome").isin("kept", "updated")
+        outcome = F.when(~is_newer, F.col("outcome")).when(was_published, "updated").otherwise("inserted")
+        self._write(both.select(row.alias("row"), outcome.alias("outcome")).select("row.*", "outcome"))
 
     def _write(self, rows: DataFrame) -> None:
         # Rows stay in the tasks that hold them, spread by track id, so a dominant genre is written by all of them.
-        laid_out = rows.withColumn("genre_bucket", _bucket(F.col("genre"))).sortWithinPartitions("genre_bucket", "genre")
+        bucketed = rows.withColumn("genre_bucket", _bucket(F.col("genre")))
         with self._versions.new_version() as path:
-            laid_out.write.partitionBy("genre_bucket").parquet(path)
+            bucketed.sortWithinPartitions("genre_bucket", "genre").write.partitionBy("genre_bucket").parquet(path)
 
 
 def _bucket(genre: Column) -> Column:
