@@ -61,12 +61,20 @@ def csv_lines(file_name: str, lines, header: str = HEADER) -> list[dict]:
     return [{"file_name": file_name, "line_no": no, "line": line} for no, line in enumerate([header, *lines], 1)]
 
 
+def write_export(folder: Path, rows: list[dict]) -> str:
+    """Write listings as one CSV export and return its path."""
+    path = folder / "export.csv"
+    path.write_text("\n".join([HEADER, *map(csv_line, rows)]), "utf-8")
+    return str(path)
+
+
 def add_file(folder: Path, table: str, rows: list[dict]) -> None:
-    """Add one Parquet file to a table of a data folder."""
-    home = folder / f"{table}.parquet"
+    """Add one Parquet file to a table of a data folder. A running stream sees it only once it is complete."""
+    home, draft = folder / f"{table}.parquet", folder / "_draft"
     home.mkdir(parents=True, exist_ok=True)
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in TABLE_TYPES[table].items()])
-    pq.write_table(pa.Table.from_pylist(rows, schema), home / f"part-{len(list(home.iterdir())):03d}.parquet")
+    pq.write_table(pa.Table.from_pylist(rows, schema), draft)
+    draft.rename(home / f"part-{len(list(home.iterdir())):03d}.parquet")
 
 
 def write_folder(folder: Path, tables: dict[str, list[dict]], files: int = 3) -> Path:
@@ -85,9 +93,10 @@ def awkward() -> dict[str, list[dict]]:
     """
     rng = random.Random(7)
     listings = _awkward_listings(rng)
+    read_ids = [None, *["t1"] * 300, *(f"t{rng.randrange(4300, 4700)}" for _ in range(1200))]
     readings = [
         reading(number, rng.choice([None, *range(8)]), **{**_random_listing(rng), "track_id": track_id})
-        for number, track_id in enumerate([None, *["t1"] * 300, *(f"t{rng.randrange(4300, 4700)}" for _ in range(1200))])
+        for number, track_id in enumerate(read_ids)
     ]
     readings += rng.sample(readings, 200) + [readings[5]] * 800
     candidates = [{**_random_listing(rng, non_finite=0.02), "candidate_id": number} for number in range(300)]

@@ -4,6 +4,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from hitscope.operators.materialize import table_of
@@ -42,6 +43,11 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_result(name: str, data_dir: str) -> pd.DataFrame:
+    """What the library's SQL statement of that name returns."""
+    return duck(data_dir).execute(sql.statement(name)).df()
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple], tolerance: float = 1e-9) -> None:
     """Compare two lists of rows as multisets, doubles within a tolerance and NaN equal to NaN."""
 

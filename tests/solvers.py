@@ -50,5 +50,10 @@ class Design:
         return rows[list(MEASURES)].assign(**indicators).astype(float)
 
 
+def distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The Euclidean distance from each of the points to each of the others."""
+    return np.linalg.norm(points[:, None] - others[None], axis=2)
+
+
 def rms(values) -> float:
     return float(np.sqrt(np.mean(np.square(values))))
