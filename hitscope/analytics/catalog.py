@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hitscope.functions.text import has_text
 from hitscope.operators.dedup import least_row
+from hitscope.operators.materialize import materialize
 from hitscope.operators.ranking import number_rows
 from hitscope.schema import LISTING_COLUMNS
 
@@ -15,6 +16,7 @@ PRECEDENCE = tuple(name for name in LISTING_COLUMNS if name != "track_id")
 
 # 2**14 registers per distinct-count sketch give a standard error of 0.8%.
 _SKETCH_BITS = 14
+_SKETCHES_PER_MERGE = 1000
 
 
 def deduplicate(
@@ -82,28 +84,27 @@ def control_totals(tracks: DataFrame) -> DataFrame:
 def size_estimates(listings: DataFrame) -> DataFrame:
     """Estimated distinct tracks and artists per genre, and over all genres in a row whose genre is null.
 
-    Only fixed-size sketches are shuffled, and the total is the union of the genres' sketches, not a second scan.
+    Only fixed-size sketches are shuffled. They are merged in steps, so that no task gets one from every partition, and
+    the total is the union of the genres' sketches, not a second scan.
     """
-
-    def sketch(text: Column, counts_if: Column) -> Column:
-        # Text goes in as a hash, because a sketch would pass over an empty string.
-        return F.hll_sketch_agg(F.when(counts_if, F.xxhash64(text)), _SKETCH_BITS)
-
-    genres = (
+    sketches = ("tracks", "artists")
+    merged = [
+        F.zeroifnull(F.sum("listed_rows")).alias("listed_rows"),
+        *(F.hll_union_agg(name).alias(name) for name in sketches),
+    ]
+    genres = materialize(
         listings.where(has_text("genre"))
-        .groupBy("genre")
+        .withColumn("lot", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+        .groupBy("genre", "lot")
         .agg(
             F.count("*").alias("listed_rows"),
-            sketch(F.col("track_id"), F.col("track_id").isNotNull()).alias("tracks"),
-            sketch(F.trim("artist_name"), has_text("artist_name")).alias("artists"),
+            _sketch(F.col("track_id")).alias("tracks"),
+            _sketch(F.nullif(F.trim("artist_name"), F.lit(""))).alias("artists"),
         )
+        .groupBy("genre")
+        .agg(*merged)
     )
-    sketches = ("tracks", "artists")
-    total = genres.agg(
-        F.zeroifnull(F.sum("listed_rows")).alias("listed_rows"),
-        *(F.hll_union_agg(name).alias(name) for name in sketches),
-    )
-    return genres.unionByName(total, allowMissingColumns=True).select(
+    return genres.unionByName(genres.agg(*merged), allowMissingColumns=True).select(
         "genre", "listed_rows", *(F.hll_sketch_estimate(name).alias(f"approx_{name}") for name in sketches)
     )
 
@@ -112,3 +113,8 @@ def chart_positions(tracks: DataFrame) -> DataFrame:
     """Every scored track's place by popularity in the whole catalogue and within its genre value."""
     charted = tracks.where(F.col("popularity").isNotNull()).select("track_id", "genre", "popularity")
     return number_rows(charted, [F.desc("popularity"), "track_id"], {"overall_place": [], "genre_place": ["genre"]})
+
+
+def _sketch(text: Column) -> Column:
+    # Text goes in as a hash, because a sketch would pass over an empty string.
+    return F.hll_sketch_agg(F.when(text.isNotNull(), F.xxhash64(text)), _SKETCH_BITS)

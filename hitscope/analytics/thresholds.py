@@ -10,7 +10,7 @@ from hitscope.functions.numbers import nan_to_null
 from hitscope.functions.text import has_text
 from hitscope.operators.joins import lookup_join
 from hitscope.operators.materialize import materialize
-from hitscope.operators.summaries import PERCENTS, histogram, per_measure, with_percentiles
+from hitscope.operators.summaries import PERCENTS, continuous_percentiles, histogram, with_percentiles
 from hitscope.policy import Cutoff
 from hitscope.schema import AUDIO_MEASURES
 
@@ -87,21 +87,11 @@ def tiers(tracks: DataFrame) -> DataFrame:
     )
 
 
-def audio_percentiles(tracks: DataFrame, measures: Sequence[str] = AUDIO_MEASURES, accuracy: int = 20_000) -> DataFrame:
-    """The median and upper percentiles of each measure in each genre, off in rank by at most 1/``accuracy``.
-
-    Measures are continuous, so a mergeable sketch takes the place of the histogram that serves for popularity.
-    """
-    fractions = [percent / 100 for percent in PERCENTS]
-    summaries = per_measure(
-        tracks.where(has_text("genre")),
-        ["genre"],
-        measures,
-        value_count=lambda value: F.count(nan_to_null(value)),
-        estimates=lambda value: F.percentile_approx(nan_to_null(value), fractions, accuracy),
-    )
-    estimates = {name: F.col("estimates")[position] for position, name in enumerate(_PERCENTILES)}
-    return summaries.where(F.col("value_count") > 0).withColumns(estimates).drop("estimates")
+def audio_percentiles(tracks: DataFrame, measures: Sequence[str] = AUDIO_MEASURES) -> DataFrame:
+    """The exact median and upper percentiles of each measure in each genre. Nulls and NaNs are skipped."""
+    values = (nan_to_null(F.col(name)).alias(name) for name in measures)
+    rows = materialize(tracks.where(has_text("genre")).select("genre", *values))
+    return continuous_percentiles(rows.unpivot("genre", None, "feature", "value"), ["genre", "feature"], "value")
 
 
 def _score_bins(rows: DataFrame) -> DataFrame:

@@ -131,6 +131,7 @@ def _settings(options: Options) -> dict[str, str]:
         "spark.executor.memory": options.memory,
         "spark.sql.shuffle.partitions": options.shuffle_partitions,
         "spark.checkpoint.dir": options.checkpoint_dir,
+        "spark.log.level": options.log_level,
     }
     return {name: str(value) for name, value in named.items() if value is not None}
 
@@ -141,6 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--memory", help="memory per Spark process, such as 4g")
     parser.add_argument("--shuffle-partitions", type=int, metavar="N", help="partitions per shuffle")
     parser.add_argument("--checkpoint-dir", metavar="PATH", help="scratch space that every executor can reach")
+    parser.add_argument("--log-level", default="ERROR", metavar="LEVEL", help="how much Spark itself logs")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Callable, *paths: str, names: dict[str, Callable] | None = None) -> argparse.ArgumentParser:

@@ -29,7 +29,7 @@ def choose_chart(result: Result, keep_empty_cells: bool = False) -> str:
     return "grouped_bars" if few_bars else "ranked_bars"
 
 
-def chart_data(result: Result, chart: str) -> DataFrame | None:
+def chart_data(result: Result, chart: str) -> DataFrame:
     """What a chart of the result's first rows shows. The last numeric column is taken for the headline figure."""
     head = result.head_table
     match chart:
@@ -41,7 +41,7 @@ def chart_data(result: Result, chart: str) -> DataFrame | None:
             return feeds.ranked_bars(head, result.categories[0], result.numbers[-1])
         case "column_means":
             return feeds.column_means(head.drop(POSITION))
-    return None
+    return head.drop(POSITION)
 
 
 def _fits_heatmap(result: Result, keep_empty_cells: bool) -> bool:

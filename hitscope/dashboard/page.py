@@ -50,20 +50,24 @@ def model_section(title: str, metrics: Sequence[Row], spread: Sequence[Row], imp
 
 
 def _chart(chart: str, data: Sequence[Row], numbers: Sequence[str]) -> str:
-    if chart == "heatmap":
-        return _heatmap(data, numbers[-1])
-    data = sorted(data, key=lambda row: row.place)
-    if chart == "grouped_bars":
-        values = {(row.place, row.series): row.value for row in data}
-        labels = {row.place: row.label for row in data}
-        return _bars(numbers, [(label, *(values[place, name] for name in numbers)) for place, label in labels.items()])
-    if chart == "ranked_bars":
-        return _bars(numbers[-1:], [(row.label, row.value) for row in data])
-    if chart == "column_means":
-        return _bars(["mean"], [(row.column_name, row.mean_value) for row in data])
+    match chart:
+        case "heatmap":
+            return _heatmap(data, numbers[-1])
+        case "grouped_bars":
+            values = {(row.place, row.series): row.value for row in data}
+            labels = {row.place: row.label for row in _by_place(data)}
+            return _bars(numbers, [(labels[place], *(values[place, name] for name in numbers)) for place in labels])
+        case "ranked_bars":
+            return _bars(numbers[-1:], [(row.label, row.value) for row in _by_place(data)])
+        case "column_means":
+            return _bars(["mean"], [(row.column_name, row.mean_value) for row in _by_place(data)])
     return ""
 
 
+def _by_place(data: Sequence[Row]) -> list[Row]:
+    return sorted(data, key=lambda row: row.place)
+
+
 def _bars(series: Sequence[str], rows: Sequence[BarRow]) -> str:
     """Bars from zero. Each series has a column and a scale of its own, since counts stand next to scores."""
     scales = [_extent([0, *values]) for values in list(zip(*rows))[1:]]

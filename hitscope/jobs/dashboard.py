@@ -93,16 +93,14 @@ def _draw(source: str, panel: Panel, folder: str, keep_empty_cells: bool = False
         return _Drawn(page.query_section(panel, "error", []), (source, panel.status, None, None, None, None, None))
 
     chart = choose_chart(result, keep_empty_cells)
-    data, marks = chart_data(result, chart), []
-    if data is not None:
-        data = pin(data)
-        data.write.json(f"{folder}/charts/{source}")
-        marks = data.collect()
+    data = pin(chart_data(result, chart))
+    data.write.json(f"{folder}/charts/{source}")
     headline = (None, None, None)
     if result.numbers:
         value = result.numbers[-1]
         headline = (value, *result.head_table.agg(F.min(value), F.max(value)).first())
-    return _Drawn(page.query_section(panel, chart, marks), (source, panel.status, result.row_count, chart, *headline))
+    html = page.query_section(panel, chart, data.collect())
+    return _Drawn(html, (source, panel.status, result.row_count, chart, *headline))
 
 
 def _model_panel(spark: SparkSession, csv_path: str, escape: str, folder: str) -> str:

@@ -12,7 +12,6 @@ from hitscope.operators.ranking import number_summary
 
 _PRINTED_ROWS = 50
 _PERCENTILE_COLUMNS = ("p50", "p75", "p90")
-_CELL_TYPES = {"text_value": "string", "number_value": "double", "estimate": "double"}
 
 
 @dataclass(frozen=True)
@@ -58,11 +57,17 @@ def _print(section: Section, table: DataFrame) -> None:
 
 
 def _cells(section: Section, table: DataFrame) -> DataFrame:
-    def cell(name: str, kind: str) -> Column:
-        slot = "text_value" if kind == "string" else "estimate" if name in _PERCENTILE_COLUMNS else "number_value"
-        values = {field: F.col(name) if field == slot else F.lit(None) for field in _CELL_TYPES}
-        typed = (value.cast(_CELL_TYPES[field]).alias(field) for field, value in values.items())
-        return F.struct(F.lit(name).alias("column_name"), *typed)
-
-    cells = F.array(*(cell(name, kind) for name, kind in table.dtypes if name != "row_no"))
-    return table.select(F.lit(section.name).alias("section"), "row_no", F.inline(cells))
+    column, cell = F.col("column_name"), F.col("cell")
+    is_text = column.isin([name for name, kind in table.dtypes if kind == "string"])
+    is_percentile = column.isin(*_PERCENTILE_COLUMNS)
+    names = table.drop("row_no").columns
+    # Text is the one type that holds every cell without loss.
+    cells = F.map_from_arrays(F.lit(names), F.array(*(F.col(name).cast("string") for name in names)))
+    return table.select("row_no", F.explode(cells).alias("column_name", "cell")).select(
+        F.lit(section.name).alias("section"),
+        "row_no",
+        column,
+        F.when(is_text, cell).alias("text_value"),
+        F.when(~is_text & ~is_percentile, cell).cast("double").alias("number_value"),
+        F.when(is_percentile, cell).cast("double").alias("estimate"),
+    )

@@ -4,16 +4,17 @@ import math
 
 import numpy as np
 
-_LEAF_POINTS = 16
+# Comparing with a whole leaf is cheaper than descending further, as long as the leaves at hand fit the CPU's cache.
+_LEAF_POINTS = 64
+_LEAVES_AT_ONCE = 512
 _QUERIES_AT_ONCE = 1024
-_LEAVES_AT_ONCE = 4096
 
 
 class KdTree:
     """Halves the points level by level along their widest axis. Node i has the children 2i and 2i + 1."""
 
-    def __init__(self, points: np.ndarray):
-        self.depth = max(0, math.ceil(math.log2(len(points) / _LEAF_POINTS)))
+    def __init__(self, points: np.ndarray, min_depth: int = 0):
+        self.depth = max(min_depth, math.ceil(math.log2(len(points) / _LEAF_POINTS)))
         leaf_size = math.ceil(len(points) / 2**self.depth)
         # A few points are listed twice so that all nodes of a level have the same size and fit one array.
         members = np.resize(np.arange(len(points)), (1, leaf_size << self.depth))

@@ -32,10 +32,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def small_row_bound(spark: SparkSession) -> int:
+    """The most rows that pass the size check."""
+    return int(spark.conf.get(SMALL_ROWS_SETTING, str(SMALL_ROWS)))
+
+
 def if_small(rows: DataFrame) -> DataFrame | None:
     """The rows as an in-memory table if they pass the size check, otherwise ``None``."""
     spark = rows.sparkSession
-    bound = int(spark.conf.get(SMALL_ROWS_SETTING, str(SMALL_ROWS)))
+    bound = small_row_bound(spark)
     table = rows.limit(bound + 1).toArrow()
     if table.num_rows > bound or table.nbytes > SMALL_BYTES:
         return None

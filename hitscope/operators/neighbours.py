@@ -71,7 +71,7 @@ def _routes(targets: DataFrame, axes: Sequence[str], task_points: int) -> tuple[
     depth = math.ceil(math.log2(target_count / (0.75 * task_points)))
     pilot_size = min(_PILOT_POINTS_PER_CELL << depth, _MAX_PILOT_POINTS)
     pilot = targets.select(*axes).sample(min(1.0, pilot_size / target_count), seed=0).limit(2 * pilot_size)
-    tree = kdtree.KdTree(_matrix(pilot.toArrow().columns))
+    tree = kdtree.KdTree(_matrix(pilot.toArrow().columns), depth)
 
     @F.arrow_udf("bigint")
     def home_cell(*columns: pa.Array) -> pa.Array:

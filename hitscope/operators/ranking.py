@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitscope.operators.joins import lookup_join
-from hitscope.operators.materialize import if_small, materialize
+from hitscope.operators.materialize import if_small, materialize, small_row_bound
 
 Order = Sequence[Column | str]
 
@@ -31,9 +31,10 @@ def top_rows(rows: DataFrame, order: Order, limit: int, name: str = "place") ->
 
 def number_summary(summary: DataFrame, order: Order, name: str, within: Sequence[str] = ()) -> DataFrame:
     """Number all rows of a result in a leading column: in one task if it passes the size check, else in many."""
-    small = if_small(summary)
+    head = summary.limit(small_row_bound(summary.sparkSession) + 1)
+    small = if_small(head.select(F.row_number().over(Window.partitionBy(*within).orderBy(*order)).alias(name), "*"))
     if small is not None:
-        return small.select(F.row_number().over(Window.partitionBy(*within).orderBy(*order)).alias(name), "*")
+        return small
     return number_rows(summary, order, {name: within}).select(F.col(name).cast("int"), *summary.columns)
 
 

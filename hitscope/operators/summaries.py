@@ -1,12 +1,21 @@
-"""Grouped statistics: many measures in one pass, and exact percentiles from a histogram."""
+"""Grouped statistics: many measures in one pass, and exact percentiles from histograms.
+
+Percentile k of n values is the one at position ceil(k * n / 100), never an interpolation.
+"""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hitscope.operators.joins import lookup_join
+
 PERCENTS = (50, 75, 90)
 
+# The bands that continuous values are first counted in are a quarter of a percent wide, from the least double up.
+_BANDS_PER_DOUBLING = 256
+_LEAST_EXPONENT = -1075
+
 
 def per_measure(
     rows: DataFrame, keys: Sequence[str], measures: Sequence[str], **statistics: Callable[[Column], Column]
@@ -28,17 +37,52 @@ def histogram(rows: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
 
 
 def with_percentiles(bins: DataFrame, keys: Sequence[str], score: str, percents: Sequence[int] = PERCENTS) -> DataFrame:
-    """Add to each row of a histogram the exact percentiles of its group, as ``p50`` and so on.
+    """Add to each row of a histogram the percentiles of its group, as ``p50`` and so on.
+
+    The window runs over a group's distinct scores, not its rows, which suits scores on a scale.
+    """
+    percentiles = {f"p{percent}": _percentile(score, percent).over(Window.partitionBy(*keys)) for percent in percents}
+    return _accumulate(bins, keys, score).withColumns(percentiles).drop("_so_far", "_total")
+
+
+def continuous_percentiles(
+    rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int] = PERCENTS
+) -> DataFrame:
+    """Per group, the ``value_count`` and the percentiles of a column that may differ in every row, but is never NaN.
 
-    Percentile k of n rows is the score at position ceil(k * n / 100). The window runs over a group's distinct scores,
-    not its rows, which makes this the way for scores on a scale and the wrong way for continuous measures.
+    ``rows`` are read twice. The first pass counts them in narrow bands, which shows the band that holds a percentile,
+    and the second sorts out those bands alone. ``percentile_approx`` would have one task merge a large sketch from
+    every partition.
     """
+    banded = rows.withColumn("_band", _band(F.col(value)))
+    holders = [_percentile("_band", percent).over(Window.partitionBy(*keys)) for percent in percents]
+    bands = (
+        _accumulate(histogram(banded, keys, "_band"), keys, "_band")
+        .withColumn("_is_holder", F.col("_band").isin(holders))
+        .where("_is_holder")
+        .select(*keys, "_band", "_total", (F.col("_so_far") - F.col("row_count")).alias("_below"))
+    )
+    within_band = F.sum("row_count").over(Window.partitionBy(*keys, "_band").orderBy(value))
+    return (
+        histogram(lookup_join(banded, bands, [*keys, "_band"]), bands.columns, value)
+        .withColumn("_so_far", F.col("_below") + within_band)
+        .groupBy(*keys, F.col("_total").alias("value_count"))
+        .agg(*(_percentile(value, percent).alias(f"p{percent}") for percent in percents))
+    )
+
+
+def _accumulate(bins: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
     group = Window.partitionBy(*keys)
-    counted = bins.withColumns(
+    return bins.withColumns(
         {"_so_far": F.sum("row_count").over(group.orderBy(score)), "_total": F.sum("row_count").over(group)}
     )
 
-    def percentile(percent: int) -> Column:
-        return F.min(F.when(F.col("_so_far") * 100 >= F.col("_total") * percent, F.col(score))).over(group)
 
-    return counted.withColumns({f"p{percent}": percentile(percent) for percent in percents}).drop("_so_far", "_total")
+def _percentile(score: str, percent: int) -> Column:
+    return F.min(F.when(F.col("_so_far") * 100 >= F.col("_total") * percent, F.col(score)))
+
+
+def _band(value: Column) -> Column:
+    """A whole number that never falls as the value rises, whatever its sign and unit."""
+    doublings = F.zeroifnull(F.log2(F.abs(value)) - _LEAST_EXPONENT)
+    return F.signum(value) * F.rint(doublings * _BANDS_PER_DOUBLING)

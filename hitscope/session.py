@@ -2,12 +2,15 @@
 
 from collections.abc import Mapping
 
+from pyspark.logger import PySparkLogger
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every Column operation makes wide aggregates slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A report generates more classes than the hundred that Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -15,4 +18,6 @@ _SETTINGS = {
 
 def start_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Master, memory and shuffle width come from ``settings`` or from ``spark-submit``."""
+    # The jobs report a failed statement in one line. PySpark would log it again with the whole stack trace.
+    PySparkLogger.getLogger("SQLQueryContextLogger").disabled = True
     return SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})}).getOrCreate()

@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             # Small data should still end up in several partitions, as large data does.
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
+            # A plan that Spark cannot compile should fail a test, not just run slowly.
+            "spark.sql.codegen.fallback": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
     )

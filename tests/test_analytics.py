@@ -1,7 +1,5 @@
 """The analyses that SQL cannot state, against brute force, and the report rules that are easy to get wrong."""
 
-import math
-
 import numpy as np
 import pytest
 
@@ -11,9 +9,8 @@ from hitscope.plans import catalog as catalog_plans
 from hitscope.plans import market as market_plans
 from hitscope.plans import talent as talent_plans
 from hitscope.policy import SOUND_MEASURES, Cutoff
-from hitscope.schema import AUDIO_MEASURES
 from tests.catalogues import listing
-from tests.helpers import assert_same_rows, duck, frame, sql_result, tuples
+from tests.helpers import assert_matches_sql, assert_same_rows, duck, frame, sql_result, tuples
 from tests.solvers import distances
 
 every_catalogue = pytest.mark.parametrize("data", ["sf0.01", "awkward", "empty"])
@@ -45,19 +42,9 @@ def test_a_mood_without_tracks_stays_where_it_began(spark):
     ]
 
 
-@pytest.mark.parametrize("data", ["sf0.1", "awkward", "empty"])
-def test_audio_percentiles_are_within_their_rank_error(spark, data_dirs, data):
-    estimates = {row[:2]: row[2:] for row in tuples(market_plans.audio_percentiles_by_genre(spark, data_dirs[data]))}
-    for genre, rows in sql_result("dedup_tracks", data_dirs[data]).groupby("genre"):
-        for measure in AUDIO_MEASURES:
-            values = np.sort(rows[measure].dropna().to_numpy(float))
-            if genre.strip(" ") and len(values):
-                count, *percentiles = estimates.pop((genre, measure))
-                assert count == len(values)
-                for fraction, estimate in zip((0.5, 0.75, 0.9), percentiles, strict=True):
-                    position, slack = math.ceil(fraction * count), math.ceil(0.0001 * count)
-                    assert estimate in values[max(0, position - 1 - slack) : position + slack]
-    assert not estimates
+def test_audio_percentiles_stay_exact_in_large_genres(spark, data_dirs):
+    percentiles = market_plans.audio_percentiles_by_genre(spark, data_dirs["sf0.1"])
+    assert_matches_sql(percentiles, "audio_percentiles_by_genre", data_dirs["sf0.1"])
 
 
 @pytest.mark.parametrize("data", ["sf0.1", "awkward", "empty"])

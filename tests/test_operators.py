@@ -13,7 +13,7 @@ from hitscope.operators import joins, materialize
 from hitscope.operators.dedup import greatest_row, least_row
 from hitscope.operators.materialize import SMALL_ROWS_SETTING, if_small, pin, table_of
 from hitscope.operators.ranking import number_rows, top_per_group
-from hitscope.operators.summaries import histogram, with_percentiles
+from hitscope.operators.summaries import continuous_percentiles, histogram, with_percentiles
 from hitscope.sources.files import checkpoint_root, scratch_folder
 from tests.helpers import in_order, plan_of, tuples
 
@@ -94,6 +94,24 @@ def test_percentiles_from_a_histogram_are_exact(scores, score_table):
     assert tuples(bins.drop("score", "row_count").distinct()) == in_order(expected)
 
 
+def test_percentiles_of_continuous_values_are_exact(spark, either_size):
+    rng = random.Random(2)
+    groups = {
+        "any size": [rng.gauss(0, 1) * 10.0 ** rng.randrange(-300, 300) for _ in range(1000)],
+        "one band": [120 + rng.random() / 1e6 for _ in range(1000)],
+        "one value": [-7.5] * 700 + [rng.gauss(-7.5, 0.01) for _ in range(1300)],
+        "ends": [-math.inf, -5e-324, 0.0, 5e-324, math.inf],
+        None: [0.0],
+    }
+    percents = (1, 30, 50, 75, 100)
+    rows = [(group, value) for group, values in groups.items() for value in (*values, None)] + [("no values", None)]
+    table = table_of(spark, rows, "group string, value double").repartition(4)
+    assert tuples(continuous_percentiles(table, ["group"], "value", percents)) == in_order(
+        (group, len(values), *(sorted(values)[math.ceil(percent * len(values) / 100) - 1] for percent in percents))
+        for group, values in groups.items()
+    )
+
+
 def test_the_size_check_bounds_rows_and_bytes(spark, settings, monkeypatch):
     settings(SMALL_ROWS_SETTING, "10")
     monkeypatch.setattr(materialize, "SMALL_BYTES", 1000)
