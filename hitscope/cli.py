@@ -2,7 +2,9 @@
 
 import argparse
 import inspect
+import re
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +14,7 @@ from hitscope.jobs import dashboard, market_report, popularity_model, saved_stat
 from hitscope.jobs.report import run_sections
 from hitscope.models.regressors import PopularityModel
 from hitscope.plans import registry, streams
+from hitscope.policy import CUTOFFS, Cutoff
 from hitscope.session import start_session
 from hitscope.sources.catalog_store import CatalogStore
 from hitscope.sources.csv_exports import BACKSLASH, DOUBLED_QUOTE, read_exports
@@ -19,17 +22,6 @@ from hitscope.sources.csv_exports import BACKSLASH, DOUBLED_QUOTE, read_exports
 Options = argparse.Namespace
 
 _SHOWN_ROWS = 50
-_PATHS = {
-    "csv": "a file, folder or glob of CSV exports",
-    "data_dir": "a folder of NAME.parquet tables",
-    "store": "the folder of the stored catalogue",
-    "readings": "a Parquet table of refreshed listings",
-    "statements": "a Parquet table of saved statements",
-    "model": "a model that train has saved",
-    "candidates": "a Parquet table of unreleased recordings",
-    "output": "the folder in which each run makes a folder of its own",
-    "folder": "where the stream keeps its progress and its tables",
-}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -40,17 +32,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _market_report(spark: SparkSession, options: Options) -> None:
     """Print the market report: opportunities, top songs, thresholds, hit profiles and moods."""
-    _save(market_report.run(spark, options.csv, options.escape), options)
+    _save(market_report.run(spark, options.csv, options.escape, _cutoffs(options)), options)
 
 
 def _talent_report(spark: SparkSession, options: Options) -> None:
     """Print the scouting report: emerging artists, almost-hits, sleepers and hit rates."""
-    _save(talent_report.run(spark, options.csv, options.escape), options)
+    _save(talent_report.run(spark, options.csv, options.escape, _cutoffs(options)), options)
 
 
 def _train(spark: SparkSession, options: Options) -> None:
     """Train both popularity models and measure them on held-out rows."""
-    report = popularity_model.run(spark, options.csv, options.output, options.escape)
+    report = popularity_model.run(spark, options.csv, options.output, options.escape, list(_cutoffs(options)))
     if options.save_models:
         for name, model in report.models.items():
             model.save(f"{options.save_models}/{name}")
@@ -72,13 +64,14 @@ def _dashboard(spark: SparkSession, options: Options) -> None:
         skip_models=options.skip_models,
         statements=spark.read.parquet(options.statements) if options.statements else None,
         escape=options.escape,
+        cutoffs=_cutoffs(options),
     )
 
 
 def _statements(spark: SparkSession, options: Options) -> None:
     """Run saved SQL on the deduplicated catalogue and keep each result or error."""
     listings = read_exports(spark, options.csv, options.escape)
-    runs = saved_statements.run(listings, spark.read.parquet(options.statements), options.output)
+    runs = saved_statements.run(listings, spark.read.parquet(options.statements), options.output, _cutoffs(options))
     saved_statements.run_log(spark, runs).show(len(runs), truncate=False)
 
 
@@ -98,8 +91,8 @@ def _merge(spark: SparkSession, options: Options) -> None:
 
 def _report(spark: SparkSession, options: Options) -> None:
     """Print both reports from the stored catalogue, without loading and deduplicating again."""
-    tracks = CatalogStore(spark, options.store).read()
-    _save(run_sections(tracks, (*market_report.ANALYSES, *talent_report.ANALYSES)), options)
+    sections = market_report.sections(_cutoffs(options)) + talent_report.sections(_cutoffs(options))
+    _save(run_sections(CatalogStore(spark, options.store).read(), sections), options)
 
 
 def _stream(spark: SparkSession, options: Options) -> None:
@@ -124,6 +117,17 @@ def _save_or_show(result: DataFrame, options: Options) -> None:
         result.show(_SHOWN_ROWS, truncate=False)
 
 
+def _cutoffs(options: Options) -> dict[str, Cutoff]:
+    return dict(options.cutoff or CUTOFFS)
+
+
+def _parse_cutoff(text: str) -> tuple[str, Cutoff]:
+    parts = re.fullmatch(r"(.+)=(\d+),(\d+)", text)
+    if parts is None:
+        raise argparse.ArgumentTypeError(f"{text!r} is not written like Rock=59,63")
+    return parts[1], Cutoff(int(parts[2]), int(parts[3]))
+
+
 def _settings(options: Options) -> dict[str, str]:
     named = {
         "spark.master": options.master,
@@ -143,51 +147,66 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--shuffle-partitions", type=int, metavar="N", help="partitions per shuffle")
     parser.add_argument("--checkpoint-dir", metavar="PATH", help="scratch space that every executor can reach")
     parser.add_argument("--log-level", default="ERROR", metavar="LEVEL", help="how much Spark itself logs")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    def add(command: Callable, *paths: str, names: dict[str, Callable] | None = None) -> argparse.ArgumentParser:
-        sub = commands.add_parser(
-            command.__name__.strip("_").replace("_", "-"),
-            help=command.__doc__,
-            description=command.__doc__,
-            formatter_class=argparse.RawDescriptionHelpFormatter,
-        )
-        sub.set_defaults(command=command)
-        if names:
-            sub.add_argument("name", choices=names, metavar="name", help="one of the names below")
-            sub.epilog = "\n".join(f"{name:32}{inspect.getdoc(query)}" for name, query in names.items())
-        for path in paths:
-            sub.add_argument(path, help=_PATHS[path])
-        if "csv" in paths:
-            sub.add_argument(
-                "--backslash-escape",
-                dest="escape",
-                action="store_const",
-                const=BACKSLASH,
-                default=DOUBLED_QUOTE,
-                help="a quote inside a field follows a backslash instead of being doubled",
-            )
-        return sub
-
-    reports = add(_market_report, "csv"), add(_talent_report, "csv")
-    add(_train, "csv", "output").add_argument("--save-models", metavar="PATH", help="a new folder for both models")
-    score = add(_score, "model", "candidates")
-
-    page = add(_dashboard, "csv", "output")
-    page.add_argument("--query-limit", type=int, default=dashboard.QUERY_LIMIT, metavar="N", help="sections to show")
-    page.add_argument("--skip-queries", action="store_true", help="show only the models")
-    page.add_argument("--skip-models", action="store_true", help="show only the queries")
-    page.add_argument("--statements", metavar="PATH", help=_PATHS["statements"])
-
-    add(_statements, "csv", "statements", "output")
-    add(_publish, "csv", "store")
+    add = partial(_add_command, parser.add_subparsers(required=True, metavar="COMMAND").add_parser)
+    add(_market_report, "csv", "--backslash-escape", "--cutoff", "--save")
+    add(_talent_report, "csv", "--backslash-escape", "--cutoff", "--save")
+    add(_train, "csv", "output", "--backslash-escape", "--cutoff", "--save-models")
+    add(_score, "model", "candidates", "--save")
+    panels = ("--query-limit", "--skip-queries", "--skip-models", "--statements")
+    add(_dashboard, "csv", "output", "--backslash-escape", "--cutoff", *panels)
+    add(_statements, "csv", "statements", "output", "--backslash-escape", "--cutoff")
+    add(_publish, "csv", "store", "--backslash-escape")
     add(_merge, "readings", "store")
-    stored_report = add(_report, "store")
+    add(_report, "store", "--cutoff", "--save")
+    add(_stream, "data_dir", "folder", "--interval", "--save", names=registry.queries(streams))
+    add(_query, "data_dir", "--save", names=registry.queries())
+    return parser
 
-    stream = add(_stream, "data_dir", "folder", names=registry.queries(streams))
-    stream.add_argument("--interval", help='keep running, with a batch every "1 minute" or the like')
-    query = add(_query, "data_dir", names=registry.queries())
 
-    for sub in (*reports, stored_report, score, stream, query):
-        sub.add_argument("--save", metavar="PATH", help="write the whole result as a new Parquet table")
-    return parser
+def _add_command(add_parser: Callable, command: Callable, *arguments: str, names: dict | None = None) -> None:
+    """Offer a function as the command of its name. With ``names``, the first argument picks one of those queries."""
+    parser = add_parser(
+        command.__name__.strip("_").replace("_", "-"),
+        help=command.__doc__,
+        description=command.__doc__,
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    parser.set_defaults(command=command)
+    if names:
+        parser.add_argument("name", choices=names, metavar="name", help="one of the names below")
+        parser.epilog = "\n".join(f"{name:32}{inspect.getdoc(query)}" for name, query in names.items())
+    for argument in arguments:
+        parser.add_argument(argument, **_ARGUMENTS[argument])
+
+
+_ARGUMENTS = {
+    "csv": {"help": "a file, folder or glob of CSV exports"},
+    "data_dir": {"help": "a folder of NAME.parquet tables"},
+    "store": {"help": "the folder of the stored catalogue"},
+    "readings": {"help": "a Parquet table of refreshed listings"},
+    "statements": {"help": "a Parquet table of saved statements"},
+    "model": {"help": "a model that train has saved"},
+    "candidates": {"help": "a Parquet table of unreleased recordings"},
+    "output": {"help": "the folder in which each run makes a folder of its own"},
+    "folder": {"help": "where the stream keeps its progress and its tables"},
+    "--backslash-escape": {
+        "dest": "escape",
+        "action": "store_const",
+        "const": BACKSLASH,
+        "default": DOUBLED_QUOTE,
+        "help": "a quote inside a field follows a backslash instead of being doubled",
+    },
+    "--cutoff": {
+        "action": "append",
+        "type": _parse_cutoff,
+        "metavar": "GENRE=ALMOST,HIT",
+        "help": "a genre to cover instead of the usual ones, with its least almost-hit and hit popularity; repeatable",
+    },
+    "--save": {"metavar": "PATH", "help": "write the whole result as a new Parquet table"},
+    "--save-models": {"metavar": "PATH", "help": "a new folder for both models"},
+    "--query-limit": {"type": int, "default": dashboard.QUERY_LIMIT, "metavar": "N", "help": "report sections to show"},
+    "--skip-queries": {"action": "store_true", "help": "show only the models"},
+    "--skip-models": {"action": "store_true", "help": "show only the queries"},
+    "--statements": {"metavar": "PATH", "help": "also show this Parquet table of saved statements"},
+    "--interval": {"help": 'keep running, with a batch every "1 minute" or the like'},
+}

@@ -1,6 +1,6 @@
 """The dashboard job: report queries, saved statements and the model results on one HTML page."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,11 +14,11 @@ from hitscope.jobs import market_report, popularity_model, saved_statements, tal
 from hitscope.jobs.common import open_catalog, run_together
 from hitscope.jobs.report import Section
 from hitscope.operators.materialize import if_small, pin, table_of
+from hitscope.policy import CUTOFFS, Cutoff
 from hitscope.sources.csv_exports import DOUBLED_QUOTE, read_exports
 from hitscope.sources.files import fresh_path, write_text
 
 QUERY_LIMIT = 4
-SECTIONS = (*market_report.ANALYSES, *talent_report.ANALYSES)
 
 _MODEL_TITLE = "Predicting popularity from sound"
 _SUMMARY_SCHEMA = (
@@ -49,14 +49,17 @@ def run(
     skip_queries: bool = False,
     skip_models: bool = False,
     statements: DataFrame | None = None,
-    sections: Sequence[Section] = SECTIONS,
+    sections: Sequence[Section] | None = None,
     escape: str = DOUBLED_QUOTE,
+    cutoffs: Mapping[str, Cutoff] = CUTOFFS,
 ) -> Dashboard:
     """Build the page, and the data of its charts, in a new folder under ``output``.
 
-    It shows the first ``query_limit`` of the report ``sections``, then the saved ``statements`` if there are any, then
-    the modelling job. A part that fails shows its error and leaves the others standing.
+    It shows the first ``query_limit`` of the ``sections``, by default those of both reports, then any saved
+    ``statements``, then the modelling job. A query or model that fails shows its error and leaves the rest standing.
     """
+    if sections is None:
+        sections = market_report.sections(cutoffs) + talent_report.sections(cutoffs)
     folder = fresh_path(output, "dashboard")
 
     def query_panels() -> list[_Drawn]:
@@ -65,12 +68,12 @@ def run(
         tracks = open_catalog(read_exports(spark, csv_path, escape))
         steps = [partial(_section_panel, section, tracks, folder) for section in sections[:query_limit]]
         if statements is not None:
-            runs = saved_statements.run_on_view(statements, folder)
+            runs = saved_statements.run_on_view(statements, folder, cutoffs)
             steps += [partial(_draw, f"run_{run.run_no}", run.panel, folder) for run in runs]
         return run_together(spark, steps)
 
     def model_panels() -> list[str]:
-        return [] if skip_models else [_model_panel(spark, csv_path, escape, folder)]
+        return [] if skip_models else [_model_panel(spark, csv_path, folder, escape, list(cutoffs))]
 
     drawn, model_html = run_together(spark, [query_panels, model_panels])
     page_path = f"{folder}/index.html"
@@ -103,9 +106,9 @@ def _draw(source: str, panel: Panel, folder: str, keep_empty_cells: bool = False
     return _Drawn(html, (source, panel.status, result.row_count, chart, *headline))
 
 
-def _model_panel(spark: SparkSession, csv_path: str, escape: str, folder: str) -> str:
+def _model_panel(spark: SparkSession, csv_path: str, folder: str, escape: str, genres: Sequence[str]) -> str:
     try:
-        report = popularity_model.run(spark, csv_path, folder, escape)
+        report = popularity_model.run(spark, csv_path, folder, escape, genres)
     except Exception as failure:
         print(f"The models failed. {describe_failure(failure)}")
         return page.notice_section(_MODEL_TITLE, f"Not available. {describe_failure(failure)}")

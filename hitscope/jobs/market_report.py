@@ -1,5 +1,6 @@
 """The market report: which genres to invest in, and what succeeds in the genres that the label is in."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,36 +8,46 @@ from pyspark.sql import DataFrame, SparkSession
 from hitscope.analytics import catalog, hits, market, moods, thresholds
 from hitscope.jobs.common import open_catalog
 from hitscope.jobs.report import Section, run_sections
-from hitscope.policy import FOCUS_GENRES
+from hitscope.policy import CUTOFFS, Cutoff
 from hitscope.sources.csv_exports import DOUBLED_QUOTE, read_exports
 
-COUNTS = Section("catalog_counts", "Raw rows and unique tracks", catalog.counts_of_tracks, ("raw_rows",))
-
-ANALYSES = (
-    Section("market_opportunity", "Popular genres with few tracks", market.opportunities, ("place",)),
-    Section("top_tracks_vs_genre", "Top songs against their genre", market.top_songs, ("genre", "rank_in_genre")),
-    Section(
-        "popularity_percentiles",
-        "Popularity needed for the top half, quarter and tenth",
-        partial(thresholds.popularity_percentiles, genres=FOCUS_GENRES),
-        ("genre",),
-    ),
-    Section(
-        "hit_feature_profile",
-        "The sound of hits and non-hits",
-        hits.hit_profile,
-        ("genre", "hit_status"),
-        descending=("hit_status",),
-    ),
-    Section("hit_feature_difference", "Hits minus non-hits", hits.hit_difference, ("genre",)),
-    Section("mood_popularity", "Popularity by mood", moods.mood_popularity, ("genre", "mood_order")),
-    Section("best_mood", "The mood that does best", moods.best_mood, ("genre",)),
-)
-
-
-def run(spark: SparkSession, csv_path: str, escape: str = DOUBLED_QUOTE) -> DataFrame:
+_COUNTS = Section("catalog_counts", "Raw rows and unique tracks", catalog.counts_of_tracks, ("raw_rows",))
+
+
+def run(
+    spark: SparkSession, csv_path: str, escape: str = DOUBLED_QUOTE, cutoffs: Mapping[str, Cutoff] = CUTOFFS
+) -> DataFrame:
     """Print the report for the CSV exports at ``csv_path`` and return its cells."""
     listings = read_exports(spark, csv_path, escape)
     print(f"Market report for {csv_path}")
     listings.printSchema()
-    return run_sections(open_catalog(listings), (COUNTS, *ANALYSES))
+    return run_sections(open_catalog(listings), [_COUNTS, *sections(cutoffs)])
+
+
+def sections(cutoffs: Mapping[str, Cutoff] = CUTOFFS) -> list[Section]:
+    """The market as a whole, then the genres that have ``cutoffs``."""
+    genres = list(cutoffs)
+    return [
+        Section("market_opportunity", "Popular genres with few tracks", market.opportunities, ("place",)),
+        Section("top_tracks_vs_genre", "Top songs against their genre", market.top_songs, ("genre", "rank_in_genre")),
+        Section(
+            "popularity_percentiles",
+            "Popularity needed for the top half, quarter and tenth",
+            partial(thresholds.popularity_percentiles, genres=genres),
+        ),
+        Section(
+            "hit_feature_profile",
+            "The sound of hits and non-hits",
+            partial(hits.hit_profile, cutoffs=cutoffs),
+            ("genre", "hit_status"),
+            descending=("hit_status",),
+        ),
+        Section("hit_feature_difference", "Hits minus non-hits", partial(hits.hit_difference, cutoffs=cutoffs)),
+        Section(
+            "mood_popularity",
+            "Popularity by mood",
+            partial(moods.mood_popularity, genres=genres),
+            ("genre", "mood_order"),
+        ),
+        Section("best_mood", "The mood that does best", partial(moods.best_mood, genres=genres)),
+    ]

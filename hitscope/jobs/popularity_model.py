@@ -1,5 +1,6 @@
 """The modelling job: from CSV exports to two trained popularity models and their errors on held-out rows."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,12 +29,14 @@ class ModelReport:
     top_features: DataFrame
 
 
-def run(spark: SparkSession, csv_path: str, output: str, escape: str = DOUBLED_QUOTE) -> ModelReport:
+def run(
+    spark: SparkSession, csv_path: str, output: str, escape: str = DOUBLED_QUOTE, genres: Sequence[str] = FOCUS_GENRES
+) -> ModelReport:
     """Train and test on the exports at ``csv_path``, print the findings and save chart data under ``output``."""
     fields = read_fields(spark, csv_path, escape)
-    in_scope = read_exports(spark, csv_path, escape).where(F.col("genre").isin(*FOCUS_GENRES))
+    in_scope = read_exports(spark, csv_path, escape).where(F.col("genre").isin(*genres))
     types, listings = run_together(spark, [lambda: pin(infer_types(fields)), lambda: materialize(in_scope)])
-    split = materialize(split_at_random(model_rows(listings)))
+    split = materialize(split_at_random(model_rows(listings, genres)))
     training, test = sides(split)
     sizes = {
         "raw_rows": types.first().row_count,

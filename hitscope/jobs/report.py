@@ -21,7 +21,7 @@ class Section:
     name: str
     title: str
     build: Callable[[DataFrame], DataFrame]
-    order_by: tuple[str, ...]
+    order_by: tuple[str, ...] = ("genre",)
     descending: tuple[str, ...] = ()
     captions: Mapping[str, str] | None = None
 

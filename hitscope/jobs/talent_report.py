@@ -1,5 +1,6 @@
 """The scouting report: artists to sign, tracks to push, and what tips an almost-hit over the line."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,46 +8,60 @@ from pyspark.sql import DataFrame, SparkSession
 from hitscope.analytics import artists, hits, similarity, thresholds
 from hitscope.jobs.common import open_catalog
 from hitscope.jobs.report import Section, run_sections
-from hitscope.policy import CUTOFFS, SLEEPER_BELOW, SLEEPER_GENRE, TOP_KEYS
+from hitscope.policy import CUTOFFS, SLEEPER_BELOW, SLEEPER_GENRE, TOP_KEYS, Cutoff
 from hitscope.sources.csv_exports import DOUBLED_QUOTE, read_exports
 
 _BY_RANK = ("genre", "rank_in_genre")
-_THRESHOLDS = {genre: f"{genre}: a hit from popularity {cutoff.hit_min}" for genre, cutoff in CUTOFFS.items()}
-
-ANALYSES = (
-    Section("emerging_artists", "Artists with few tracks and high popularity", artists.emerging, _BY_RANK),
-    Section("near_hit_profile", "The sound of almost-hits and hits", hits.near_hit_profile, ("genre", "hit_status")),
-    Section("near_hit_difference", "Real hits minus almost-hits", hits.near_hit_difference, ("genre",)),
-    Section(
-        "single_genre_percentiles",
-        f"Popularity percentiles of {SLEEPER_GENRE}",
-        partial(thresholds.genre_percentiles, genre=SLEEPER_GENRE),
-        ("genre",),
-    ),
-    Section(
-        "sleeper_tracks",
-        f"{SLEEPER_GENRE} tracks below popularity {SLEEPER_BELOW} that sound like hits",
-        similarity.sleepers,
-        ("place",),
-    ),
-    Section(
-        "hit_rate_by_key",
-        "Keys with the highest hit rate",
-        partial(hits.rank_by_hit_rate, attribute="key", limit=TOP_KEYS),
-        _BY_RANK,
-        captions=_THRESHOLDS,
-    ),
-    Section(
-        "hit_rate_by_time_signature",
-        "Time signatures by hit rate",
-        partial(hits.rank_by_hit_rate, attribute="time_signature"),
-        _BY_RANK,
-        captions=_THRESHOLDS,
-    ),
-)
-
-
-def run(spark: SparkSession, csv_path: str, escape: str = DOUBLED_QUOTE) -> DataFrame:
+
+
+def run(
+    spark: SparkSession, csv_path: str, escape: str = DOUBLED_QUOTE, cutoffs: Mapping[str, Cutoff] = CUTOFFS
+) -> DataFrame:
     """Print the report for the CSV exports at ``csv_path`` and return its cells."""
     print(f"Talent report for {csv_path}")
-    return run_sections(open_catalog(read_exports(spark, csv_path, escape)), ANALYSES)
+    return run_sections(open_catalog(read_exports(spark, csv_path, escape)), sections(cutoffs))
+
+
+def sections(cutoffs: Mapping[str, Cutoff] = CUTOFFS) -> list[Section]:
+    """The search for sleepers, amid the sections on the genres that have ``cutoffs``."""
+    captions = {genre: f"{genre}: a hit from popularity {cutoff.hit_min}" for genre, cutoff in cutoffs.items()}
+    return [
+        Section(
+            "emerging_artists",
+            "Artists with few tracks and high popularity",
+            partial(artists.emerging, genres=list(cutoffs)),
+            _BY_RANK,
+        ),
+        Section(
+            "near_hit_profile",
+            "The sound of almost-hits and real hits",
+            partial(hits.near_hit_profile, cutoffs=cutoffs),
+            ("genre", "hit_status"),
+        ),
+        Section("near_hit_difference", "Hits minus almost-hits", partial(hits.near_hit_difference, cutoffs=cutoffs)),
+        Section(
+            "single_genre_percentiles",
+            f"Popularity percentiles of {SLEEPER_GENRE}",
+            partial(thresholds.genre_percentiles, genre=SLEEPER_GENRE),
+        ),
+        Section(
+            "sleeper_tracks",
+            f"{SLEEPER_GENRE} tracks below popularity {SLEEPER_BELOW} that sound like hits",
+            similarity.sleepers,
+            ("place",),
+        ),
+        Section(
+            "hit_rate_by_key",
+            "Keys with the highest hit rate",
+            partial(hits.rank_by_hit_rate, attribute="key", cutoffs=cutoffs, limit=TOP_KEYS),
+            _BY_RANK,
+            captions=captions,
+        ),
+        Section(
+            "hit_rate_by_time_signature",
+            "Time signatures by hit rate",
+            partial(hits.rank_by_hit_rate, attribute="time_signature", cutoffs=cutoffs),
+            _BY_RANK,
+            captions=captions,
+        ),
+    ]

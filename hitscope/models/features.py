@@ -5,9 +5,9 @@ stands for every other value, null included, so a block has one slot more than t
 """
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitscope.models.rows import MEASURES, with_seconds
@@ -20,11 +20,14 @@ PREFIXES = {"key": "key", "mode": "mode", "time_signature": "ts"}
 _INDEXES = [f"{prefix}_idx" for prefix in PREFIXES.values()]
 _BLOCKS = [f"{prefix}_ohe" for prefix in PREFIXES.values()]
 
+# Every task holds all category values and every vector has a slot for each. Music knows a few dozen.
+MAX_CATEGORY_VALUES = 100_000
+
 
 def fit_encoder(rows: DataFrame, standardize: bool = False) -> PipelineModel:
     """Learn the categories of model rows, for ``raw_features``, and if asked their scaling too, for ``features``."""
     stages = [
-        StringIndexer(inputCols=list(PREFIXES), outputCols=_INDEXES, handleInvalid="keep"),
+        *_fit_indexers(rows),
         OneHotEncoder(inputCols=_INDEXES, outputCols=_BLOCKS, dropLast=False),
         VectorAssembler(inputCols=[*MEASURES, *_BLOCKS], outputCol="raw_features", handleInvalid="keep"),
     ]
@@ -35,7 +38,7 @@ def fit_encoder(rows: DataFrame, standardize: bool = False) -> PipelineModel:
 
 def known_values(encoder: PipelineModel) -> dict[str, list[str]]:
     """The values that an encoder knows for each category, in the order of their numbers."""
-    return dict(zip(PREFIXES, map(list, encoder.stages[0].labelsArray)))
+    return {indexer.getInputCol(): indexer.labels for indexer in encoder.stages[: len(PREFIXES)]}
 
 
 def named_slots(encoder: PipelineModel) -> dict[str, int]:
@@ -48,12 +51,10 @@ def named_slots(encoder: PipelineModel) -> dict[str, int]:
 
 def category_index(rows: DataFrame) -> DataFrame:
     """The numbering that an encoder learns from these rows, with the frequencies behind it. A null label is 'other'."""
-    values = rows.unpivot([], list(CATEGORIES), "attribute", "label")
-    seen = values.groupBy("attribute", "label").agg(F.count("*").alias("row_count"))
     other = table_of(
         rows.sparkSession, [(name, None, 0) for name in CATEGORIES], "attribute string, label string, row_count bigint"
     )
-    numbered = number_summary(seen.unionByName(other), [F.desc("row_count"), "label"], "place", within=["attribute"])
+    numbered = number_summary(_value_counts(rows).unionByName(other), _by_frequency(), "place", within=["attribute"])
     return numbered.select("attribute", (F.col("place") - 1).alias("label_index"), "label", "row_count")
 
 
@@ -86,3 +87,23 @@ def scaling(rows: DataFrame) -> DataFrame:
         [(number, *feature) for number, feature in enumerate(statistics)],
         "slot int, feature string, feature_mean double, feature_stddev double",
     )
+
+
+def _value_counts(rows: DataFrame) -> DataFrame:
+    values = rows.unpivot([], list(CATEGORIES), "attribute", "label")
+    return values.groupBy("attribute", "label").agg(F.count("*").alias("row_count"))
+
+
+def _by_frequency() -> list[Column]:
+    return [F.desc("row_count"), F.asc("label")]
+
+
+def _fit_indexers(rows: DataFrame) -> list[StringIndexerModel]:
+    """What ``StringIndexer`` would learn, behind the size check that it lacks."""
+    values = _value_counts(rows).orderBy(*_by_frequency()).take(MAX_CATEGORY_VALUES + 1)
+    if len(values) > MAX_CATEGORY_VALUES:
+        raise ValueError(f"The categories have over {MAX_CATEGORY_VALUES:,} values. Have fields shifted in an export?")
+    return [
+        StringIndexerModel.from_labels([row.label for row in values if row.attribute == name], name, index, "keep")
+        for name, index in zip(PREFIXES, _INDEXES)
+    ]

@@ -42,6 +42,15 @@ def test_reports_take_the_escape_character(run, export):
     assert "|Hit" not in run("market-report", export, "--backslash-escape")
 
 
+def test_reports_can_cover_other_genres(spark, run, tmp_path):
+    genre = "Brass, Pipes & Drums"
+    export = write_export(tmp_path, [listing(), listing(track_id="b", genre=genre, popularity=60)])
+    run("publish", export, tmp_path / "store")
+    run("report", tmp_path / "store", "--cutoff", f"{genre}=31,40", "--save", tmp_path / "cells")
+    cells = spark.read.parquet(str(tmp_path / "cells")).where("column_name IN ('genre', 'hit_status')")
+    assert set(tuples(cells, "text_value")) == {(genre,), ("R&B",), ("Hit",), ("Real Hit",)}
+
+
 @pytest.mark.parametrize(("options", "sections"), [(["--query-limit", 1], 1), (["--skip-queries"], 0)])
 def test_dashboard_switches(run, export, tmp_path, options, sections):
     run("dashboard", export, tmp_path / "out", "--skip-models", *options)

@@ -44,7 +44,7 @@ def test_a_report_prints_its_sections_in_order_and_leaves_the_view(spark, tmp_pa
     spark.catalog.dropTempView(VIEW)
     report.run(spark, write_export(tmp_path, [listing(), listing(genre="Rap"), listing(track_id="u")]))
     printed = capsys.readouterr().out
-    positions = [printed.index(f"== {section.title} ==") for section in report.ANALYSES]
+    positions = [printed.index(f"== {section.title} ==") for section in report.sections()]
     assert positions == sorted(positions)
     assert all(phrase in printed for phrase in phrases)
     assert spark.table(VIEW).columns == list(LISTING_COLUMNS)

@@ -73,6 +73,12 @@ def test_equally_frequent_categories_are_numbered_by_code_point(spark):
     assert features.known_values(features.fit_encoder(rows))["key"] == ["z", "D", "c", "～", "🎶"]
 
 
+def test_more_category_values_than_tasks_can_hold_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(features, "MAX_CATEGORY_VALUES", 4)
+    with pytest.raises(ValueError, match="over 4 values"):
+        features.fit_encoder(model_rows(frame(spark, [listing(key=key) for key in "CDE"])))
+
+
 @pytest.mark.parametrize("data", ["sf0.001", "sf0.1", "awkward"])
 def test_the_linear_weights_minimize_the_elastic_net_objective(spark, data_dirs, data):
     design = Sample.of(spark, data_dirs[data]).design
