@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from hitscope.operators import joins
 from hitscope.plans import registry
 from tests.helpers import assert_matches_sql, plan_of
 
@@ -34,6 +35,12 @@ def test_results_are_the_same_when_nothing_may_be_broadcast(spark, data_dirs, no
     assert "Broadcast" not in plan_of(result)
 
 
+@pytest.mark.parametrize("name", ["candidate_hit_fit", "chart_heatmap_cells"])
+def test_results_are_the_same_when_a_list_takes_several_blocks(spark, data_dirs, nothing_is_small, monkeypatch, name):
+    monkeypatch.setattr(joins, "BLOCK_ITEMS", 2)
+    assert_matches_sql(QUERIES[name](spark, data_dirs["awkward"]), name, data_dirs["awkward"])
+
+
 def test_deduplication_reads_only_the_columns_and_genres_that_can_matter(spark, data_dirs, settings):
     settings("spark.sql.maxMetadataStringLength", "1000")
     plan = plan_of(QUERIES["popularity_percentiles"](spark, data_dirs["sf0.001"]))
