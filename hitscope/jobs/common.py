@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -33,5 +34,5 @@ def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[
     A report query ends in stages of a task or two, which would leave the cluster idle if the queries took turns.
     """
     with ThreadPoolExecutor(_CONCURRENT_QUERIES) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]

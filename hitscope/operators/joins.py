@@ -1,33 +1,84 @@
-"""Joins of a large, skewed table with a table that is usually, but not provably, small."""
+"""Joins of a large table in which one key may hold a great share of the rows."""
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitscope.operators.materialize import if_small, pin
+from hitscope.operators.materialize import is_small, pin, size_of
 
 SALTS = 64
 BLOCK_ITEMS = 2048
+SIEVE_WORDS = 2**20
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions of the session's shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Add the columns of ``lookup`` to ``facts``, as an ``inner`` or ``left`` join in which null matches null.
 
-    The lookup is broadcast if it passes the size check. Otherwise each key is spread over ``SALTS`` reducers. The salt
-    is a hash of the row, not a random number, so a task that runs again sends its rows to the same places.
+    The lookup is computed once, and broadcast if it passes the size check. Otherwise each key is spread over ``SALTS``
+    reducers.
     """
-    small = if_small(lookup)
-    if small is not None:
-        lookup = F.broadcast(small)
+    lookup = pin(lookup)
+    if is_small(lookup):
+        lookup = F.broadcast(lookup)
     else:
-        facts = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), F.lit(SALTS)))
-        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        facts, lookup = _salted(facts, lookup, F.lit(SALTS))
         keys = [*keys, "_salt"]
-    twins = {key: f"_lookup_{key}" for key in keys}
+    return null_safe_join(facts, lookup, keys, how).drop("_salt")
+
+
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An ``inner`` or ``left`` join in which null matches null."""
+    twins = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    return facts.join(lookup.withColumnsRenamed(twins), matches, how).drop("_salt", *twins.values())
+    return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
+
+
+def counted_join(
+    facts: DataFrame,
+    groups: DataFrame,
+    keys: Sequence[str],
+    count: str,
+    how: str = "inner",
+    sizes: DataFrame | None = None,
+) -> DataFrame:
+    """Join rows with one row for each of their groups, where column ``count`` has the size of each group.
+
+    Only groups that exceed a reducer's fair share of the rows are salted, each in proportion to its size. There are
+    fewer of them than reducers, which bounds the list that is broadcast. The counts are read twice more for that, so
+    ``groups`` should be a stored table, unless the stored table ``sizes`` has them.
+    """
+    sizes = groups if sizes is None else sizes
+    shares = F.col(count) / sizes.agg(F.sum(count)).scalar() * shuffle_width(facts.sparkSession)
+    crowded = sizes.select(F.xxhash64(*keys).alias("_code"), F.ceil(shares).alias("_salts")).where("_salts > 1")
+    crowded = F.broadcast(crowded.repartition(1).groupBy("_code").agg(F.max("_salts").alias("_salts")))
+    sides = [side.join(crowded, F.xxhash64(*keys) == F.col("_code"), "left") for side in (facts, groups)]
+    facts, groups = (side.drop("_code", "_salts") for side in _salted(*sides, F.coalesce("_salts", F.lit(1))))
+    return facts.join(groups, [*keys, "_salt"], how).drop("_salt")
+
+
+def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop, without a shuffle, most rows whose keys are not in the stored table ``wanted``. No wanted row is lost.
+
+    This goes before a join, so that wide rows do not travel in vain. It is a Bloom filter that sets three bits of one
+    word for each key. At most ``SIEVE_WORDS`` words are broadcast; with over ten million keys it lets many rows pass.
+    """
+    word, bits = bloom_bits(F.xxhash64(*keys), min(wanted.count() // 4 + 1, SIEVE_WORDS))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(words), [word == F.col("_word"), F.col("_bits").bitwiseAND(bits) == bits], "semi")
+
+
+def bloom_bits(code: Column, word_count: int) -> tuple[Column, Column]:
+    """The word of a 64-bit hash in a Bloom filter, and its three bits there. The low 18 bits choose these."""
+    places = [F.shiftright(code, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12)]
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    return F.pmod(F.shiftright(code, 18), F.lit(word_count)), first.bitwiseOR(second).bitwiseOR(third)
 
 
 def attach_list(rows: DataFrame, items: DataFrame, name: str) -> tuple[DataFrame, int]:
@@ -38,9 +89,17 @@ def attach_list(rows: DataFrame, items: DataFrame, name: str) -> tuple[DataFrame
     """
     items = pin(items)
     as_array = F.collect_list(F.struct(*items.columns)).alias(name)
-    block_count = math.ceil(items.count() / BLOCK_ITEMS)
+    block_count = math.ceil(size_of(items).rows / BLOCK_ITEMS)
     if block_count <= 1:
         return rows.withColumn(name, items.agg(as_array).scalar()), 1
     blocks = items.groupBy(F.pmod(F.hash(*items.columns), F.lit(block_count)).alias("_block")).agg(as_array)
     rows = rows.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(block_count - 1))))
     return lookup_join(rows, blocks, ["_block"]).drop("_block"), block_count
+
+
+def _salted(facts: DataFrame, lookup: DataFrame, salts: Column) -> tuple[DataFrame, DataFrame]:
+    """Salt facts by their partition, which parts even equal rows and sends a rerun task's rows to the same places."""
+    return (
+        facts.withColumn("_salt", F.pmod(F.spark_partition_id(), salts)),
+        lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
+    )

@@ -1,60 +1,144 @@
 """Computing a DataFrame once for several readers, in ways that survive the loss of executors."""
 
-from collections.abc import Iterable, Sequence
+import functools
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField, StructType
 
-from hitscope.sources.files import checkpoint_root, scratch_folder
+from hitscope.sources.files import checkpoint_root, fresh_path, scratch_folder, temporary_folder
 
-# What counts as small enough to be collected and broadcast. The row bound can be changed per session.
+# What counts as small enough to be broadcast or to be handled by one task. The row bound can be changed per session.
 SMALL_ROWS_SETTING = "spark.hitscope.maxBroadcastRows"
 SMALL_ROWS = 100_000
 SMALL_BYTES = 32 * 2**20
 
 
+class Size(NamedTuple):
+    """The rows of a table and the bytes of their values."""
+
+    rows: int
+    bytes: int
+
+
+_sizes: WeakKeyDictionary[DataFrame, Size] = WeakKeyDictionary()
+_workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to shared scratch space and read them back.
 
     Unlike a checkpoint, Parquet lets each later pass skip the columns and row groups that it does not need.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'rows')}/data"
+    path = fresh_path(_workspace.get() or scratch_folder(spark, "rows"), "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_observing(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Materialize the rows, and compute the named aggregates of them in the same pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return stored, observation.get
+
+
+def pin(rows: DataFrame) -> DataFrame:
+    """Materialize the rows and measure them on the way, for ``size_of`` and ``is_small``. Nothing is collected.
+
+    A table that turns out small is read as one partition, which spares its readers their shuffles.
+    """
+    if rows in _sizes:
+        return rows
+    row_bytes = sum(map(_value_bytes, rows.schema), F.lit(0).cast("long"))
+    stored, measured = materialize_observing(rows, count=F.count("*"), bytes=F.sum(row_bytes))
+    size = Size(measured["count"], measured["bytes"] or 0)
+    if _passes(rows.sparkSession, size):
+        stored = stored.coalesce(1)
+    _sizes[stored] = size
+    return stored
+
+
+def size_of(pinned: DataFrame) -> Size:
+    """The measured size of a result of ``pin`` or ``table_of``."""
+    return _sizes[pinned]
+
+
+def is_small(pinned: DataFrame) -> bool:
+    """Tell whether a result of ``pin`` or ``table_of`` passes the size check."""
+    return _passes(pinned.sparkSession, size_of(pinned))
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute one side of a join, and have it broadcast if it passes the size check."""
+    pinned = pin(rows)
+    return F.broadcast(pinned) if is_small(pinned) else pinned
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage with a reliable checkpoint, which keeps the partitions as they are."""
     checkpoint_root(rows.sparkSession)
     return rows.checkpoint()
 
 
-def small_row_bound(spark: SparkSession) -> int:
-    """The most rows that pass the size check."""
-    return int(spark.conf.get(SMALL_ROWS_SETTING, str(SMALL_ROWS)))
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove, at the end of the block, the tables that were materialized within it.
 
+    The block receives a function that materializes a result outside the workspace, so that it stays readable.
+    """
+    outer = _workspace.get()
+
+    def keep(result: DataFrame) -> DataFrame:
+        with _writing_to(outer):
+            return materialize(result)
+
+    with temporary_folder(spark, "work") as folder, _writing_to(folder):
+        yield keep
 
-def if_small(rows: DataFrame) -> DataFrame | None:
-    """The rows as an in-memory table if they pass the size check, otherwise ``None``."""
-    spark = rows.sparkSession
-    bound = small_row_bound(spark)
-    table = rows.limit(bound + 1).toArrow()
-    if table.num_rows > bound or table.nbytes > SMALL_BYTES:
-        return None
-    return spark.createDataFrame(table, rows.schema).coalesce(1)
 
+def in_workspace(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator on a DataFrame store its result and leave no other table behind."""
 
-def pin(summary: DataFrame) -> DataFrame:
-    """Compute a result that is expected to be small: held in memory if it is, written to scratch space if not."""
-    small = if_small(summary)
-    return materialize(summary) if small is None else small
+    @functools.wraps(operator)
+    def run(rows: DataFrame, *args, **options) -> DataFrame:
+        with workspace(rows.sparkSession) as keep:
+            return keep(operator(rows, *args, **options))
+
+    return run
 
 
 def table_of(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """Turn a few Python rows into a DataFrame that lives in the JVM and needs no Python worker to be read."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], to_arrow_schema(fields))
-    return spark.createDataFrame(table, fields).coalesce(1)
+    local = spark.createDataFrame(table, fields).coalesce(1)
+    _sizes[local] = Size(table.num_rows, table.nbytes)
+    return local
+
+
+@contextmanager
+def _writing_to(folder: str | None) -> Iterator[None]:
+    token = _workspace.set(folder)
+    try:
+        yield
+    finally:
+        _workspace.reset(token)
+
+
+def _passes(spark: SparkSession, size: Size) -> bool:
+    return size.rows <= int(spark.conf.get(SMALL_ROWS_SETTING, str(SMALL_ROWS))) and size.bytes <= SMALL_BYTES
+
+
+def _value_bytes(field: StructField) -> Column | int:
+    if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, (StringType, BinaryType)):
+        return 8
+    value = F.col("`" + field.name.replace("`", "``") + "`")
+    return F.coalesce(F.octet_length(value.cast("string")), F.lit(0))

@@ -2,13 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitscope.operators.joins import lookup_join
-from hitscope.operators.materialize import if_small, materialize, small_row_bound
-
-Order = Sequence[Column | str]
+from hitscope.operators.joins import null_safe_join
+from hitscope.operators.materialize import SMALL_BYTES, is_small, materialize, pin, size_of
+from hitscope.operators.slices import SLICE, Order, in_slices
 
 
 def top_per_group(rows: DataFrame, group: str, order: Order, limit: int | None, name: str) -> DataFrame:
@@ -31,10 +30,9 @@ def top_rows(rows: DataFrame, order: Order, limit: int, name: str = "place") ->
 
 def number_summary(summary: DataFrame, order: Order, name: str, within: Sequence[str] = ()) -> DataFrame:
     """Number all rows of a result in a leading column: in one task if it passes the size check, else in many."""
-    head = summary.limit(small_row_bound(summary.sparkSession) + 1)
-    small = if_small(head.select(F.row_number().over(Window.partitionBy(*within).orderBy(*order)).alias(name), "*"))
-    if small is not None:
-        return small
+    summary = pin(summary)
+    if is_small(summary):
+        return summary.select(F.row_number().over(Window.partitionBy(*within).orderBy(*order)).alias(name), "*")
     return number_rows(summary, order, {name: within}).select(F.col(name).cast("int"), *summary.columns)
 
 
@@ -44,16 +42,24 @@ def number_rows(rows: DataFrame, order: Order, scopes: Mapping[str, Sequence[str
     ``scopes`` maps each new column to the columns within which it counts; with none, it counts the whole table. Rows
     are cut into even slices of ``order`` and counted within their slice. A running sum over the slice sizes then gives
     the number that each slice starts from, so no task ever sees a whole group.
+
+    The offsets of all scopes form one narrow table, which is broadcast after a check of its bytes. Beyond that it is
+    joined as it is: the slice is part of the key, so the key is balanced and needs no salt.
     """
-    sliced = rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
+    sliced = in_slices(rows, order)
     for name, scope in scopes.items():
         sliced = sliced.sortWithinPartitions(*scope, *order).withColumn(name, F.monotonically_increasing_id())
-    # Slice borders come from a sample and would differ between two evaluations.
-    numbered = sliced = materialize(sliced)
-    for name, scope in scopes.items():
-        sizes = sliced.groupBy(*scope, "_slice").agg(F.count("*").alias("size"), F.max(name).alias("last"))
-        rows_so_far = F.sum("size").over(Window.partitionBy(*scope).orderBy("_slice"))
-        shifts = sizes.select(*scope, "_slice", (rows_so_far - F.col("last")).alias("_shift"))
-        numbered = lookup_join(numbered, shifts, [*scope, "_slice"])
-        numbered = numbered.withColumn(name, F.col(name) + F.col("_shift")).drop("_shift")
-    return numbered.drop("_slice")
+    sliced = materialize(sliced)
+
+    keys = [*dict.fromkeys(column for scope in scopes.values() for column in scope), SLICE]
+    cells = sliced.groupBy(*keys).agg(F.count("*").alias("_size"), *(F.max(name).alias(name) for name in scopes))
+    shifts = [
+        (
+            F.sum("_size").over(Window.partitionBy(*scope).orderBy(SLICE))
+            - F.max(name).over(Window.partitionBy(*scope, SLICE))
+        ).alias(f"_shift_{name}")
+        for name, scope in scopes.items()
+    ]
+    offsets = pin(cells.select(*keys, *shifts))
+    numbered = null_safe_join(sliced, F.broadcast(offsets) if size_of(offsets).bytes <= SMALL_BYTES else offsets, keys)
+    return numbered.select(*rows.columns, *((F.col(name) + F.col(f"_shift_{name}")).alias(name) for name in scopes))

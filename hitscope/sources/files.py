@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
@@ -18,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and the authority of its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder is missing."""
     file_system, location = _locate(spark, folder)
@@ -28,10 +36,15 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location)
     try:
-        stream.write(bytearray(text, "utf-8"))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
@@ -50,6 +63,18 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new scratch folder that is removed, with all that it holds, at the end of the block."""
+    folder = scratch_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        file_system, location = _locate(spark, folder)
+        file_system.cancelDeleteOnExit(location)
+        file_system.delete(location, True)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder that the session names for checkpoints. Only a local session may go without one."""
     context = spark.sparkContext

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hitscope.operators import joins, materialize
 from hitscope.operators.dedup import greatest_row, least_row
-from hitscope.operators.materialize import SMALL_ROWS_SETTING, if_small, pin, table_of
+from hitscope.operators.materialize import SMALL_ROWS_SETTING, is_small, pin, table_of
 from hitscope.operators.ranking import number_rows, top_per_group
 from hitscope.operators.summaries import continuous_percentiles, histogram, with_percentiles
 from hitscope.sources.files import checkpoint_root, scratch_folder
@@ -115,9 +115,10 @@ def test_percentiles_of_continuous_values_are_exact(spark, either_size):
 def test_the_size_check_bounds_rows_and_bytes(spark, settings, monkeypatch):
     settings(SMALL_ROWS_SETTING, "10")
     monkeypatch.setattr(materialize, "SMALL_BYTES", 1000)
-    assert if_small(spark.range(10)).count() == 10
-    assert if_small(spark.range(11)) is None
-    assert if_small(spark.range(2).select(F.lit("x" * 600))) is None
+    assert is_small(pin(spark.range(10)))
+    assert not is_small(pin(spark.range(11)))
+    assert not is_small(pin(spark.range(2).select(F.lit("x" * 600))))
+    assert not is_small(pin(spark.range(2).select(F.array_repeat(F.lit("x"), 600).alias("a.b"))))
     assert tuples(pin(spark.range(50))) == [(number,) for number in range(50)]
 
 
