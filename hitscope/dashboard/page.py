@@ -13,6 +13,9 @@ from hitscope.dashboard.panels import Panel
 # A label, followed by one value for each series.
 BarRow = Sequence
 
+# The plot of predicted against actual popularity is so many pixels wide.
+PLOT_WIDTH = 300
+
 
 def page(title: str, sections: Iterable[str]) -> str:
     """Put sections together as a document."""

@@ -13,7 +13,8 @@ from hitscope.dashboard.panels import Panel, capture, describe_failure
 from hitscope.jobs import market_report, popularity_model, saved_statements, talent_report
 from hitscope.jobs.common import open_catalog, run_together
 from hitscope.jobs.report import Section
-from hitscope.operators.materialize import if_small, pin, table_of
+from hitscope.models.evaluation import at_resolution
+from hitscope.operators.materialize import pin, table_of
 from hitscope.policy import CUTOFFS, Cutoff
 from hitscope.sources.csv_exports import DOUBLED_QUOTE, read_exports
 from hitscope.sources.files import fresh_path, write_text
@@ -112,10 +113,9 @@ def _model_panel(spark: SparkSession, csv_path: str, folder: str, escape: str, g
     except Exception as failure:
         print(f"The models failed. {describe_failure(failure)}")
         return page.notice_section(_MODEL_TITLE, f"Not available. {describe_failure(failure)}")
-    spread = if_small(report.actual_vs_predicted)
     return page.model_section(
         _MODEL_TITLE,
         report.summary.collect(),
-        [] if spread is None else spread.collect(),
+        at_resolution(report.actual_vs_predicted, page.PLOT_WIDTH).collect(),
         report.top_features.orderBy("place").collect(),
     )

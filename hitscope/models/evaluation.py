@@ -53,6 +53,20 @@ def actual_vs_predicted(predicted: DataFrame, models: Iterable[str]) -> DataFram
     return spread.select(F.col("feature").alias("model"), *spread.drop("feature").columns)
 
 
+def at_resolution(spread: DataFrame, points: int) -> DataFrame:
+    """Merge neighbouring rows of ``actual_vs_predicted`` into at most ``points`` per model. Every test row counts."""
+    actual, weight = F.col("popularity").cast("long"), F.col("row_count")
+    least, width = (spread.agg(figure).scalar() for figure in (F.min(actual), F.max(actual) - F.min(actual) + 1))
+    merged = spread.withColumn("point", F.floor((actual - least) * points / width)).groupBy("model", "point")
+    return merged.agg(
+        F.min("popularity").alias("popularity"),
+        F.sum(weight).alias("row_count"),
+        F.min("min_prediction").alias("min_prediction"),
+        (F.sum(weight * F.col("mean_prediction")) / F.sum(weight)).alias("mean_prediction"),
+        F.max("max_prediction").alias("max_prediction"),
+    ).drop("point")
+
+
 def baseline_metrics(split: DataFrame) -> DataFrame:
     """The ``metrics`` of predicting the training mean, overall and per genre: what a trained model has to beat."""
     training, test = sides(split)
