@@ -18,7 +18,7 @@ _CALIBRATION_STRIDE = 3
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Zstandard dictionaries of bad and of good text, and the curve from their margin to a probability."""
+    """Zstandard dictionaries of bad and of good text, and the curve from the sizes they give to a probability."""
 
     dictionaries: tuple[bytes, bytes]
     calibration: Calibration
@@ -45,24 +45,26 @@ def train_quality_model(
         dictionaries.append(_build_dictionary(texts, dictionary_bytes))
         spared_texts += spared
         spared_labels += [label] * len(spared)
-    measures = _margins(dictionaries, spared_texts)[:, None]
+    measures = _measure(dictionaries, spared_texts)
     return QualityModel(tuple(dictionaries), calibrate(measures, np.array(spared_labels), sample.positive_share))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Give each row of ``docs`` its ``doc_id``, ``margin`` and ``score``, without a shuffle.
+    """Give each row of ``docs`` its ``doc_id``, ``margin``, ``ratio`` and ``score``, without a shuffle.
 
     With b and g the compressed sizes of the whole text under the bad and the good dictionary, the margin is
-    (b - g) / (b + g), and the score is the probability of a good text. Null and empty texts have margin 0. Every row is
-    scored by itself, so null and repeated ids pass through.
+    (b - g) / (b + g), and the ratio is g over the text's own size. The score is the probability of a good text. It
+    follows the margin, except that a low ratio gives away mere repetition, which neither dictionary helps with.
+
+    Null and empty texts have margin and ratio 0. Every row is scored by itself, so null and repeated ids pass through.
     """
 
     def score(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        margins = _margins(model.dictionaries, chunk["text"].cast(pa.large_binary()).to_pylist())
-        scores = model.calibration(margins[:, None])
-        return pa.record_batch({"doc_id": chunk["doc_id"], "margin": margins, "score": scores})
+        measures = _measure(model.dictionaries, chunk["text"].cast(pa.large_binary()).to_pylist())
+        columns = [chunk["doc_id"], *measures.T, model.calibration(measures)]
+        return pa.record_batch(columns, ["doc_id", "margin", "ratio", "score"])
 
-    return map_chunks(texts_of(docs), score, "doc_id long, margin double, score double")
+    return map_chunks(texts_of(docs), score, "doc_id long, margin double, ratio double, score double")
 
 
 def _build_dictionary(texts: list[bytes], size: int) -> bytes:
@@ -74,13 +76,15 @@ def _build_dictionary(texts: list[bytes], size: int) -> bytes:
         return b"".join(blocks)[-size:]
 
 
-def _margins(dictionaries: tuple[bytes, bytes], texts: list[bytes]) -> np.ndarray:
+def _measure(dictionaries: tuple[bytes, bytes], texts: list[bytes]) -> np.ndarray:
+    """The margin and the ratio of each text."""
     sizes = []
     for dictionary in map(zstandard.ZstdCompressionDict, dictionaries):
         compress = zstandard.ZstdCompressor(_LEVEL, dictionary, write_content_size=False, write_dict_id=False).compress
         sizes.append(np.array([sum(len(compress(block)) for block in _blocks(text)) for text in texts], float))
     bad, good = sizes
-    return (bad - good) / np.maximum(bad + good, 1)
+    lengths = np.maximum([len(text) for text in texts], 1)
+    return np.column_stack([(bad - good) / np.maximum(bad + good, 1), np.minimum(good / lengths, 1)])
 
 
 def _blocks(text: bytes) -> list[bytes]:
