@@ -53,8 +53,9 @@ def nearest_hits(
     hit_min: int = SLEEPER_HIT_MIN,
     below: int = SLEEPER_BELOW,
     measures: Sequence[str] = SOUND_MEASURES,
+    slack: float = 1.1,
 ) -> DataFrame:
-    """For every sleeper of one genre, the actual hit that sounds most like it. The search is exact.
+    """For every sleeper of one genre, an actual hit that is at most ``slack`` times as far in sound as the nearest.
 
     Each measure is divided by its mean over the hits. Without hits, or with a mean of zero, there are no rows.
     """
@@ -65,7 +66,7 @@ def nearest_hits(
     scaled = rows.withColumns({name: F.try_divide(name, F.lit(means[name]).cast("double")) for name in measures})
     scaled = scaled.where(all_finite(measures))
     hits = scaled.where(hit).select(F.col("track_id").alias("hit_track_id"), *measures)
-    matches = nearest_neighbours(scaled.where(F.col("popularity") < below), hits, measures, "hit_track_id")
+    matches = nearest_neighbours(scaled.where(F.col("popularity") < below), hits, measures, "hit_track_id", slack=slack)
     return matches.withColumnRenamed("distance", "audio_distance")
 
 

@@ -1,13 +1,15 @@
-"""An exact nearest-neighbour join of two tables that may both be large.
+"""A nearest-neighbour join of two tables that may both be large.
 
-Space is cut into cells that hold about equally many targets, going by a sample of the targets called the pilot. A
-probe's nearest pilot point is a real target, so its true nearest neighbour can be no farther away, and the probe needs
-to visit only the few cells within that distance. Each cell is searched in its own task, and the best find wins.
+Space is cut at quantiles of the targets, one axis after the other, into cells that hold about equally many. Only the
+table of these borders is shared. A probe searches its home cell first. Its true neighbour can be no farther than that
+find, so it then visits just the cells within this distance. Denser targets make cells and distance shrink alike, which
+keeps the visits per probe level.
 """
 
 import math
 import sys
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,32 +21,107 @@ from pyspark.sql import functions as F
 from hitscope.operators import kdtree
 from hitscope.operators.dedup import least_row
 from hitscope.operators.joins import lookup_join
-from hitscope.operators.materialize import materialize
+from hitscope.operators.materialize import materialize, materialize_observing, pin
 
 TASK_POINTS = 65_536
-_PILOT_POINTS_PER_CELL = 2048
-_MAX_PILOT_POINTS = 2**21
+# Cells are planned a quarter below the bound, and borders to a twentieth of a cell, so that few cells exceed it.
+_PLANNED_FILL = 0.75
+_BORDER_ACCURACY = 20
 
 # The code that runs in tasks travels with them, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(kdtree)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+@dataclass(frozen=True)
+class Level:
+    """One step of the division: each ``_cell`` is cut along an axis, at its ``_cuts``, into at most ``fanout`` cells."""
+
+    axis: str
+    fanout: int
+    borders: DataFrame
+
+    def descend(self, points: DataFrame) -> DataFrame:
+        """Move each point from its ``_cell`` to the part of it in which the point lies."""
+        part = F.size(F.filter("_cuts", lambda cut: cut <= F.col(self.axis)))
+        placed = lookup_join(points, self.borders, ["_cell"])
+        return placed.withColumn("_cell", F.col("_cell") * self.fanout + part).drop("_cuts")
+
+    def spread(self, probes: DataFrame) -> DataFrame:
+        """Copy each probe to every part of its ``_cell`` that leaves some of its squared ``_reach``."""
+        value = F.col(self.axis)
+
+        def entered(part: Column) -> Column:
+            gap = F.greatest(F.get("_cuts", part - 1) - value, value - F.get("_cuts", part), F.lit(0.0))
+            return F.struct(part.alias("part"), (F.col("_reach") - gap**2).alias("reach"))
+
+        parts = F.filter(F.transform(F.sequence(F.lit(0), F.size("_cuts")), entered), lambda own: own.reach > 0)
+        copies = lookup_join(probes, self.borders, ["_cell"]).withColumn("_step", F.explode(parts))
+        moved = {"_cell": F.col("_cell") * self.fanout + F.col("_step.part"), "_reach": F.col("_step.reach")}
+        return copies.withColumns(moved).drop("_cuts", "_step")
+
+
 def nearest_neighbours(
-    probes: DataFrame, targets: DataFrame, axes: Sequence[str], target_id: str, task_points: int = TASK_POINTS
+    probes: DataFrame,
+    targets: DataFrame,
+    axes: Sequence[str],
+    target_id: str,
+    task_points: int = TASK_POINTS,
+    slack: float = 1.0,
 ) -> DataFrame:
     """For each probe, its columns other than ``axes``, the ``target_id`` of its nearest target, and the ``distance``.
 
     ``axes`` name finite doubles in both tables, and distance is Euclidean. The other columns of ``probes`` must tell
-    its rows apart. No task holds much more than ``task_points`` probes and as many targets, however they cluster.
+    its rows apart. No task holds much more than ``task_points`` probes and as many targets, however they cluster. A
+    ``slack`` above 1 saves visits, and every distance is then at most that many times the least.
     """
-    probe_columns = [name for name in probes.columns if name not in axes]
-    targets = materialize(targets.groupBy(*axes).agg(F.min(target_id).alias(target_id)))
-    home_cell, cells_in_reach = _routes(targets, axes, task_points)
-    placed = targets.withColumns({"_cell": home_cell, "_is_target": F.lit(True)}).unionByName(
-        probes.withColumn("_cell", F.explode(cells_in_reach)).withColumn("_is_target", F.lit(False)),
-        allowMissingColumns=True,
-    )
+    identity = [name for name in probes.columns if name not in axes]
+    targets, levels = divide_space(targets.groupBy(*axes).agg(F.min(target_id).alias(target_id)), axes, task_points)
+    probes = _at_the_root(probes)
+    for level in levels:
+        probes = level.descend(probes)
+    finds = _search(probes, targets, axes, target_id, task_points)
+    if levels:
+        finds = materialize(finds)
+        visits = materialize(further_visits(finds, levels, slack).select(probes.columns))
+        finds = finds.unionByName(_search(visits, targets, axes, target_id, task_points))
+    return least_row(finds, identity, ["distance", target_id]).select(*identity, target_id, "distance")
+
+
+def divide_space(targets: DataFrame, axes: Sequence[str], task_points: int) -> tuple[DataFrame, list[Level]]:
+    """The targets with their ``_cell``, and the levels that lead there. Wider axes are cut more often."""
+    spreads = F.array(*(F.zeroifnull(F.stddev_pop(axis)) for axis in axes))
+    targets, measured = materialize_observing(_at_the_root(targets), count=F.count("*"), spreads=spreads)
+    fanouts, spreads = dict.fromkeys(axes, 1), dict(zip(axes, measured["spreads"]))
+    while math.prod(fanouts.values()) * _PLANNED_FILL * task_points < measured["count"]:
+        fanouts[max(axes, key=lambda axis: spreads[axis] / fanouts[axis])] += 1
+
+    levels = []
+    for axis, fanout in fanouts.items():
+        if fanout > 1:
+            quantiles = F.percentile_approx(axis, [cut / fanout for cut in range(1, fanout)], _BORDER_ACCURACY * fanout)
+            # Each cut is a target above the least one, so no cell is empty.
+            cuts = F.array_remove(F.array_distinct(quantiles), F.min(axis))
+            levels.append(Level(axis, fanout, pin(targets.groupBy("_cell").agg(cuts.alias("_cuts")))))
+            targets = levels[-1].descend(targets)
+    return materialize(targets) if levels else targets, levels
+
+
+def further_visits(finds: DataFrame, levels: Sequence[Level], slack: float) -> DataFrame:
+    """A copy of each probe for every other cell that could hold a target nearer than its ``distance`` at home."""
+    visits = _at_the_root(finds.withColumns({"_home": F.col("_cell"), "_reach": (F.col("distance") / slack) ** 2}))
+    for level in levels:
+        visits = level.spread(visits)
+    return visits.where("_cell <> _home")
+
+
+def _at_the_root(points: DataFrame) -> DataFrame:
+    return points.withColumn("_cell", F.lit(0).cast("long"))
+
+
+def _search(probes: DataFrame, targets: DataFrame, axes: Sequence[str], target_id: str, task_points: int) -> DataFrame:
+    """Add to each probe the nearest target of its ``_cell``, once for each shard of that cell's targets."""
+    columns = probes.columns
 
     def search(shard: pa.Table) -> pa.Table:
         known = shard.filter(shard["_is_target"])
@@ -53,37 +130,14 @@ def nearest_neighbours(
         if asked.num_rows:
             tree = kdtree.KdTree(_matrix(known.select(axes).columns))
             indexes, squared = tree.nearest(_matrix(asked.select(axes).columns))
-        found = asked.select(probe_columns).append_column(target_id, known[target_id].take(indexes))
+        found = asked.select(columns).append_column(target_id, known[target_id].take(indexes))
         return found.append_column("distance", pa.array(np.sqrt(squared)))
 
-    shards = _split_crowded_cells(materialize(placed), [*probe_columns, target_id], task_points)
-    schema = shards.select(*probe_columns, target_id, F.lit(None).cast("double").alias("distance")).schema
-    finds = shards.groupBy("_cell", "_probe_shard", "_target_shard").applyInArrow(search, schema)
-    return least_row(finds, probe_columns, ["distance", target_id]).select(*schema.names)
-
-
-def _routes(targets: DataFrame, axes: Sequence[str], task_points: int) -> tuple[Column, Column]:
-    """Expressions for the cell in which a target lies, and for the cells that a probe has to visit."""
-    target_count = targets.count()
-    if target_count <= task_points:
-        return F.lit(0), F.lit([0])
-    # Cells are planned a quarter below the bound, so that sampling noise does not push them over it.
-    depth = math.ceil(math.log2(target_count / (0.75 * task_points)))
-    pilot_size = min(_PILOT_POINTS_PER_CELL << depth, _MAX_PILOT_POINTS)
-    pilot = targets.select(*axes).sample(min(1.0, pilot_size / target_count), seed=0).limit(2 * pilot_size)
-    tree = kdtree.KdTree(_matrix(pilot.toArrow().columns), depth)
-
-    @F.arrow_udf("bigint")
-    def home_cell(*columns: pa.Array) -> pa.Array:
-        return pa.array(tree.home(_matrix(columns), depth))
-
-    @F.arrow_udf("array<bigint>")
-    def cells_in_reach(*columns: pa.Array) -> pa.Array:
-        points = _matrix(columns)
-        rows, cells = tree.reach(points, tree.nearest(points)[1], depth)
-        return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(points) + 1)), cells)
-
-    return home_cell(*axes), cells_in_reach(*axes)
+    placed = targets.withColumn("_is_target", F.lit(True))
+    placed = placed.unionByName(probes.withColumn("_is_target", F.lit(False)), allowMissingColumns=True)
+    shards = _split_crowded_cells(placed, [*columns, target_id], task_points)
+    schema = shards.select(*columns, target_id, F.lit(None).cast("double").alias("distance")).schema
+    return shards.groupBy("_cell", "_probe_shard", "_target_shard").applyInArrow(search, schema)
 
 
 def _split_crowded_cells(placed: DataFrame, identity: Sequence[str], task_points: int) -> DataFrame:

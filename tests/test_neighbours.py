@@ -7,11 +7,22 @@ from hypothesis import strategies as st
 
 from hitscope.operators.kdtree import KdTree
 from hitscope.operators.materialize import table_of
-from hitscope.operators.neighbours import nearest_neighbours
+from hitscope.operators.neighbours import divide_space, further_visits, nearest_neighbours
 from tests.solvers import distances
 
 # Few distinct coordinates, so that ties and repeated points are the rule.
 POINTS = st.lists(st.tuples(*[st.sampled_from([-1e6, -2.5, 0.0, 0.1, 0.3, 1.0, 7.0])] * 3), min_size=1, max_size=150)
+AXES = ["x", "y", "z"]
+
+
+def table(spark, points, name):
+    rows = [(number, *point) for number, point in enumerate(points)]
+    return table_of(spark, rows, f"{name} int, x double, y double, z double").repartition(4)
+
+
+def search(spark, probes, targets, *options):
+    found = nearest_neighbours(table(spark, probes, "probe"), table(spark, targets, "target"), AXES, "target", *options)
+    return found.toPandas().sort_values("probe")
 
 
 @settings(deadline=None, database=None)
@@ -31,12 +42,7 @@ def test_the_join_is_exact_in_one_cell_and_in_many(spark, task_points):
     targets = np.vstack([rng.normal(size=(2000, 3)), np.ones((1000, 3))])
     probes = np.vstack([rng.normal(size=(900, 3)), np.zeros((500, 3)), rng.normal(size=(100, 3)) * 50])
 
-    def table(points, name):
-        rows = [(number, *point) for number, point in enumerate(points)]
-        return table_of(spark, rows, f"{name} int, x double, y double, z double").repartition(4)
-
-    found = nearest_neighbours(table(probes, "probe"), table(targets, "target"), ["x", "y", "z"], "target", task_points)
-    found = found.toPandas().sort_values("probe")
+    found = search(spark, probes, targets, task_points)
     expected = distances(probes, targets)
     assert list(found.probe) == list(range(len(probes)))
     np.testing.assert_allclose(found.distance, expected.min(axis=1))
@@ -46,3 +52,25 @@ def test_the_join_is_exact_in_one_cell_and_in_many(spark, task_points):
 def test_without_targets_nothing_is_found(spark):
     probes, targets = table_of(spark, [(1, 0.5)], "probe int, x double"), table_of(spark, [], "target int, x double")
     assert nearest_neighbours(probes, targets, ["x"], "target").collect() == []
+
+
+def test_slack_bounds_every_distance(spark):
+    targets, probes = np.random.default_rng(5).normal(size=(2, 1500, 3))
+    found, expected = search(spark, probes, targets, 40, 1.1), distances(probes, targets)
+    np.testing.assert_allclose(found.distance, expected[found.probe, found.target])
+    assert (found.distance <= 1.1 * expected.min(axis=1)).all()
+
+
+@pytest.mark.parametrize("cells", [8, 216])
+def test_visits_per_probe_stay_level_as_cells_multiply(spark, cells):
+    rng = np.random.default_rng(6)
+    targets, levels = divide_space(table(spark, rng.normal(size=(cells * 450, 3)), "target"), AXES, 600)
+    probes = table(spark, rng.normal(size=(300, 3)), "probe").selectExpr("*", "0L AS _cell")
+    for level in levels:
+        probes = level.descend(probes)
+    homes, probes = dict(list(targets.toPandas().groupby("_cell"))), probes.toPandas()
+    probes["distance"] = [
+        distances(point[None], homes[cell][AXES].to_numpy()).min() for point, cell in zip(probes[AXES].values, probes._cell)
+    ]
+    assert len(homes) == cells and max(map(len, homes.values())) <= 600
+    assert further_visits(spark.createDataFrame(probes), levels, 1.1).count() < 0.5 * len(probes)
