@@ -9,7 +9,7 @@ from hitscope.analytics.catalog import scored
 from hitscope.functions.numbers import nan_to_null
 from hitscope.functions.text import has_text
 from hitscope.operators.joins import lookup_join
-from hitscope.operators.materialize import materialize
+from hitscope.operators.materialize import in_workspace, materialize
 from hitscope.operators.summaries import PERCENTS, continuous_percentiles, histogram, with_percentiles
 from hitscope.policy import Cutoff
 from hitscope.schema import AUDIO_MEASURES
@@ -87,11 +87,16 @@ def tiers(tracks: DataFrame) -> DataFrame:
     )
 
 
-def audio_percentiles(tracks: DataFrame, measures: Sequence[str] = AUDIO_MEASURES) -> DataFrame:
-    """The exact median and upper percentiles of each measure in each genre. Nulls and NaNs are skipped."""
+@in_workspace
+def audio_percentiles(tracks: DataFrame, measures: Sequence[str] = AUDIO_MEASURES, rank_error: float = 0.0) -> DataFrame:
+    """The median and upper percentiles of each measure in each genre. Nulls and NaNs are skipped.
+
+    They are exact, unless a ``rank_error`` lets them stand that share of the values away from their position.
+    """
     values = (nan_to_null(F.col(name)).alias(name) for name in measures)
     rows = materialize(tracks.where(has_text("genre")).select("genre", *values))
-    return continuous_percentiles(rows.unpivot("genre", None, "feature", "value"), ["genre", "feature"], "value")
+    long_form = rows.unpivot("genre", None, "feature", "value")
+    return continuous_percentiles(long_form, ["genre", "feature"], "value", rank_error=rank_error)
 
 
 def _score_bins(rows: DataFrame) -> DataFrame:

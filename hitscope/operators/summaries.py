@@ -4,17 +4,20 @@ Percentile k of n values is the one at position ceil(k * n / 100), never an inte
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitscope.operators.joins import lookup_join
+from hitscope.operators.materialize import materialize, pin
 
 PERCENTS = (50, 75, 90)
 
 # The bands that continuous values are first counted in are a quarter of a percent wide, from the least double up.
 _BANDS_PER_DOUBLING = 256
 _LEAST_EXPONENT = -1075
+_BANDS_PER_DIVISION = 4096
 
 
 def per_measure(
@@ -46,29 +49,47 @@ def with_percentiles(bins: DataFrame, keys: Sequence[str], score: str, percents:
 
 
 def continuous_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int] = PERCENTS
+    rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int] = PERCENTS, rank_error: float = 0.0
 ) -> DataFrame:
     """Per group, the ``value_count`` and the percentiles of a column that may differ in every row, but is never NaN.
 
-    ``rows`` are read twice. The first pass counts them in narrow bands, which shows the band that holds a percentile,
-    and the second sorts out those bands alone. ``percentile_approx`` would have one task merge a large sketch from
-    every partition.
+    Each percentile is one of the values, at most ``rank_error`` times the count away from its position. The rows are
+    counted in narrow bands, which shows the band that holds it. That band is divided again, and only its rows are kept,
+    until its least or greatest value will do. Values are never sorted, only the counts of a group's bands are.
+    ``percentile_approx`` would have one task merge a large sketch from every partition.
     """
-    banded = rows.withColumn("_band", _band(F.col(value)))
-    holders = [_percentile("_band", percent).over(Window.partitionBy(*keys)) for percent in percents]
-    bands = (
-        _accumulate(histogram(banded, keys, "_band"), keys, "_band")
-        .withColumn("_is_holder", F.col("_band").isin(holders))
-        .where("_is_holder")
-        .select(*keys, "_band", "_total", (F.col("_so_far") - F.col("row_count")).alias("_below"))
-    )
-    within_band = F.sum("row_count").over(Window.partitionBy(*keys, "_band").orderBy(value))
-    return (
-        histogram(lookup_join(banded, bands, [*keys, "_band"]), bands.columns, value)
-        .withColumn("_so_far", F.col("_below") + within_band)
-        .groupBy(*keys, F.col("_total").alias("value_count"))
-        .agg(*(_percentile(value, percent).alias(f"p{percent}") for percent in percents))
+    rows = rows.select(*keys, F.col(value).alias("_value")).dropna(subset="_value")
+    rows = rows.withColumns({"_below": F.lit(0).cast("long"), "_band": _band(F.col("_value"))})
+    bands = _count_bands(rows, keys).withColumn("value_count", F.sum("_size").over(Window.partitionBy(*keys)))
+    below, top, low, high = F.col("_start"), F.col("_start") + F.col("_size"), F.col("_low"), F.col("_high")
+    rank = F.call_function("div", F.col("value_count") * F.col("_percent") + 99, F.lit(100))
+    slack = F.floor(F.col("value_count") * rank_error)
+    answer = F.when((low == high) | (rank - below - 1 <= slack), low).when(top - rank <= slack, high)
+
+    rounds = []
+    while True:
+        holders = bands.withColumn("_percent", F.explode(F.lit(list(percents)))).where((below < rank) & (rank <= top))
+        rounds.append(pin(holders.withColumn("_answer", answer)))
+        crowded = rounds[-1].where("_answer is null").drop("_percent", "_answer", "_size").distinct()
+        if crowded.isEmpty():
+            break
+        part = F.floor((F.col("_value") - low) / (high - low) * _BANDS_PER_DIVISION).cast("double")
+        rows = lookup_join(rows.drop("value_count"), crowded, [*keys, "_below", "_band"])
+        rows = materialize(rows.select(*keys, "value_count", "_value", below.alias("_below"), part.alias("_band")))
+        bands = _count_bands(rows, [*keys, "value_count"])
+
+    # An answer that suits a higher percentile and is smaller suits a lower one too, which keeps them in order.
+    answers = (F.min(F.when(F.col("_percent") >= percent, F.col("_answer"))).alias(f"p{percent}") for percent in percents)
+    return reduce(DataFrame.unionByName, rounds).groupBy(*keys, "value_count").agg(*answers)
+
+
+def _count_bands(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The size and the extremes of each band, and as ``_start`` the number of the group's values before it."""
+    bands = rows.groupBy(*keys, "_below", "_band").agg(
+        F.count("*").alias("_size"), F.min("_value").alias("_low"), F.max("_value").alias("_high")
     )
+    so_far = F.sum("_size").over(Window.partitionBy(*keys, "_below").orderBy("_band"))
+    return bands.withColumn("_start", F.col("_below") + so_far - F.col("_size"))
 
 
 def _accumulate(bins: DataFrame, keys: Sequence[str], score: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from itertools import accumulate, pairwise
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,11 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from hitscope.operators import joins, materialize
+from hitscope.operators.components import connected_components
 from hitscope.operators.dedup import greatest_row, least_row
-from hitscope.operators.materialize import SMALL_ROWS_SETTING, is_small, pin, table_of
+from hitscope.operators.materialize import SMALL_ROWS_SETTING, is_small, pin, table_of, workspace
 from hitscope.operators.ranking import number_rows, top_per_group
+from hitscope.operators.slices import last_before, running_sums
 from hitscope.operators.summaries import continuous_percentiles, histogram, with_percentiles
-from hitscope.sources.files import checkpoint_root, scratch_folder
+from hitscope.sources.files import checkpoint_root, exists, scratch_folder
 from tests.helpers import in_order, plan_of, tuples
 
 
@@ -132,3 +135,67 @@ def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_pinned_table_is_computed_once(spark, either_size):
+    passes = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        passes.add(1)
+        return batches
+
+    lookup = spark.range(0, 20, 1, 1).mapInArrow(counting, "id long")
+    assert joins.lookup_join(spark.range(30), lookup, ["id"]).count() == 20
+    assert passes.value == 1
+
+
+def test_a_workspace_removes_all_but_what_is_kept(spark):
+    with workspace(spark) as keep:
+        inner = materialize.materialize(spark.range(3))
+        kept, files = keep(inner), inner.inputFiles()
+    assert tuples(kept) == [(0,), (1,), (2,)] and not any(exists(spark, file) for file in files)
+
+
+@pytest.mark.parametrize("counted", [False, True])
+def test_equal_rows_do_not_meet_in_one_task(spark, settings, nothing_is_small, counted):
+    settings("spark.sql.adaptive.enabled", "false")
+    facts = spark.range(0, 9000, 1, 16).select(F.when(F.col("id") % 9 == 0, F.col("id")).otherwise(1).alias("key"))
+    groups = materialize.materialize(facts.groupBy("key").count())
+    joined = joins.counted_join(facts, groups, ["key"], "count") if counted else joins.lookup_join(facts, groups, ["key"])
+    rows = joined.select("count", F.spark_partition_id()).collect()
+    assert Counter(count for count, _ in rows) == {8000: 8000, 1: 1000}
+    assert max(Counter(task for _, task in rows).values()) < 4000
+
+
+@pytest.mark.parametrize(("words", "most"), [(2**20, 700), (16, 20_000)])
+def test_a_sieve_loses_no_wanted_row(spark, monkeypatch, words, most):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", words)
+    passed = {row.id for row in joins.sieve(spark.range(20_000), spark.range(0, 20_000, 50), ["id"]).collect()}
+    assert passed >= set(range(0, 20_000, 50)) and len(passed) < most
+
+
+def test_windows_run_across_slices(scores, score_table, settings):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    summed = running_sums(score_table, ["id"], total=F.col("score"))
+    assert tuples(summed, "id", "total") == list(enumerate(accumulate(row[2] for row in scores)))
+    marked = last_before(score_table, ["id"], F.when(F.col("id") % 2500 == 9, F.col("id")), "mark")
+    expected = [(number, max(range(9, number, 2500), default=None)) for number, _, _ in scores]
+    assert tuples(marked, "id", "mark") == expected
+
+
+def test_components_of_a_shuffled_chain_and_a_hub(spark):
+    chain = random.Random(4).sample(range(40), 40)
+    edges = [*pairwise(chain), *((999, leaf) for leaf in range(100, 999)), (50, 50), (None, 51), (101, 100)]
+    found = connected_components(table_of(spark, edges, "a int, b int").repartition(3))
+    assert tuples(found) == [(node, 0) for node in range(1, 40)] + [(node, 100) for node in range(101, 1000)]
+
+
+@pytest.mark.parametrize("rank_error", [0, 1e-4])
+def test_a_crowded_band_is_narrowed_instead_of_sorted(spark, monkeypatch, rank_error):
+    plans, store = [], materialize.materialize
+    monkeypatch.setattr(materialize, "materialize", lambda rows: plans.append(plan_of(rows)) or store(rows))
+    values = spark.range(1, 100_001).select((120 + F.col("id") / 2**30).alias("value"))
+    (found,) = continuous_percentiles(values, [], "value", (50, 90), rank_error).collect()
+    assert [(value - 120) * 2**30 for value in found[1:]] == pytest.approx([50_000, 90_000], abs=100_000 * rank_error)
+    sorts = [line for plan in plans for line in plan.splitlines() if "- Sort" in line]
+    assert sorts and not any("value#" in line for line in sorts)
