@@ -1,9 +1,9 @@
 """What is wrong with the raw listings, and what deduplication hides."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitscope.analytics.catalog import PRECEDENCE, deduplicate
+from hitscope.analytics.catalog import PRECEDENCE
 from hitscope.functions.numbers import is_finite
 from hitscope.functions.text import has_text
 from hitscope.operators.joins import lookup_join
@@ -36,26 +36,22 @@ def column_quality(rows: DataFrame) -> DataFrame:
 
 def genre_loss(listings: DataFrame) -> DataFrame:
     """Per genre value, the tracks it loses to earlier genres in deduplication, and how its mean popularity moves."""
-    listed = listings.groupBy("genre").agg(
-        F.count("*").alias("listed_rows"),
-        # Wrapped in a struct, the null id counts as a track.
-        F.count_distinct(F.struct("track_id")).alias("listed_tracks"),
-        F.avg("popularity").alias("listed_avg"),
+    precedence = PRECEDENCE[1 : PRECEDENCE.index("popularity") + 1]
+    listed = listings.groupBy("track_id", "genre").agg(
+        F.count("*").alias("rows"),
+        F.count("popularity").alias("scores"),
+        F.sum("popularity").alias("total"),
+        F.min(F.struct(*precedence)).popularity.alias("popularity"),
     )
-    kept = (
-        deduplicate(listings, ["genre", "popularity"])
-        .groupBy(F.col("genre").alias("kept_genre"))
-        .agg(F.count("*").alias("kept_tracks"), F.avg("popularity").alias("kept_avg"))
-    )
-    kept_tracks = F.zeroifnull("kept_tracks")
-    return listed.join(kept, F.col("genre").eqNullSafe(F.col("kept_genre")), "left").select(
-        "genre",
-        "listed_rows",
-        "listed_tracks",
-        kept_tracks.alias("kept_tracks"),
-        (F.col("listed_tracks") - kept_tracks).alias("lost_tracks"),
-        "listed_avg",
-        "kept_avg",
+    # The window sees one row for each genre of a track, however often the track is listed.
+    ranked = listed.withColumn("kept", F.row_number().over(Window.partitionBy("track_id").orderBy("genre")) == 1)
+    return ranked.groupBy("genre").agg(
+        F.sum("rows").alias("listed_rows"),
+        F.count("*").alias("listed_tracks"),
+        F.count_if("kept").alias("kept_tracks"),
+        F.count_if(~F.col("kept")).alias("lost_tracks"),
+        F.try_divide(F.sum("total"), F.sum("scores")).alias("listed_avg"),
+        F.avg(F.when(F.col("kept"), F.col("popularity"))).alias("kept_avg"),
     )
 
 
@@ -66,21 +62,18 @@ def conflicting_listings(listings: DataFrame) -> DataFrame:
         """True for two distinct values, null being one, and decided from a fixed amount of state per track."""
         return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
 
-    identified = listings.where(F.col("track_id").isNotNull())
-    conflicts = (
-        identified.groupBy("track_id")
+    return (
+        listings.where(F.col("track_id").isNotNull())
+        .groupBy("track_id")
         .agg(
             F.count("*").alias("row_count"),
+            F.count_distinct("genre").alias("genre_count"),
             F.min("popularity").alias("min_popularity"),
             F.max("popularity").alias("max_popularity"),
             F.concat_ws(",", *(F.when(differs(name), name) for name in PRECEDENCE[1:])).alias("differing_columns"),
         )
         .where(F.col("differing_columns") != "")
     )
-    genre_counts = identified.groupBy("track_id").agg(F.count_distinct("genre").alias("genre_count"))
-    return conflicts.join(genre_counts, "track_id").select(
-        "track_id", "row_count", "genre_count", "min_popularity", "max_popularity", "differing_columns"
-    )
 
 
 def genre_overlap(listings: DataFrame) -> DataFrame:

@@ -20,31 +20,26 @@ def newest(readings: DataFrame, columns: Sequence[str] = PRECEDENCE) -> DataFram
 
 def breakouts(readings: DataFrame, cutoffs: Cutoffs) -> DataFrame:
     """The tracks that were no hit at their first reading and are one at their latest, by the latest reading's genre."""
-    usable = _usable(readings)
-    histories = usable.groupBy("track_id").agg(
-        F.count_distinct("refresh_id").alias("reading_count"),
+    # One row per score instead of per reading keeps a track that is read very often small.
+    scores = _usable(readings).groupBy("track_id", "popularity")
+    scores = scores.agg(
+        F.count_distinct("refresh_id").alias("readings"),
         F.min(F.struct(*_AGE, "popularity")).alias("first"),
         F.max(F.struct(*_AGE, "popularity", "genre")).alias("latest"),
     )
-    ends = histories.select(
-        "track_id",
-        "latest.genre",
-        "reading_count",
-        F.col("first.popularity").alias("first_popularity"),
-        F.col("latest.popularity").alias("latest_popularity"),
+    histories = scores.groupBy("track_id").agg(
+        F.max("latest").genre.alias("genre"),
+        F.sum("readings").alias("reading_count"),
+        F.min("first").popularity.alias("first_popularity"),
+        F.max("latest").popularity.alias("latest_popularity"),
+        F.collect_list("first").alias("debuts"),
     )
     hit_min = F.col("hit_min")
-    risen = with_cutoffs(ends, cutoffs).where(
+    risen = with_cutoffs(histories, cutoffs).where(
         (F.col("first_popularity") < hit_min) & (F.col("latest_popularity") >= hit_min)
     )
-    # One row per score instead of per reading keeps a track that is read very often small in the join.
-    scores = usable.groupBy("track_id", "popularity").agg(F.min("fetched_at").alias("first_seen"))
-    return (
-        risen.join(scores, "track_id")
-        .where(is_hit())
-        .groupBy(*ends.columns)
-        .agg(F.min("first_seen").alias("first_hit_at"))
-    )
+    first_hit = F.array_min(F.filter("debuts", lambda debut: debut.popularity >= hit_min))
+    return risen.select(*histories.drop("debuts").columns, first_hit.fetched_at.alias("first_hit_at"))
 
 
 def daily_tallies(readings: DataFrame, cutoffs: Cutoffs) -> DataFrame:

@@ -34,6 +34,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
     """Data folders by name: the sample tables, a catalogue full of edge cases, and one without rows."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample data folders sf0.001, sf0.01 and sf0.1.")
     folders = {name: Path(os.environ["TEST_DATA_DIR"], name) for name in ("sf0.001", "sf0.01", "sf0.1")}
     for name, tables in (("awkward", catalogues.awkward()), ("empty", {})):
         folders[name] = catalogues.write_folder(tmp_path_factory.mktemp(name), tables)

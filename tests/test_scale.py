@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from hitscope.operators import joins
+from hitscope.operators import joins, ranking
 from hitscope.plans import registry
 from tests.helpers import assert_matches_sql, plan_of
 
@@ -17,7 +17,6 @@ QUERIES = registry.queries()
         "artist_scorecard",
         "baseline_metrics",
         "candidate_hit_fit",
-        "catalog_ranking",
         "category_index",
         "chart_heatmap_cells",
         "genre_overlap",
@@ -64,3 +63,20 @@ def test_top_lists_are_cut_before_the_shuffle(spark, data_dirs, name):
 @pytest.mark.parametrize("name", ["csv_typed_load", "csv_malformed_lines", "model_rows", "split_by_track"])
 def test_row_by_row_work_does_not_shuffle(spark, data_dirs, name):
     assert "Exchange" not in plan_of(QUERIES[name](spark, data_dirs["sf0.001"]))
+
+
+@pytest.mark.parametrize("offsets_fit", [True, False])
+def test_a_ranking_joins_its_offsets_once_and_unsalted(spark, data_dirs, nothing_is_small, monkeypatch, offsets_fit):
+    if not offsets_fit:
+        monkeypatch.setattr(ranking, "SMALL_BYTES", 0)
+    result = QUERIES["catalog_ranking"](spark, data_dirs["awkward"])
+    plan = plan_of(result)
+    assert re.findall(r"\w+Join", plan) == ["BroadcastHashJoin" if offsets_fit else "SortMergeJoin"]
+    assert "_salt" not in plan and "Generate" not in plan
+    assert_matches_sql(result, "catalog_ranking", data_dirs["awkward"])
+
+
+@pytest.mark.parametrize("name", ["breakout_tracks", "conflicting_listings", "dedup_genre_loss"])
+def test_audits_scan_their_table_once(spark, data_dirs, name):
+    plan = plan_of(QUERIES[name](spark, data_dirs["sf0.001"]))
+    assert len(re.findall(r"FileScan parquet \[[^]]*track_id", plan)) == 1
