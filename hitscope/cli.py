@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hitscope.analytics.catalog import control_totals, deduplicate
 from hitscope.analytics.readings import newest
-from hitscope.jobs import dashboard, market_report, popularity_model, saved_statements, talent_report
+from hitscope.jobs import dashboard, intake, market_report, popularity_model, saved_statements, talent_report
+from hitscope.jobs.printing import print_table
 from hitscope.jobs.report import run_sections
 from hitscope.models.regressors import PopularityModel
-from hitscope.plans import registry, streams
+from hitscope.plans import jobs, registry, streams
+from hitscope.plans.ordering import report_order
 from hitscope.policy import CUTOFFS, Cutoff
 from hitscope.session import start_session
 from hitscope.sources.catalog_store import CatalogStore
@@ -40,6 +42,11 @@ def _talent_report(spark: SparkSession, options: Options) -> None:
     _save(talent_report.run(spark, options.csv, options.escape, _cutoffs(options)), options)
 
 
+def _intake(spark: SparkSession, options: Options) -> None:
+    """Take a first look before modelling: raw rows, what cleaning drops and why, and the split."""
+    _save(intake.run(spark, options.csv, options.escape, list(_cutoffs(options))), options)
+
+
 def _train(spark: SparkSession, options: Options) -> None:
     """Train both popularity models and measure them on held-out rows."""
     report = popularity_model.run(spark, options.csv, options.output, options.escape, list(_cutoffs(options)))
@@ -72,21 +79,21 @@ def _statements(spark: SparkSession, options: Options) -> None:
     """Run saved SQL on the deduplicated catalogue and keep each result or error."""
     listings = read_exports(spark, options.csv, options.escape)
     runs = saved_statements.run(listings, spark.read.parquet(options.statements), options.output, _cutoffs(options))
-    saved_statements.run_log(spark, runs).show(len(runs), truncate=False)
+    print_table(saved_statements.run_log(spark, runs))
 
 
 def _publish(spark: SparkSession, options: Options) -> None:
     """Store the deduplicated catalogue for later reports."""
     store = CatalogStore(spark, options.store)
     store.publish(deduplicate(read_exports(spark, options.csv, options.escape)))
-    control_totals(store.read()).orderBy("genre").show(_SHOWN_ROWS, truncate=False)
+    print_table(control_totals(store.read()).orderBy("genre"))
 
 
 def _merge(spark: SparkSession, options: Options) -> None:
     """Merge refreshed listings into the stored catalogue."""
     store = CatalogStore(spark, options.store)
     store.merge(newest(spark.read.parquet(options.readings)))
-    store.read().groupBy("outcome").count().orderBy("outcome").show()
+    print_table(store.read().groupBy("outcome").count().orderBy("outcome"))
 
 
 def _report(spark: SparkSession, options: Options) -> None:
@@ -103,7 +110,16 @@ def _stream(spark: SparkSession, options: Options) -> None:
 
 def _query(spark: SparkSession, options: Options) -> None:
     """Run a ready-made query on a data folder."""
-    _save_or_show(registry.queries()[options.name](spark, options.data_dir), options)
+    query = registry.queries()[options.name]
+    if options.output and "output" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{options.name} writes no files of its own. To keep its result, use --save.")
+    _save_or_show(query(spark, options.data_dir, *filter(None, [options.output])), options)
+
+
+def _export(spark: SparkSession, options: Options) -> None:
+    """Write the whole result of a ready-made query as CSV files in report order."""
+    records = jobs.ordered_export_job(spark, options.data_dir, options.output, registry.queries()[options.name], options.rows)
+    print(f"{records.count():,} records were written and read back.")
 
 
 def _save(result: DataFrame, options: Options) -> None:
@@ -114,7 +130,7 @@ def _save(result: DataFrame, options: Options) -> None:
 def _save_or_show(result: DataFrame, options: Options) -> None:
     _save(result, options)
     if not options.save:
-        result.show(_SHOWN_ROWS, truncate=False)
+        print_table(result.orderBy(*report_order(getattr(options, "name", ""), result)), limit=options.rows)
 
 
 def _cutoffs(options: Options) -> dict[str, Cutoff]:
@@ -150,16 +166,18 @@ def _parser() -> argparse.ArgumentParser:
     add = partial(_add_command, parser.add_subparsers(required=True, metavar="COMMAND").add_parser)
     add(_market_report, "csv", "--backslash-escape", "--cutoff", "--save")
     add(_talent_report, "csv", "--backslash-escape", "--cutoff", "--save")
+    add(_intake, "csv", "--backslash-escape", "--cutoff", "--save")
     add(_train, "csv", "output", "--backslash-escape", "--cutoff", "--save-models")
-    add(_score, "model", "candidates", "--save")
+    add(_score, "model", "candidates", "--rows", "--save")
     panels = ("--query-limit", "--skip-queries", "--skip-models", "--statements")
     add(_dashboard, "csv", "output", "--backslash-escape", "--cutoff", *panels)
     add(_statements, "csv", "statements", "output", "--backslash-escape", "--cutoff")
     add(_publish, "csv", "store", "--backslash-escape")
     add(_merge, "readings", "store")
     add(_report, "store", "--cutoff", "--save")
-    add(_stream, "data_dir", "folder", "--interval", "--save", names=registry.queries(streams))
-    add(_query, "data_dir", "--save", names=registry.queries())
+    add(_stream, "data_dir", "folder", "--interval", "--rows", "--save", names=registry.queries(streams))
+    add(_query, "data_dir", "--rows", "--save", "--output", names=registry.queries())
+    add(_export, "data_dir", "output", "--rows", names=registry.queries())
     return parser
 
 
@@ -203,6 +221,8 @@ _ARGUMENTS = {
         "help": "a genre to cover instead of the usual ones, with its least almost-hit and hit popularity; repeatable",
     },
     "--save": {"metavar": "PATH", "help": "write the whole result as a new Parquet table"},
+    "--rows": {"type": int, "default": _SHOWN_ROWS, "metavar": "N", "help": "how many of the first rows to print"},
+    "--output": {"metavar": "PATH", "help": "a lasting folder for the pages, models or tables that a job writes"},
     "--save-models": {"metavar": "PATH", "help": "a new folder for both models"},
     "--query-limit": {"type": int, "default": dashboard.QUERY_LIMIT, "metavar": "N", "help": "report sections to show"},
     "--skip-queries": {"action": "store_true", "help": "show only the models"},

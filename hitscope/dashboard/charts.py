@@ -29,12 +29,12 @@ def choose_chart(result: Result, keep_empty_cells: bool = False) -> str:
     return "grouped_bars" if few_bars else "ranked_bars"
 
 
-def chart_data(result: Result, chart: str) -> DataFrame:
+def chart_data(result: Result, chart: str, keep_empty_cells: bool = False) -> DataFrame:
     """What a chart of the result's first rows shows. The last numeric column is taken for the headline figure."""
     head = result.head_table
     match chart:
         case "heatmap":
-            return feeds.heatmap_cells(head, *result.categories[:2], result.numbers[-1])
+            return feeds.heatmap_cells(head, *result.categories[:2], result.numbers[-1], keep_empty_cells)
         case "grouped_bars":
             return feeds.grouped_bars(head, result.categories[0], result.numbers, [POSITION])
         case "ranked_bars":

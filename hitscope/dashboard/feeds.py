@@ -25,8 +25,11 @@ def numeric_columns(rows: DataFrame) -> list[str]:
     return [field.name for field in rows.schema if isinstance(field.dataType, (NumericType, BooleanType))]
 
 
-def heatmap_cells(rows: DataFrame, down: str, across: str, value: str) -> DataFrame:
-    """Every ``row_label`` by every ``column_label``, with the cell's ``row_count`` and mean ``value``, 0 if empty."""
+def heatmap_cells(rows: DataFrame, down: str, across: str, value: str, keep_empty_cells: bool = False) -> DataFrame:
+    """Every ``row_label`` by every ``column_label``, with the cell's ``row_count`` and mean ``value``, 0 if empty.
+
+    The axes have the labels of the rows that fill a cell or, with ``keep_empty_cells``, all labels but null.
+    """
     labels = ["row_label", "column_label"]
     complete = rows.where(F.col(down).isNotNull() & F.col(across).isNotNull() & F.col(value).isNotNull())
     cells = pin(
@@ -35,7 +38,8 @@ def heatmap_cells(rows: DataFrame, down: str, across: str, value: str) -> DataFr
         .groupBy(*labels)
         .agg(F.count("*").alias("row_count"), F.avg("value").alias("value"))
     )
-    grid, _ = attach_list(cells.select("row_label").distinct(), cells.select("column_label").distinct(), "axis")
+    labelled = rows.select(down, across).toDF(*labels) if keep_empty_cells else cells
+    grid, _ = attach_list(*(labelled.select(label).dropna().distinct() for label in labels), "axis")
     filled = lookup_join(grid.select("row_label", F.inline("axis")), cells, labels, "left")
     return filled.withColumns({name: F.zeroifnull(name) for name in ("row_count", "value")})
 

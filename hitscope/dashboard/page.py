@@ -26,11 +26,11 @@ def page(title: str, sections: Iterable[str]) -> str:
 
 def notice_section(title: str, notice: str) -> str:
     """A section that only says why it has nothing to show."""
-    return _section(title, f'<p class="note">{escape(notice)}</p>')
+    return _section(title, _note(notice))
 
 
-def query_section(panel: Panel, chart: str, data: Sequence[Row]) -> str:
-    """A query's chart above a preview of its rows, or its error."""
+def query_section(panel: Panel, chart: str, data: Sequence[Row], notice: str = "") -> str:
+    """A query's chart, or a ``notice`` in its place, above a preview of its rows; or the query's error."""
     result = panel.result
     if result is None:
         return notice_section(panel.title, f"Failed. {panel.error}")
@@ -39,7 +39,8 @@ def query_section(panel: Panel, chart: str, data: Sequence[Row]) -> str:
     cells = ([f"<td>{_text(row[name])}</td>" for name in result.columns] for row in result.head)
     preview = _table(result.columns, cells)
     summary = f"<summary>First {len(result.head)} of {result.row_count:,} rows</summary>"
-    return _section(panel.title, f"{_chart(chart, data, result.numbers)}<details open>{summary}{preview}</details>")
+    figure = _note(notice) if notice else _chart(chart, data, result.numbers)
+    return _section(panel.title, f"{figure}<details open>{summary}{preview}</details>")
 
 
 def model_section(title: str, metrics: Sequence[Row], spread: Sequence[Row], importances: Sequence[Row]) -> str:
@@ -88,11 +89,11 @@ def _bars(series: Sequence[str], rows: Sequence[BarRow]) -> str:
 
 
 def _heatmap(cells: Sequence[Row], measure: str) -> str:
-    low, span = _extent(cell.value for cell in cells)
-    values = {(cell.row_label, cell.column_label): cell.value for cell in cells}
-    down, across = (sorted(set(labels)) for labels in zip(*values))
+    values = {(cell.row_label, cell.column_label): cell.value if cell.row_count else None for cell in cells}
+    low, span = _extent(values.values())
+    down, across = (sorted({labels[axis] for labels in values}) for axis in (0, 1))
 
-    def shaded(value: float) -> str:
+    def shaded(value: float | None) -> str:
         share = 0.1 + 0.6 * (value - low) / span if _is_plottable(value) else 0
         return f'<td class="cell" style="--share:{share:.0%}">{_text(value)}</td>'
 
@@ -123,6 +124,10 @@ def _spread(model: str, points: Sequence[Row]) -> str:
 <figcaption>{escape(model)}: mean and range; dashes mark a perfect fit</figcaption></figure>"""
 
 
+def _note(text: str) -> str:
+    return f'<p class="note">{escape(text)}</p>'
+
+
 def _section(title: str, body: str) -> str:
     return f"<section><h2>{escape(title)}</h2>{body}</section>"
 

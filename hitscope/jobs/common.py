@@ -1,22 +1,12 @@
-"""What the jobs share: the deduplicated view, and running independent queries side by side."""
+"""What the jobs share: the deduplicated view."""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
-from contextvars import copy_context
-from typing import TypeVar
-
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from hitscope.analytics.catalog import deduplicate
 from hitscope.operators.materialize import materialize
 
 VIEW = "tracks_deduplicated"
 
-_CONCURRENT_QUERIES = 6
-
-T = TypeVar("T")
-
 
 def open_catalog(listings: DataFrame) -> DataFrame:
     """Load and deduplicate once for a whole job, and offer the tracks to SQL as the view ``tracks_deduplicated``.
@@ -26,13 +16,3 @@ def open_catalog(listings: DataFrame) -> DataFrame:
     tracks = materialize(deduplicate(listings, count_as="listing_count"))
     tracks.drop("listing_count").createOrReplaceTempView(VIEW)
     return tracks
-
-
-def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
-    """Run independent steps at once and return their results in order.
-
-    A report query ends in stages of a task or two, which would leave the cluster idle if the queries took turns.
-    """
-    with ThreadPoolExecutor(_CONCURRENT_QUERIES) as pool:
-        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
-        return [future.result() for future in futures]

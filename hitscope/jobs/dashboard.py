@@ -11,12 +11,13 @@ from hitscope.dashboard import page
 from hitscope.dashboard.charts import chart_data, choose_chart
 from hitscope.dashboard.panels import Panel, capture, describe_failure
 from hitscope.jobs import market_report, popularity_model, saved_statements, talent_report
-from hitscope.jobs.common import open_catalog, run_together
+from hitscope.jobs.common import VIEW, open_catalog
 from hitscope.jobs.report import Section
 from hitscope.models.evaluation import at_resolution
-from hitscope.operators.materialize import pin, table_of
+from hitscope.operators.concurrency import run_together
+from hitscope.operators.materialize import table_of, workspace
 from hitscope.policy import CUTOFFS, Cutoff
-from hitscope.sources.csv_exports import DOUBLED_QUOTE, read_exports
+from hitscope.sources.csv_exports import DOUBLED_QUOTE, Load, load_exports, read_exports
 from hitscope.sources.files import fresh_path, write_text
 
 QUERY_LIMIT = 4
@@ -57,26 +58,31 @@ def run(
     """Build the page, and the data of its charts, in a new folder under ``output``.
 
     It shows the first ``query_limit`` of the ``sections``, by default those of both reports, then any saved
-    ``statements``, then the modelling job. A query or model that fails shows its error and leaves the rest standing.
+    ``statements``, then the modelling job. A query, chart or model that fails shows its error and leaves the rest
+    standing. The exports are parsed once, and the view ``tracks_deduplicated`` lasts as long as the job.
     """
     if sections is None:
         sections = market_report.sections(cutoffs) + talent_report.sections(cutoffs)
     folder = fresh_path(output, "dashboard")
 
-    def query_panels() -> list[_Drawn]:
+    def query_panels(load: Load | None) -> list[_Drawn]:
         if skip_queries:
             return []
-        tracks = open_catalog(read_exports(spark, csv_path, escape))
+        tracks = open_catalog(read_exports(spark, csv_path, escape) if load is None else load.listings)
         steps = [partial(_section_panel, section, tracks, folder) for section in sections[:query_limit]]
         if statements is not None:
             runs = saved_statements.run_on_view(statements, folder, cutoffs)
             steps += [partial(_draw, f"run_{run.run_no}", run.panel, folder) for run in runs]
         return run_together(spark, steps)
 
-    def model_panels() -> list[str]:
-        return [] if skip_models else [_model_panel(spark, csv_path, folder, escape, list(cutoffs))]
+    def model_panels(load: Load | None) -> list[str]:
+        return [] if load is None else [_model_panel(load, folder, list(cutoffs))]
 
-    drawn, model_html = run_together(spark, [query_panels, model_panels])
+    with workspace(spark):
+        loaded = None if skip_models else load_exports(spark, csv_path, escape, list(cutoffs) if skip_queries else None)
+        drawn, model_html = run_together(spark, [partial(query_panels, loaded), partial(model_panels, loaded)])
+        if not skip_queries:
+            spark.catalog.dropTempView(VIEW)
     page_path = f"{folder}/index.html"
     write_text(spark, page_path, page.page("Catalogue dashboard", [*(panel.html for panel in drawn), *model_html]))
     print(f"Dashboard: {page_path}")
@@ -97,22 +103,32 @@ def _draw(source: str, panel: Panel, folder: str, keep_empty_cells: bool = False
         return _Drawn(page.query_section(panel, "error", []), (source, panel.status, None, None, None, None, None))
 
     chart = choose_chart(result, keep_empty_cells)
-    data = pin(chart_data(result, chart))
-    data.write.json(f"{folder}/charts/{source}")
+    try:
+        data = chart_data(result, chart, keep_empty_cells)
+        marks = data.collect()
+        table_of(data.sparkSession, marks, data.schema).write.json(f"{folder}/charts/{source}")
+        html = page.query_section(panel, chart, marks)
+    except Exception as failure:
+        print(f"The chart of {source} failed. {describe_failure(failure)}")
+        html = page.query_section(panel, chart, [], notice=f"No chart. {describe_failure(failure)}")
     headline = (None, None, None)
     if result.numbers:
         value = result.numbers[-1]
         headline = (value, *result.head_table.agg(F.min(value), F.max(value)).first())
-    html = page.query_section(panel, chart, data.collect())
     return _Drawn(html, (source, panel.status, result.row_count, chart, *headline))
 
 
-def _model_panel(spark: SparkSession, csv_path: str, folder: str, escape: str, genres: Sequence[str]) -> str:
+def _model_panel(load: Load, folder: str, genres: Sequence[str]) -> str:
     try:
-        report = popularity_model.run(spark, csv_path, folder, escape, genres)
+        return _draw_models(popularity_model.run_on(load, folder, genres))
     except Exception as failure:
         print(f"The models failed. {describe_failure(failure)}")
         return page.notice_section(_MODEL_TITLE, f"Not available. {describe_failure(failure)}")
+
+
+def _draw_models(report: popularity_model.ModelReport) -> str:
+    if not all(model.is_trained for model in report.models.values()):
+        return page.notice_section(_MODEL_TITLE, "Not available. There are no rows to train on.")
     return page.model_section(
         _MODEL_TITLE,
         report.summary.collect(),

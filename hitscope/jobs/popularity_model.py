@@ -2,21 +2,25 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitscope.jobs.common import run_together
+from hitscope.jobs.intake import take_in
+from hitscope.jobs.printing import print_table
 from hitscope.models import evaluation
 from hitscope.models.regressors import TOP_FEATURES, PopularityModel, both_regressors, train_all
-from hitscope.models.rows import label_summary, model_rows
-from hitscope.models.splits import sides, split_at_random
-from hitscope.operators.materialize import materialize, pin
+from hitscope.models.rows import label_summary
+from hitscope.models.splits import sides
+from hitscope.operators.concurrency import run_together
+from hitscope.operators.materialize import materialize, workspace
 from hitscope.policy import FOCUS_GENRES
-from hitscope.sources.csv_exports import DOUBLED_QUOTE, infer_types, read_exports, read_fields
+from hitscope.sources.csv_exports import DOUBLED_QUOTE, Load, load_exports
 from hitscope.sources.files import fresh_path
 
 _SAMPLE_PREDICTIONS = 10
+_COUNTS = ("raw_rows", "genre_rows", "clean_rows", "train_rows")
 
 
 @dataclass(frozen=True)
@@ -32,42 +36,39 @@ class ModelReport:
 def run(
     spark: SparkSession, csv_path: str, output: str, escape: str = DOUBLED_QUOTE, genres: Sequence[str] = FOCUS_GENRES
 ) -> ModelReport:
-    """Train and test on the exports at ``csv_path``, print the findings and save chart data under ``output``."""
-    fields = read_fields(spark, csv_path, escape)
-    in_scope = read_exports(spark, csv_path, escape).where(F.col("genre").isin(*genres))
-    types, listings = run_together(spark, [lambda: pin(infer_types(fields)), lambda: materialize(in_scope)])
-    split = materialize(split_at_random(model_rows(listings, genres)))
-    training, test = sides(split)
-    sizes = {
-        "raw_rows": types.first().row_count,
-        "genre_rows": listings.count(),
-        "clean_rows": split.count(),
-        "train_rows": training.count(),
-    }
-    _show("Inferred schema", types.orderBy("column_no"))
-    _show("Rows per genre", listings.groupBy("genre").count().orderBy("genre"))
-    _show("Popularity of the clean rows", label_summary(split).orderBy("scope"))
+    """Train and test on the exports at ``csv_path``, print the findings and save chart data under ``output``.
+
+    Without rows to train or to test on, the summary has its counts and null errors.
+    """
+    with workspace(spark):
+        return run_on(load_exports(spark, csv_path, escape, genres), output, genres)
+
 
+def run_on(load: Load, output: str, genres: Sequence[str] = FOCUS_GENRES) -> ModelReport:
+    """The job on exports that are loaded already. The tables of its report read the saved chart data."""
+    spark = load.listings.sparkSession
+    intake = take_in(load, genres)
+    print_table(label_summary(intake.split).orderBy("scope"), "Popularity of the clean rows")
+
+    training, test = sides(intake.split)
     models = train_all(training, both_regressors())
     predicted = materialize(evaluation.predict_all(test, models).select("genre", "track_name", "popularity", *models))
-    counts = [F.lit(size).cast("bigint").alias(name) for name, size in sizes.items()]
-    report = ModelReport(
-        models,
-        pin(evaluation.metrics(predicted, models).select("model", *counts, "test_rows", *evaluation.METRICS)),
-        pin(evaluation.actual_vs_predicted(predicted, models)),
-        models["boosted"].importances(spark).where(F.col("place") <= TOP_FEATURES),
-    )
-    _show("Errors on the test rows", report.summary)
-    _show("Sample predictions of the boosted model", predicted.drop("linear").limit(_SAMPLE_PREDICTIONS))
-
+    sizes = intake.counts.collect()[-1]
+    counts = [F.lit(sizes[name]).cast("bigint").alias(name) for name in _COUNTS]
+    charts = {
+        "metrics": evaluation.metrics(predicted, models).select("model", *counts, "test_rows", *evaluation.METRICS),
+        "actual_vs_predicted": evaluation.actual_vs_predicted(predicted, models),
+        "top_features": models["boosted"].importances(spark).where(F.col("place") <= TOP_FEATURES),
+    }
     folder = fresh_path(output, "model-charts")
-    report.summary.write.json(f"{folder}/metrics")
-    report.actual_vs_predicted.write.json(f"{folder}/actual_vs_predicted")
-    report.top_features.write.json(f"{folder}/top_features")
+    saved = run_together(spark, (partial(_save, rows, f"{folder}/{name}") for name, rows in charts.items()))
+    report = ModelReport(models, *saved)
+    print_table(report.summary, "Errors on the test rows")
+    print_table(predicted.drop("linear").limit(_SAMPLE_PREDICTIONS), "Sample predictions of the boosted model")
     print(f"Chart data: {folder}")
     return report
 
 
-def _show(title: str, rows: DataFrame) -> None:
-    print(f"\n== {title} ==")
-    rows.show(truncate=30)
+def _save(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.json(path)
+    return rows.sparkSession.read.json(path, rows.schema)

@@ -7,10 +7,11 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hitscope.jobs.common import run_together
+from hitscope.jobs.printing import print_table
+from hitscope.operators.concurrency import run_together
+from hitscope.operators.materialize import in_workspace
 from hitscope.operators.ranking import number_summary
 
-_PRINTED_ROWS = 50
 _PERCENTILE_COLUMNS = ("p50", "p75", "p90")
 
 
@@ -29,6 +30,7 @@ class Section:
         return [F.desc(name) if name in self.descending else F.asc(name) for name in self.order_by]
 
 
+@in_workspace
 def run_sections(tracks: DataFrame, sections: Sequence[Section]) -> DataFrame:
     """Compute each section once, print them in order, and return one row for every cell.
 
@@ -49,11 +51,11 @@ def _print(section: Section, table: DataFrame) -> None:
     print(f"\n== {section.title} ==")
     rows = table.orderBy("row_no").drop("row_no")
     if section.captions is None:
-        rows.show(_PRINTED_ROWS, truncate=False)
+        print_table(rows)
         return
     for genre, caption in section.captions.items():
         print(caption)
-        rows.where(F.col("genre") == genre).drop("genre").show(_PRINTED_ROWS, truncate=False)
+        print_table(rows.where(F.col("genre") == genre).drop("genre"))
 
 
 def _cells(section: Section, table: DataFrame) -> DataFrame:

@@ -4,12 +4,14 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from hitscope.dashboard.charts import choose_chart
 from hitscope.dashboard.panels import Panel, capture
-from hitscope.jobs.common import open_catalog, run_together
-from hitscope.operators.materialize import table_of
+from hitscope.jobs.common import VIEW, open_catalog
+from hitscope.operators.concurrency import run_together
+from hitscope.operators.materialize import table_of, workspace
 from hitscope.policy import CUTOFFS, Cutoff
 from hitscope.sources.files import fresh_path
 
@@ -32,9 +34,12 @@ class Run:
 
 
 def run(listings: DataFrame, saved: DataFrame, output: str, cutoffs: Mapping[str, Cutoff] = CUTOFFS) -> list[Run]:
-    """Deduplicate the listings and run the ``saved`` statements on them."""
-    open_catalog(listings)
-    return run_on_view(saved, output, cutoffs)
+    """Deduplicate the listings and run the ``saved`` statements on them. The view lasts as long as the job."""
+    with workspace(listings.sparkSession):
+        open_catalog(listings)
+        runs = run_on_view(saved, output, cutoffs)
+        listings.sparkSession.catalog.dropTempView(VIEW)
+    return runs
 
 
 def run_on_view(saved: DataFrame, output: str, cutoffs: Mapping[str, Cutoff] = CUTOFFS) -> list[Run]:
@@ -90,6 +95,22 @@ def chart_choices(spark: SparkSession, runs: Sequence[Run]) -> DataFrame:
 
 
 def _read_only(spark: SparkSession, sql: str) -> DataFrame:
-    # Only a query can be described, so DROP, INSERT or SET fail here, before Spark would carry them out.
-    spark.sql(f"DESCRIBE QUERY {sql}")
+    if not _only_reads(spark, sql):
+        raise PermissionError("A saved statement may only read: it must be a query, DESCRIBE, SHOW or EXPLAIN.")
     return spark.sql(sql)
+
+
+def _only_reads(spark: SparkSession, sql: str) -> bool:
+    """Ask Spark's parser, since ``spark.sql`` would carry a command out at once. Bad syntax raises its own error."""
+    parser = spark._jsparkSession.sessionState().sqlParser()
+    plan = parser.parsePlan(sql)
+    if plan.nodeName() == "ExplainCommand":
+        # These two take effect as soon as they are analysed.
+        return not plan.logicalPlan().nodeName().endswith(("ExecuteImmediate", "Call"))
+    if plan.nodeName().startswith(("Describe", "Show")):
+        return True
+    try:
+        parser.parsePlan(f"DESCRIBE QUERY {sql}")
+    except ParseException:
+        return False
+    return True

@@ -91,12 +91,12 @@ def compare_models(split: DataFrame) -> DataFrame:
 
 def error_curve(model: PopularityModel, split: DataFrame) -> DataFrame:
     """Training and test RMSE of a boosted model cut off after each of its trees, from one pass over each side."""
-    trees = model.regressor.getNumTrees
+    trees = model.regressor.getNumTrees if model.is_trained else 0
     sizes, curves = [], []
     for side in sides(split):
         sizes.append(side.count())
         vectors = model.encoder.transform(side).withColumnRenamed("popularity", "label")
-        errors = model.regressor.evaluateEachIteration(vectors, "squared") if sizes[-1] else []
+        errors = model.regressor.evaluateEachIteration(vectors, "squared") if trees and sizes[-1] else []
         curves.append([math.sqrt(error) for error in errors] or [None] * trees)
     return table_of(
         split.sparkSession,

@@ -6,13 +6,14 @@ stands for every other value, null included, so a block has one slot more than t
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitscope.models.rows import MEASURES, with_seconds
-from hitscope.operators.materialize import table_of
+from hitscope.operators.joins import lookup_join
+from hitscope.operators.materialize import pin, table_of
 from hitscope.operators.ranking import number_summary
+from hitscope.operators.summaries import per_measure
 from hitscope.schema import CATEGORIES
 
 # What each category is called in the names of its features.
@@ -20,20 +21,29 @@ PREFIXES = {"key": "key", "mode": "mode", "time_signature": "ts"}
 _INDEXES = [f"{prefix}_idx" for prefix in PREFIXES.values()]
 _BLOCKS = [f"{prefix}_ohe" for prefix in PREFIXES.values()]
 
-# Every task holds all category values and every vector has a slot for each. Music knows a few dozen.
+# A model holds all category values and every vector has a slot for each. Music knows a few dozen.
 MAX_CATEGORY_VALUES = 100_000
 
 
-def fit_encoder(rows: DataFrame, standardize: bool = False) -> PipelineModel:
-    """Learn the categories of model rows, for ``raw_features``, and if asked their scaling too, for ``features``."""
+def fit_encoder(rows: DataFrame, standardize: bool = False, max_category_values: int | None = None) -> PipelineModel:
+    """Learn the categories of model rows, for ``raw_features``, and if asked their scaling too, for ``features``.
+
+    A fitted encoder holds all category values. With more than ``max_category_values`` of them, by default
+    ``MAX_CATEGORY_VALUES``, this raises a ``ValueError``. No value is ever left out.
+    """
     stages = [
-        *_fit_indexers(rows),
+        *_fit_indexers(rows, max_category_values or MAX_CATEGORY_VALUES),
         OneHotEncoder(inputCols=_INDEXES, outputCols=_BLOCKS, dropLast=False),
         VectorAssembler(inputCols=[*MEASURES, *_BLOCKS], outputCol="raw_features", handleInvalid="keep"),
     ]
-    if standardize:
-        stages.append(StandardScaler(inputCol="raw_features", outputCol="features", withMean=True))
-    return Pipeline(stages=stages).fit(rows)
+    encoder = Pipeline(stages=stages).fit(rows)
+    return with_scaling(encoder, rows) if standardize else encoder
+
+
+def with_scaling(encoder: PipelineModel, rows: DataFrame) -> PipelineModel:
+    """Extend an encoder by the standardization of its ``raw_features`` over these rows, into ``features``."""
+    scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True)
+    return PipelineModel([*encoder.stages, scaler.fit(encoder.transform(rows))])
 
 
 def known_values(encoder: PipelineModel) -> dict[str, list[str]]:
@@ -58,35 +68,51 @@ def category_index(rows: DataFrame) -> DataFrame:
     return numbered.select("attribute", (F.col("place") - 1).alias("label_index"), "label", "row_count")
 
 
-def one_hot(candidates: DataFrame, encoder: PipelineModel) -> DataFrame:
-    """Each candidate's category numbers and indicator blocks."""
-    encoded = encoder.transform(with_seconds(candidates))
-    return encoded.select(
-        "candidate_id",
-        *(F.col(name).cast("int") for name in _INDEXES),
-        *(vector_to_array(F.col(name)).alias(name) for name in _BLOCKS),
-    )
+def one_hot(candidates: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each candidate's category numbers and indicator blocks, by the numbering of these model rows."""
+    return _with_blocks(candidates, rows).select("candidate_id", *_INDEXES, *_BLOCKS)
 
 
-def feature_vectors(candidates: DataFrame, encoder: PipelineModel) -> DataFrame:
+def feature_vectors(candidates: DataFrame, rows: DataFrame) -> DataFrame:
     """The unscaled input vector of each candidate none of whose measures is null or NaN."""
-    encoded = encoder.transform(with_seconds(candidates).dropna(subset=MEASURES))
-    vectors = encoded.select("candidate_id", vector_to_array(F.col("raw_features")).alias("raw_features"))
+    encoded = _with_blocks(with_seconds(candidates).dropna(subset=MEASURES), rows)
+    vectors = encoded.select("candidate_id", F.concat(F.array(*MEASURES), *_BLOCKS).alias("raw_features"))
     return vectors.select("candidate_id", F.size("raw_features").alias("feature_count"), "raw_features")
 
 
 def scaling(rows: DataFrame) -> DataFrame:
-    """The mean and sample standard deviation by which each named feature is standardized."""
-    statistics = []
-    if not rows.isEmpty():
-        encoder = fit_encoder(rows, standardize=True)
-        means, deviations = encoder.stages[-1].mean, encoder.stages[-1].std
-        statistics = [(name, means[slot], deviations[slot]) for name, slot in named_slots(encoder).items()]
-    return table_of(
-        rows.sparkSession,
-        [(number, *feature) for number, feature in enumerate(statistics)],
-        "slot int, feature string, feature_mean double, feature_stddev double",
+    """The mean and sample standard deviation by which each named feature is standardized.
+
+    Those of an indicator follow from its count, so no vector is built and there may be any number of them.
+    """
+    measures = per_measure(rows, [], MEASURES, feature_mean=F.avg, deviation=F.stddev_samp).dropna(subset="feature_mean")
+    total, share = F.col("total"), F.col("row_count") / F.col("total")
+    prefix = F.create_map(*(F.lit(word) for pair in PREFIXES.items() for word in pair))[F.col("attribute")]
+    indicators = _value_counts(rows).withColumn("total", rows.agg(F.count("*")).scalar())
+    indicators = indicators.withColumns(
+        {
+            "feature": F.concat_ws("_", prefix, "label"),
+            "feature_mean": share,
+            "deviation": F.sqrt(F.try_divide(share * (total - F.col("row_count")), total - 1)),
+        }
     )
+    both = indicators.unionByName(measures.withColumn("attribute", F.col("feature")), allowMissingColumns=True)
+    order = [F.array_position(F.lit([*MEASURES, *PREFIXES]), F.col("attribute")), *_by_frequency()]
+    return number_summary(both, order, "place").select(
+        (F.col("place") - 1).alias("slot"), "feature", "feature_mean", F.zeroifnull("deviation").alias("feature_stddev")
+    )
+
+
+def _with_blocks(candidates: DataFrame, rows: DataFrame) -> DataFrame:
+    """Encode by joins with the ``category_index``. Only the three block sizes are collected."""
+    index = pin(category_index(rows))
+    others = dict(index.where("label is null").select("attribute", "label_index").collect())
+    for category, number, block in zip(PREFIXES, _INDEXES, _BLOCKS):
+        numbers = index.where(F.col("attribute") == category).select("label", "label_index").toDF(category, number)
+        candidates = lookup_join(candidates, numbers, [category], "left").fillna({number: others[category]})
+        before, after = (F.array_repeat(F.lit(0.0), size) for size in (F.col(number), others[category] - F.col(number)))
+        candidates = candidates.withColumn(block, F.concat(before, F.lit([1.0]), after))
+    return candidates
 
 
 def _value_counts(rows: DataFrame) -> DataFrame:
@@ -98,11 +124,11 @@ def _by_frequency() -> list[Column]:
     return [F.desc("row_count"), F.asc("label")]
 
 
-def _fit_indexers(rows: DataFrame) -> list[StringIndexerModel]:
+def _fit_indexers(rows: DataFrame, max_values: int) -> list[StringIndexerModel]:
     """What ``StringIndexer`` would learn, behind the size check that it lacks."""
-    values = _value_counts(rows).orderBy(*_by_frequency()).take(MAX_CATEGORY_VALUES + 1)
-    if len(values) > MAX_CATEGORY_VALUES:
-        raise ValueError(f"The categories have over {MAX_CATEGORY_VALUES:,} values. Have fields shifted in an export?")
+    values = _value_counts(rows).orderBy(*_by_frequency()).take(max_values + 1)
+    if len(values) > max_values:
+        raise ValueError(f"The categories have over {max_values:,} values. Have fields shifted in an export?")
     return [
         StringIndexerModel.from_labels([row.label for row in values if row.attribute == name], name, index, "keep")
         for name, index in zip(PREFIXES, _INDEXES)

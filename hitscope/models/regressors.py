@@ -3,6 +3,7 @@
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.regression import GBTRegressor, LinearRegression
@@ -10,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitscope.functions.numbers import all_finite
-from hitscope.models.features import fit_encoder, known_values, named_slots
+from hitscope.models.features import fit_encoder, known_values, named_slots, with_scaling
 from hitscope.models.rows import MEASURES, with_seconds
 from hitscope.models.splits import SEED
-from hitscope.operators.materialize import checkpoint, materialize, table_of
+from hitscope.operators.concurrency import run_together
+from hitscope.operators.materialize import checkpoint, table_of
 from hitscope.schema import CATEGORIES
 
 TOP_FEATURES = 15
@@ -42,10 +44,17 @@ def both_regressors() -> dict[str, Estimator]:
 
 @dataclass(frozen=True)
 class PopularityModel:
-    """A fitted regressor behind the categories and scaling of its training rows, as one MLlib ``PipelineModel``."""
+    """A fitted regressor behind the categories and scaling of its training rows, as one MLlib ``PipelineModel``.
+
+    A model that had no rows to learn from has no stages. It predicts null, and has no coefficients or importances.
+    """
 
     pipeline: PipelineModel
 
+    @property
+    def is_trained(self) -> bool:
+        return bool(self.pipeline.stages)
+
     @property
     def encoder(self) -> PipelineModel:
         return PipelineModel(self.pipeline.stages[:-1])
@@ -64,13 +73,15 @@ class PopularityModel:
 
     def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the predicted popularity, unclipped; null if a measure is missing or not finite. Works on streams."""
+        if not self.is_trained:
+            return rows.withColumn(name, F.lit(None).cast("double"))
         predicted = self.pipeline.transform(with_seconds(rows))
         return predicted.select(*rows.columns, F.when(all_finite(MEASURES), F.col("prediction")).alias(name))
 
     def score(self, candidates: DataFrame) -> DataFrame:
         """One row per candidate: whether it could be scored, how many of its categories are new, and the prediction."""
         known = known_values(self.encoder)
-        unseen = sum(F.when(F.col(category).isin(values), 0).otherwise(1) for category, values in known.items())
+        unseen = sum(F.when(F.col(name).isin(known.get(name, [])), 0).otherwise(1) for name in CATEGORIES)
         return self.predict(candidates).select(
             "candidate_id",
             F.col("prediction").isNotNull().alias("scored"),
@@ -80,44 +91,55 @@ class PopularityModel:
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """A linear model's weight for each standardized feature, and its ``intercept``."""
-        weights = self.regressor.coefficients.toArray()
-        rows = [(name, weights[slot]) for name, slot in named_slots(self.encoder).items()]
-        return table_of(spark, [*rows, ("intercept", self.regressor.intercept)], "feature string, coefficient double")
+        rows = []
+        if self.is_trained:
+            weights = self.regressor.coefficients.toArray()
+            rows = [(name, weights[slot]) for name, slot in named_slots(self.encoder).items()]
+            rows.append(("intercept", self.regressor.intercept))
+        return table_of(spark, rows, "feature string, coefficient double")
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """A boosted model's features, ranked by their share of the error that its splits remove."""
-        shares = self.regressor.featureImportances.toArray()
-        slots = named_slots(self.encoder)
-        ranked = sorted(slots, key=lambda name: (-shares[slots[name]], name))
-        rows = [(name, shares[slots[name]], place, place <= TOP_FEATURES) for place, name in enumerate(ranked, 1)]
+        shares = {}
+        if self.is_trained:
+            by_slot = self.regressor.featureImportances.toArray()
+            shares = {name: by_slot[slot] for name, slot in named_slots(self.encoder).items()}
+        ranked = sorted(shares, key=lambda name: (-shares[name], name))
+        rows = [(name, shares[name], place, place <= TOP_FEATURES) for place, name in enumerate(ranked, 1)]
         return table_of(spark, rows, f"feature string, importance double, place int, in_top_{TOP_FEATURES} boolean")
 
 
-def train(rows: DataFrame, regressor: Estimator) -> PopularityModel:
+def train(rows: DataFrame, regressor: Estimator, max_category_values: int | None = None) -> PopularityModel:
     """Fit one regressor on model rows."""
-    return train_all(rows, {"only": regressor})["only"]
+    return train_all(rows, {"only": regressor}, max_category_values)["only"]
+
 
+def train_all(
+    rows: DataFrame, regressors: Mapping[str, Estimator], max_category_values: int | None = None
+) -> dict[str, PopularityModel]:
+    """Fit several regressors side by side on model rows. Categories and scaling are learned from these rows alone.
 
-def train_all(rows: DataFrame, regressors: Mapping[str, Estimator]) -> dict[str, PopularityModel]:
-    """Fit several regressors on model rows. Categories and scaling are learned once, and from these rows alone."""
-    rows = materialize(rows.select(F.col("popularity").alias("label"), *MEASURES, *CATEGORIES))
-    row_count = rows.count()
+    The rows are read a few times, so they should come straight from a table. Without rows the models are untrained.
+    ``max_category_values`` is the guard of ``fit_encoder``.
+    """
+    spark, row_count = rows.sparkSession, rows.count()
     if row_count == 0:
-        raise ValueError("There are no rows to train on.")
-    encoder = fit_encoder(rows, standardize=True)
-
-    def encode(part: DataFrame) -> DataFrame:
-        return encoder.transform(part).select("label", "features")
-
-    if any(isinstance(regressor, GBTRegressor) for regressor in regressors.values()):
-        # Without the checkpoint, each of boosting's hundreds of jobs would ship the whole query plan to its tasks.
-        vectors = checkpoint(encode(rows.repartition(_boosting_partitions(rows.sparkSession, row_count))))
-    else:
-        vectors = encode(rows)
-    return {
-        name: PopularityModel(PipelineModel([*encoder.stages, regressor.fit(vectors)]))
-        for name, regressor in regressors.items()
-    }
+        return dict.fromkeys(regressors, PopularityModel(PipelineModel([])))
+    rows = rows.select(F.col("popularity").alias("label"), *MEASURES, *CATEGORIES)
+    encoder = fit_encoder(rows, max_category_values=max_category_values)
+
+    def fit(regressor: Estimator) -> PopularityModel:
+        if isinstance(regressor, GBTRegressor):
+            # Trees need no scaling. Without the checkpoint, each of their hundreds of jobs would ship the whole plan.
+            dealt = rows.repartition(_boosting_partitions(spark, row_count))
+            vectors = checkpoint(encoder.transform(dealt).select("label", "raw_features"))
+            stages = [*encoder.stages, regressor.fit(vectors, {regressor.featuresCol: "raw_features"})]
+        else:
+            scaled = with_scaling(encoder, rows)
+            stages = [*scaled.stages, regressor.fit(scaled.transform(rows).select("label", "features"))]
+        return PopularityModel(PipelineModel(stages))
+
+    return dict(zip(regressors, run_together(spark, (partial(fit, regressor) for regressor in regressors.values()))))
 
 
 def _boosting_partitions(spark: SparkSession, row_count: int) -> int:

@@ -7,7 +7,6 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hitscope.analytics.catalog import scored
 from hitscope.functions.numbers import all_finite
 from hitscope.functions.text import has_text
 from hitscope.operators.materialize import table_of
@@ -28,6 +27,9 @@ MEASURES = (
     "instrumentalness",
 )
 
+# Why a listing of a modelled genre cannot be a model row, in the order in which this is checked.
+FAULTS = ("no_label", "bad_measure", "blank_category")
+
 
 def with_seconds(rows: DataFrame) -> DataFrame:
     """Add ``duration_s``, unless the rows have it already."""
@@ -36,11 +38,15 @@ def with_seconds(rows: DataFrame) -> DataFrame:
 
 def model_rows(listings: DataFrame, genres: Sequence[str] = FOCUS_GENRES) -> DataFrame:
     """The listings of ``genres`` that have a popularity, finite measures and all three categories. Repeats stay."""
-    complete = reduce(and_, map(has_text, CATEGORIES), all_finite(MEASURES))
-    rows = with_seconds(scored(listings, genres)).where(complete)
+    rows = with_seconds(listings).where(reduce(and_, _requirements(), F.col("genre").isin(list(genres))))
     return rows.select("genre", "track_id", "track_name", "popularity", *MEASURES, *CATEGORIES)
 
 
+def first_fault() -> Column:
+    """The first of the ``FAULTS`` that a listing with ``duration_s`` has; null if it has none."""
+    return F.coalesce(*(F.when(~met.eqNullSafe(True), fault) for fault, met in zip(FAULTS, _requirements())))
+
+
 def label_summary(rows: DataFrame) -> DataFrame:
     """Count, mean, deviation and range of popularity per genre, and in a row with the ``scope`` all."""
     scopes = rows.rollup("genre").agg(
@@ -69,3 +75,7 @@ def z_scores(rows: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
 
     with_scales = rows.withColumn("_scales", rows.agg(F.struct(*map(scale, measures))).scalar())
     return with_scales.select(*rows.columns, *(z_score(name).alias(f"z_{name}") for name in measures))
+
+
+def _requirements() -> list[Column]:
+    return [F.col("popularity").isNotNull(), all_finite(MEASURES), reduce(and_, map(has_text, CATEGORIES))]

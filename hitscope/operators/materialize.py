@@ -32,13 +32,18 @@ _sizes: WeakKeyDictionary[DataFrame, Size] = WeakKeyDictionary()
 _workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
 
 
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A new path for intermediate data. It lasts as long as the current workspace, or else the application."""
+    return fresh_path(_workspace.get() or scratch_folder(spark, label), label)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to shared scratch space and read them back.
 
     Unlike a checkpoint, Parquet lets each later pass skip the columns and row groups that it does not need.
     """
     spark = rows.sparkSession
-    path = fresh_path(_workspace.get() or scratch_folder(spark, "rows"), "table")
+    path = scratch_path(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

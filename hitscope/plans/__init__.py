@@ -1,5 +1,5 @@
 """Ready-made queries over a data folder. Each is a function of ``(spark, data_dir)`` that returns a DataFrame.
 
 They bind the library to the tables of ``sources.tables`` with the label's standing parameters. Those that have to write
-something do so in scratch space; the command line offers the same jobs with a lasting output folder.
+something do so in scratch space, unless they are given a lasting folder.
 """

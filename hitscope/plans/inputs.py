@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from hitscope.analytics.catalog import deduplicate
+from hitscope.operators.materialize import scratch_path
 from hitscope.sources.csv_lines import write_exports
-from hitscope.sources.files import scratch_folder
 from hitscope.sources.tables import read_table
 
 
@@ -23,6 +23,6 @@ def load_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unpack_exports(spark: SparkSession, data_dir: str) -> str:
     """Write the archived CSV lines out as files in scratch space, and return their folder."""
-    folder = f"{scratch_folder(spark, 'exports')}/csv"
+    folder = scratch_path(spark, "exports")
     write_exports(read_table(spark, data_dir, "track_csv_lines"), folder)
     return folder

@@ -1,12 +1,34 @@
-"""The batch jobs, run from start to end."""
+"""The batch jobs, run from start to end.
+
+A job that writes something takes an ``output`` folder. Without one it writes to scratch space, which is removed when
+the application ends.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hitscope.jobs import dashboard, market_report, popularity_model, saved_statements, talent_report
+from hitscope.jobs import (
+    dashboard,
+    intake,
+    market_report,
+    model_studies,
+    popularity_model,
+    saved_statements,
+    stored_tables,
+    talent_report,
+)
+from hitscope.jobs.printing import print_table
+from hitscope.operators.materialize import materialize, workspace
+from hitscope.plans.catalog import catalog_ranking
 from hitscope.plans.inputs import unpack_exports
+from hitscope.plans.ordering import report_order
 from hitscope.sources.files import scratch_folder
+from hitscope.sources.ordered_csv import export_in_order, read_in_order
 from hitscope.sources.tables import read_table
 
+PRINTED_ROWS = 20
+
 
 def market_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of the market report on the CSV exports."""
@@ -18,26 +40,77 @@ def talent_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return talent_report.run(spark, unpack_exports(spark, data_dir))
 
 
-def popularity_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_intake_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What cleaning drops from the CSV exports and why, and how the rest is split for modelling."""
+    with workspace(spark):
+        return intake.run(spark, unpack_exports(spark, data_dir))
+
+
+def popularity_model_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Row counts and test errors of both models, trained on the CSV exports."""
-    return popularity_model.run(spark, unpack_exports(spark, data_dir), scratch_folder(spark, "output")).summary
+    with workspace(spark):
+        return popularity_model.run(spark, unpack_exports(spark, data_dir), _folder(spark, output)).summary
+
+
+def model_tuning_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Cross-validate nine settings of the elastic net, and test and save the best."""
+    return model_studies.tune(read_table(spark, data_dir, "tracks"), _folder(spark, output))
+
+
+def hit_classifier_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Train and save a model of which tracks are hits, and give the held-out ones their probability."""
+    return model_studies.classify_hits(read_table(spark, data_dir, "tracks"), _folder(spark, output))
 
 
-def dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the dashboard from the CSV exports, and describe its query panels."""
-    return dashboard.run(spark, unpack_exports(spark, data_dir), scratch_folder(spark, "output")).summary
+    with workspace(spark):
+        return dashboard.run(spark, unpack_exports(spark, data_dir), _folder(spark, output)).summary
 
 
-def saved_statements_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def saved_statements_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the analysts' saved SQL, and log the size or the error of each result."""
-    return saved_statements.run_log(spark, _statement_runs(spark, data_dir))
+    return saved_statements.run_log(spark, _statement_runs(spark, data_dir, output))
 
 
-def chart_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+def chart_choice(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The chart that suits the result of each saved statement."""
-    return saved_statements.chart_choices(spark, _statement_runs(spark, data_dir))
+    return saved_statements.chart_choices(spark, _statement_runs(spark, data_dir, output))
+
+
+def song_catalog_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Gather reissues into songs, and store the song of each track."""
+    return stored_tables.publish_songs(read_table(spark, data_dir, "tracks"), _folder(spark, output))
+
+
+def track_history_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Merge the refreshes into the stored history of each track's genre and popularity."""
+    history = stored_tables.TrackHistory(spark, _folder(spark, output))
+    history.merge(read_table(spark, data_dir, "track_refreshes"))
+    return history.read()
+
+
+def ordered_export_job(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    query: Callable[[SparkSession, str], DataFrame] = catalog_ranking,
+    printed_rows: int = PRINTED_ROWS,
+) -> DataFrame:
+    """Export the chart positions, or another query, as CSV in report order, and read the files back."""
+    with workspace(spark) as keep:
+        result = materialize(query(spark, data_dir))
+        order = report_order(query.__name__, result)
+        print_table(result.orderBy(*order), limit=printed_rows)
+        path = export_in_order(result, order, _folder(spark, output))
+        print(f"Export: {path}")
+        return keep(read_in_order(spark, path, result.schema))
+
+
+def _folder(spark: SparkSession, output: str | None) -> str:
+    return output or scratch_folder(spark, "output")
 
 
-def _statement_runs(spark: SparkSession, data_dir: str) -> list[saved_statements.Run]:
+def _statement_runs(spark: SparkSession, data_dir: str, output: str | None) -> list[saved_statements.Run]:
     listings, saved = read_table(spark, data_dir, "tracks"), read_table(spark, data_dir, "saved_statements")
-    return saved_statements.run(listings, saved, scratch_folder(spark, "output"))
+    return saved_statements.run(listings, saved, _folder(spark, output))

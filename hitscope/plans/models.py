@@ -4,7 +4,7 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitscope.models import evaluation, features, splits
+from hitscope.models import drift, evaluation, features, splits
 from hitscope.models import rows as preparation
 from hitscope.models.regressors import PopularityModel, boosted, both_regressors, linear, train, train_all
 from hitscope.operators.materialize import materialize
@@ -33,12 +33,12 @@ def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candidate_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories of unreleased recordings, encoded as the catalogue taught."""
-    return features.one_hot(_candidates(spark, data_dir), features.fit_encoder(_rows(spark, data_dir)))
+    return features.one_hot(_candidates(spark, data_dir), _rows(spark, data_dir))
 
 
 def candidate_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unscaled model input of each unreleased recording that has all its measures."""
-    return features.feature_vectors(_candidates(spark, data_dir), features.fit_encoder(_rows(spark, data_dir)))
+    return features.feature_vectors(_candidates(spark, data_dir), _rows(spark, data_dir))
 
 
 def scaler_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,6 +115,12 @@ def score_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return train(_rows(spark, data_dir), boosted()).score(_candidates(spark, data_dir))
 
 
+def candidate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the offered Pop and Rap recordings lie from the model rows, feature by feature."""
+    offered = _candidates(spark, data_dir).where(F.col("genre").isin(*FOCUS_GENRES))
+    return drift.feature_drift(_rows(spark, data_dir), offered)
+
+
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return preparation.model_rows(read_table(spark, data_dir, "tracks"))
 

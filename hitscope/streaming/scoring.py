@@ -13,7 +13,8 @@ class CandidateScores:
     """Predicted popularity of each candidate, from a linear model of the catalogue's ``listings``.
 
     The model is trained and saved on the first start. Every start scores with the saved one, so candidates from before
-    and after a restart can be compared even if the catalogue has changed.
+    and after a restart can be compared even if the catalogue has changed. While the catalogue has no rows to learn
+    from, nothing is saved and candidates are not scored.
     """
 
     def __init__(self, spark: SparkSession, folder: str, listings: DataFrame):
@@ -23,12 +24,17 @@ class CandidateScores:
 
     def start(self, candidates: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of candidates."""
-        if self._models.is_empty():
-            with self._models.new_version() as path:
-                train(model_rows(self._listings), linear()).save(path)
-        scores = PopularityModel.load(self._models.latest()).score(candidates)
-        return self._table.follow(scores.drop("unseen_categories"), interval)
+        return self._table.follow(self._model().score(candidates).drop("unseen_categories"), interval)
 
     def result(self) -> DataFrame:
         """One row per candidate so far. One with an unusable measure is not ``scored`` and has no prediction."""
         return self._table.read()
+
+    def _model(self) -> PopularityModel:
+        if self._models.is_empty():
+            model = train(model_rows(self._listings), linear())
+            if not model.is_trained:
+                return model
+            with self._models.new_version() as path:
+                model.save(path)
+        return PopularityModel.load(self._models.latest())

@@ -43,6 +43,11 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def on_exports(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB in which the typed CSV exports stand in for the tracks table."""
+    return duck(data_dir).execute(f"CREATE OR REPLACE TABLE tracks AS {sql.statement('csv_typed_load')}")
+
+
 def sql_result(name: str, data_dir: str) -> pd.DataFrame:
     """What the library's SQL statement of that name returns."""
     return duck(data_dir).execute(sql.statement(name)).df()

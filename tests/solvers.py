@@ -25,14 +25,24 @@ class Design:
         error = self.x @ weights + intercept - self.y
         return np.mean(error**2) / 2 + 0.05 * np.abs(weights).sum() + 0.025 * (weights**2).sum() / self.y.std()
 
-    def elastic_net(self) -> np.ndarray:
+    def elastic_net(self, penalty: float = 0.1, mixing: float = 0.5) -> np.ndarray:
         """The weights that minimize the objective, by coordinate descent. The intercept is the mean popularity."""
         gram, pull = self.x.T @ self.x / len(self.y), self.x.T @ (self.y - self.y.mean()) / len(self.y)
-        weights = np.zeros(len(pull))
+        weights, lasso, ridge = np.zeros(len(pull)), penalty * mixing, penalty * (1 - mixing) / self.y.std()
         for _ in range(3000):
             for slot in range(len(weights)):
                 rest = pull[slot] - gram[slot] @ weights + gram[slot, slot] * weights[slot]
-                weights[slot] = np.sign(rest) * max(abs(rest) - 0.05, 0) / (gram[slot, slot] + 0.05 / self.y.std())
+                weights[slot] = np.sign(rest) * max(abs(rest) - lasso, 0) / (gram[slot, slot] + ridge)
+        return weights
+
+    def logistic(self, labels: pd.Series) -> np.ndarray:
+        """The weights, then the intercept, that minimize the mean log loss plus 0.005 times the squared weights."""
+        x = np.column_stack([self.x, np.ones(len(self.x))])
+        weights, ridge = np.zeros(x.shape[1]), np.diag([0.01] * self.x.shape[1] + [0])
+        for _ in range(30):
+            predicted = 1 / (1 + np.exp(-x @ weights))
+            curvature = x.T * (predicted * (1 - predicted)) @ x / len(x) + ridge
+            weights -= np.linalg.solve(curvature, x.T @ (predicted - labels.to_numpy()) / len(x) + ridge @ weights) / 2
         return weights
 
     def least_squares(self) -> np.ndarray:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import GBTRegressor
 
-from hitscope.jobs.common import run_together
+from hitscope.operators.concurrency import run_together
 from hitscope.plans import models as plans
 from tests.catalogues import listing, write_folder
 from tests.helpers import sql_result

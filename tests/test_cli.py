@@ -85,3 +85,17 @@ def test_train_then_score(spark, run, data_dirs, tmp_path):
 def test_a_stream_keeps_its_progress_in_the_given_folder(run, data_dirs, tmp_path):
     assert "HAPPY-ENERGETIC" in run("stream", "stream_current_moods", data_dirs["sf0.001"], tmp_path)
     assert (tmp_path / "progress" / "commits" / "0").exists()
+
+
+def test_a_query_is_printed_and_exported_in_report_order(run, data_dirs, tmp_path):
+    shown = run("query", "catalog_ranking", data_dirs["sf0.001"], "--rows", 60)
+    assert [line.split("|")[4].strip() for line in shown.splitlines()[3:-2]] == [str(place) for place in range(1, 61)]
+    assert run("export", "catalog_ranking", data_dirs["sf0.001"], tmp_path, "--rows", 60).startswith(shown)
+    assert list(tmp_path.glob("*/*.csv"))
+
+
+def test_a_job_writes_to_the_given_folder(run, data_dirs, tmp_path):
+    run("query", "saved_statements_job", data_dirs["sf0.001"], "--output", tmp_path)
+    assert list(tmp_path.glob("statements-*/log"))
+    with pytest.raises(SystemExit, match="writes no files"):
+        run("query", "catalog_counts", data_dirs["sf0.001"], "--output", tmp_path)

@@ -2,20 +2,23 @@
 
 import json
 import math
+import re
 from pathlib import Path
 
 import pytest
 
-from hitscope.jobs import dashboard, market_report, saved_statements, talent_report
+from hitscope.jobs import dashboard, market_report, popularity_model, printing, saved_statements, talent_report
 from hitscope.jobs.common import VIEW
-from hitscope.jobs.report import Section
+from hitscope.jobs.report import Section, run_sections
+from hitscope.models.regressors import boosted, linear
 from hitscope.plans import jobs as plans
 from hitscope.plans import sql
 from hitscope.plans.inputs import unpack_exports
 from hitscope.policy import CUTOFFS, Cutoff
 from hitscope.schema import LISTING_COLUMNS
+from hitscope.sources.files import checkpoint_root, child_names
 from tests.catalogues import listing, write_export
-from tests.helpers import duck, frame, tuples
+from tests.helpers import duck, frame, on_exports, tuples
 
 
 def statements(spark, *texts, title=None):
@@ -27,12 +30,6 @@ def json_rows(folder: Path) -> list[dict]:
     return [json.loads(line) for part in folder.glob("*.json") for line in part.read_text("utf-8").splitlines()]
 
 
-def on_exports(data_dir: str):
-    """A DuckDB in which the typed CSV exports stand in for the tracks table."""
-    connection = duck(data_dir)
-    return connection.execute(f"CREATE OR REPLACE TABLE tracks AS {sql.statement('csv_typed_load')}")
-
-
 @pytest.mark.parametrize(
     ("report", "phrases"),
     [
@@ -163,3 +160,55 @@ def test_the_dashboard_escapes_text_and_outlives_failures(spark, tmp_path):
     page = Path(built.page_path).read_text("utf-8")
     assert "<script>" not in page and "<i>" not in page
     assert all(text in page for text in ("&lt;script&gt;", "<td>99.1235</td>", "no_such_column", "Not available"))
+
+
+def test_a_long_section_is_printed_whole(spark, capsys, monkeypatch):
+    monkeypatch.setattr(printing, "PAGE_ROWS", 25)
+    run_sections(spark.range(60), [Section("all", "All", lambda rows: rows, ("id",), descending=("id",))])
+    assert re.findall(r"\|(\d+) *\|", capsys.readouterr().out) == [str(number) for number in range(59, -1, -1)]
+
+
+def test_every_statement_that_only_reads_is_run(spark, tmp_path):
+    reading = {f"DESCRIBE {VIEW}": 18, f"SHOW COLUMNS IN {VIEW}": 18, f"EXPLAIN SELECT * FROM {VIEW}": 1}
+    reading |= {f"EXPLAIN DROP VIEW {VIEW}": 1, f"WITH a AS (TABLE {VIEW}) SELECT * FROM a": 1}
+    writing = [
+        f"INSERT OVERWRITE DIRECTORY '{tmp_path}/written' USING csv SELECT 1",
+        f"WITH a AS (SELECT 1) INSERT OVERWRITE DIRECTORY '{tmp_path}/written' USING csv SELECT * FROM a",
+        "EXECUTE IMMEDIATE 'CREATE TEMP VIEW written AS SELECT 1'",
+        "EXPLAIN EXECUTE IMMEDIATE 'CREATE TEMP VIEW written AS SELECT 1'",
+    ]
+    runs = saved_statements.run(frame(spark, [listing()]), statements(spark, *writing, *reading), str(tmp_path))
+    assert all("may only read" in run.panel.error for run in runs[: len(writing)])
+    assert [run.panel.result.row_count for run in runs[len(writing) :]] == list(reading.values())
+    assert not (tmp_path / "written").exists() and not spark.catalog.tableExists("written")
+
+
+def test_a_heat_map_without_values_is_drawn_and_no_scratch_table_stays(spark, tmp_path):
+    rows = [
+        listing(track_id=f"{genre}{score}", genre=genre, popularity=score, valence=None)
+        for genre in CUTOFFS
+        for score in (10, 90)
+    ]
+    scratch = child_names(spark, checkpoint_root(spark))
+    built = dashboard.run(spark, write_export(tmp_path, rows), str(tmp_path))
+    assert tuples(built.summary)[3:] == [(4, "hit_feature_profile", "ok", 4, "heatmap", "valence", None, None)]
+    assert Path(built.page_path).read_text("utf-8").count('<td class="cell"') == 4
+    assert set(child_names(spark, checkpoint_root(spark))) <= set(scratch)
+
+
+def test_a_chart_that_cannot_be_drawn_leaves_its_preview(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(dashboard, "chart_data", lambda *_: 1 / 0)
+    sections = [Section("tempi", "Tempi", lambda tracks: tracks.select("genre", "tempo"))]
+    built = dashboard.run(spark, write_export(tmp_path, [listing()]), str(tmp_path), skip_models=True, sections=sections)
+    assert tuples(built.summary, "status", "row_count", "value_max") == [("ok", 1, 120.0)]
+    page = Path(built.page_path).read_text("utf-8")
+    assert "No chart. ZeroDivisionError" in page and "<td>120</td>" in page
+
+
+def test_the_model_plot_has_every_test_row_when_nothing_is_small(spark, tmp_path, nothing_is_small, monkeypatch):
+    monkeypatch.setattr(popularity_model, "both_regressors", lambda: {"linear": linear(), "boosted": boosted(trees=2)})
+    rows = [listing(track_id=str(score), popularity=score, tempo=score / 10) for score in range(3000)]
+    built = dashboard.run(spark, write_export(tmp_path, rows), str(tmp_path), skip_queries=True)
+    marks = re.findall(r"([\d,]+) rows</title>", Path(built.page_path).read_text("utf-8"))
+    (charts,) = Path(built.page_path).parent.glob("model-charts-*")
+    assert len(marks) <= 2 * 300 < sum(map(int, marks)) == 2 * json_rows(charts / "metrics")[0]["test_rows"]

@@ -15,7 +15,7 @@ from hitscope.models.rows import MEASURES, model_rows
 from hitscope.plans import models as plans
 from hitscope.sources.tables import read_table
 from tests.catalogues import listing, write_folder
-from tests.helpers import assert_same_rows, frame, tuples
+from tests.helpers import assert_matches_sql, assert_same_rows, frame, tuples
 from tests.solvers import Design, rms
 
 
@@ -161,6 +161,13 @@ def test_a_single_row_is_enough_to_train_on(spark, regressor):
     assert tuples(model.predict(frame(spark, [listing(tempo=90.0, key="D")])), "prediction") == [(61.0,)]
 
 
-def test_training_needs_rows(spark):
-    with pytest.raises(ValueError, match="no rows"):
-        train(model_rows(frame(spark, [listing(genre="Folk")])), linear())
+def test_a_model_without_rows_predicts_null(spark):
+    folk = frame(spark, [listing(genre="Folk")])
+    model = train(model_rows(folk), linear())
+    assert not model.is_trained and tuples(model.predict(folk), "prediction") == [(None,)]
+
+
+@pytest.mark.parametrize("query", [plans.candidate_one_hot, plans.candidate_feature_vectors, plans.scaler_statistics])
+def test_encoding_without_a_model_takes_any_number_of_categories(spark, data_dirs, nothing_is_small, monkeypatch, query):
+    monkeypatch.setattr(features, "MAX_CATEGORY_VALUES", 1)
+    assert_matches_sql(query(spark, data_dirs["awkward"]), query.__name__, data_dirs["awkward"])
