@@ -30,8 +30,12 @@ def with_hit_probability(rows: DataFrame, model: PipelineModel | None) -> DataFr
     """Add ``hit_probability`` to rows that have all their measures. Without a model it is null."""
     if model is None:
         return rows.withColumn("hit_probability", F.lit(None).cast("double"))
-    probability = vector_to_array(F.col("probability"))[1]
-    return model.transform(with_seconds(rows)).select(*rows.columns, probability.alias("hit_probability"))
+    # A freshly fitted classifier holds its session in its training summary, so it cannot always be sent to tasks.
+    *encoder, classifier = model.stages
+    terms = F.zip_with(vector_to_array(F.col("features")), F.lit(classifier.coefficients.toArray()), lambda x, w: x * w)
+    logit = F.aggregate(terms, F.lit(classifier.intercept), lambda total, term: total + term)
+    encoded = PipelineModel(encoder).transform(with_seconds(rows))
+    return encoded.select(*rows.columns, (1 / (1 + F.exp(-logit))).alias("hit_probability"))
 
 
 def classifier_metrics(predicted: DataFrame) -> DataFrame:
