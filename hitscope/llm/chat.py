@@ -76,7 +76,8 @@ class ChatTemplate:
 
     @cached_property
     def _control_pattern(self) -> re.Pattern:
-        return re.compile("|".join(rf"{re.escape(control[0])}\\*{re.escape(control[1:])}" for control in self._controls))
+        spellings = (rf"{re.escape(control[0])}\\*{re.escape(control[1:])}" for control in self._controls)
+        return re.compile("|".join(spellings))
 
 
 def format_conversations(
@@ -89,7 +90,7 @@ def format_conversations(
 ) -> DataFrame:
     """Render the rows (``conv_id``, ``turn``, ``role``, ``text``) of each conversation, and encode the result once.
 
-    Returns ``conv_id``, ``part``, ``parts``, ``text``, ``token_ids`` and ``loss_mask``. A token is under the mask if its
+    Returns ``conv_id``, ``part``, ``parts``, ``text``, ``token_ids`` and ``loss_mask``. A token is masked in if its
     offsets meet the text of a turn with one of the ``loss_roles`` or, with ``loss_on_turn_end``, the marker after it.
     A conversation is one row. Only beyond ``max_turns`` is it cut, between turns, into parts for separate tasks; their
     texts, ids and masks put end to end are those of the whole.
@@ -111,8 +112,10 @@ def format_conversations(
     return _map_rows(_gather(turns, max_turns), encode, schema)
 
 
-def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate(), tokenizer_file: str | None = None) -> DataFrame:
-    """For each formatted row: the ``turns`` in its text, the ``loss_text`` of its masked ids, and ``formatted_chars``."""
+def read_back(
+    formatted: DataFrame, template: ChatTemplate = ChatTemplate(), tokenizer_file: str | None = None
+) -> DataFrame:
+    """Per formatted row: the ``turns`` in its text, the ``loss_text`` of its masked ids, and ``formatted_chars``."""
     definition = share_tokenizer(formatted.sparkSession, tokenizer_file)
 
     def decode(row: dict) -> dict:
@@ -120,14 +123,15 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate(), tok
         runs = np.flatnonzero(np.diff([False, *row["loss_mask"], False])).reshape(-1, 2)
         learned = (tokenizer.decode(row["token_ids"][start:end], skip_special_tokens=False) for start, end in runs)
         loss_text = "".join(map(template.unescape, learned))
-        return {**row, "turns": template.parse(row["text"]), "loss_text": loss_text, "formatted_chars": len(row["text"])}
+        turns = template.parse(row["text"])
+        return {**row, "turns": turns, "loss_text": loss_text, "formatted_chars": len(row["text"])}
 
     schema = f"{_PART}, turns array<struct<role: string, text: string>>, loss_text string, formatted_chars long"
     return _map_rows(formatted, decode, schema)
 
 
 def overlap_mask(tokens: list[tuple[int, int]], spans: list[tuple[int, int]]) -> np.ndarray:
-    """Which tokens overlap any of the sorted, disjoint spans: each is held against the first span that ends after it."""
+    """Which tokens overlap one of the sorted, disjoint spans. Only the first to end after a token's start can."""
     token_starts, token_ends = np.fromiter(chain.from_iterable(tokens), np.int64).reshape(-1, 2).T
     starts, ends = np.array([*(span for span in spans if span[0] < span[1]), (2**62, 2**62)]).T
     return starts[np.searchsorted(ends, token_starts, "right")] < token_ends

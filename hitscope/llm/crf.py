@@ -29,7 +29,8 @@ class Chains:
         hashes = words.hashes()
         linked = np.ones(len(hashes) + 1, bool)
         linked[words.bounds] = False
-        kinds = [hashes, *words.prefixes(PREFIX_SIZES), np.roll(hashes, 1) * linked[:-1], np.roll(hashes, -1) * linked[1:]]
+        neighbours = np.roll(hashes, 1) * linked[:-1], np.roll(hashes, -1) * linked[1:]
+        kinds = [hashes, *words.prefixes(PREFIX_SIZES), *neighbours]
         seeds = mix(np.arange(1, len(kinds) + 1))
         features = [(mix(kind + seed) >> np.uint64(64 - FEATURE_BITS)) for kind, seed in zip(kinds, seeds)]
         return cls(np.array(features, np.int32), linked[:-1])

@@ -51,7 +51,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     matches = found.join(broadcast_if_small(items).drop("width"), "window")
 
     def paired(own: Column, filled: Column) -> Column:
-        return F.struct(own.place.alias("place"), own.kind.alias("kind"), own.value.alias("own"), filled.value.alias("filled"))
+        return own.withField("own", own.value).withField("filled", filled.value).dropFields("value")
 
     places = F.sequence("item_place", F.col("item_place") + F.col("width") - 1)
     alignments = matches.groupBy("doc_id", "item_id", "item_words", F.col("place") - F.col("item_place")).agg(
@@ -74,8 +74,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
 
 def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     def windows(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        items, lengths, found = template_windows(chunk["text"], range(min(rules.min_width, rules.width), rules.width + 1))
-        found = found.append_column("item_id", chunk["item_id"].take(items)).append_column("item_words", pa.array(lengths))
+        widths = range(min(rules.min_width, rules.width), rules.width + 1)
+        items, lengths, found = template_windows(chunk["text"], widths)
+        found = found.append_column("item_id", chunk["item_id"].take(items))
+        found = found.append_column("item_words", pa.array(lengths))
         return found.filter(found["width"].to_numpy() == np.minimum(lengths, rules.width))
 
     texts = benchmark.select(F.col("item_id").cast("long"), "text").dropna().distinct()

@@ -97,13 +97,15 @@ def _link(sets: DataFrame, percent: int, cell_tokens: int) -> DataFrame:
     residents = sets.join(demand, "cell").withColumn("host_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
     residents = residents.select(F.col("cell").alias("host"), "host_shard", F.struct(*_SET_COLUMNS).alias("resident"))
     meetings = visitors.groupBy("cell", "shard").cogroup(residents.groupBy("host", "host_shard"))
-    return meetings.applyInArrow(lambda guests, hosts: _meet(guests, hosts, percent), "leader long, root long, links long")
+    schema = "leader long, root long, links long"
+    return meetings.applyInArrow(lambda guests, hosts: _meet(guests, hosts, percent), schema)
 
 
 def _meet(visitors: pa.Table, hosts: pa.Table, percent: int) -> pa.Table:
     """For each set with a link in this cell: the least id that these links reach, and the documents linked with."""
     residents = pa.Table.from_struct_array(hosts["resident"])
-    cell = _Cell(pa.concat_tables([residents, visitors.select(_SET_COLUMNS).cast(residents.schema)]), len(hosts), percent)
+    everyone = pa.concat_tables([residents, visitors.select(_SET_COLUMNS).cast(residents.schema)])
+    cell = _Cell(everyone, len(residents), percent)
     doc_ids, nodes = np.unique(cell.doc_ids, return_inverse=True)
     parents, links = np.arange(len(doc_ids)), np.zeros(len(doc_ids), np.int64)
 
@@ -142,7 +144,8 @@ class _Cell:
         self.ranks[order] = owners_of(run_bounds(tokens[order]))
         self.keys = self.owners * len(order) + self.ranks
         # A resident is the smaller set of its pairs, so a shorter prefix is enough for it than for a visitor.
-        indexed = (self.owners < resident_count) & ((100 + percent) * self.rests >= 2 * percent * self.sizes[self.owners])
+        indexed = (100 + percent) * self.rests >= 2 * percent * self.sizes[self.owners]
+        indexed &= self.owners < resident_count
         self.index = order[indexed[order]]
         self.index_bounds = bounds_of(np.bincount(self.ranks[self.index], minlength=len(order)))
         self.held = np.zeros(len(order), np.int64)

@@ -21,9 +21,12 @@ from hitscope.operators.materialize import in_workspace, materialize_observing
 CAPACITY = 1024
 # Rounds end once one leaves more than this share of its items underfull, as when all are over half a sequence long.
 _STALLED = 0.9
+_PLACEMENTS = "item long, draw long, bin long, offset long, fill long"
 
 
-def cut_into_pieces(docs: DataFrame, end_id: int, capacity: int = CAPACITY, tokenizer_file: str | None = None) -> DataFrame:
+def cut_into_pieces(
+    docs: DataFrame, end_id: int, capacity: int = CAPACITY, tokenizer_file: str | None = None
+) -> DataFrame:
     """Encode each document, add ``end_id``, and cut it so that all pieces but the first are full.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids``, as little-endian 32-bit integers. Null
@@ -52,7 +55,9 @@ def cut_into_pieces(docs: DataFrame, end_id: int, capacity: int = CAPACITY, toke
     return map_chunks(unique_texts(docs), cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_size: int = 2**15, min_fill: float = 0.98) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int = CAPACITY, group_size: int = 2**15, min_fill: float = 0.98
+) -> DataFrame:
     """Give each piece (``doc_id``, ``piece``, ``length``) a ``sequence_id`` and its ``offset`` there, without gaps.
 
     Other columns are passed on, except those two. A bin is nearly full from ``min_fill`` of the capacity. Which pieces
@@ -91,8 +96,9 @@ def _place(items: DataFrame, count: int, capacity: int, group_size: int, enough:
     rounds = []
     while True:
         groups = max(math.ceil(count / group_size), 1)
-        dealt = items.withColumn("group", F.pmod(F.xxhash64("draw", F.lit(len(rounds))), F.lit(groups))).groupBy("group")
-        packed = dealt.applyInArrow(lambda own: _best_fit(own, capacity), "item long, draw long, bin long, offset long, fill long")
+        group = F.pmod(F.xxhash64("draw", F.lit(len(rounds))), F.lit(groups))
+        dealt = items.withColumn("group", group).groupBy("group")
+        packed = dealt.applyInArrow(lambda own: _best_fit(own, capacity), _PLACEMENTS)
         packed, left = materialize_observing(packed, bins=F.count_if(is_underfull))
         rounds.append(packed)
         if groups == 1 or not 1 < left["bins"] <= _STALLED * count:
@@ -102,7 +108,9 @@ def _place(items: DataFrame, count: int, capacity: int, group_size: int, enough:
     placed = rounds.pop().select("item", "bin", "offset")
     for packed in reversed(rounds):
         placed = packed.join(placed.toDF("bin", "outer_bin", "shift"), "bin", "left").select(
-            "item", F.coalesce("outer_bin", "bin").alias("bin"), (F.col("offset") + F.zeroifnull("shift")).alias("offset")
+            "item",
+            F.coalesce("outer_bin", "bin").alias("bin"),
+            (F.col("offset") + F.zeroifnull("shift")).alias("offset"),
         )
     return placed
 
@@ -123,5 +131,5 @@ def _best_fit(items: pa.Table, capacity: int) -> pa.Table:
         bins[item], offsets[item], fills[chosen] = chosen, capacity - room, capacity - room + length
         bins_by_room[room - length].append(chosen)
         rooms |= 1 << room - length
-    names = items["item"]
-    return pa.table({"item": names, "draw": items["draw"], "bin": names.take(bins), "offset": offsets, "fill": fills[bins]})
+    placed = {"bin": items["item"].take(bins), "offset": offsets, "fill": fills[bins]}
+    return pa.table({"item": items["item"], "draw": items["draw"], **placed})

@@ -61,7 +61,7 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each document is to be toxic, and where. The fifth that is ``held_out`` gave no labels to the model."""
+    """How likely each document is to be toxic, and where. The ``held_out`` fifth gave no labels to the model."""
     docs = read_table(spark, data_dir, "documents")
     return _with_prediction(tag_toxicity(docs, toxicity_model(spark, data_dir)), TOXIC_FROM)
 

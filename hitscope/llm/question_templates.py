@@ -17,12 +17,19 @@ WINDOW_COLUMNS = """window long, place long, width int, start long, end long,
 
 # English numbers that questions spell out.
 _NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
-    seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion"""
+    seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
+    hundred thousand million billion"""
 
 # Units of length, mass, volume, time, speed, money and proportion. Each also counts with a final s.
-_UNITS = """mm cm km millimeter millimetre centimeter centimetre meter metre kilometer kilometre inch inches foot feet yard
-    mile mg kg milligram gram kilogram ton tonne ounce oz pound lb ml liter litre gallon pint quart cup second minute hour
-    day week month year mph kph dollar cent euro yen rupee percent degree"""
+_UNITS = """
+    mm cm km millimeter millimetre centimeter centimetre meter metre kilometer kilometre inch inches foot feet yard mile
+    mg kg milligram gram kilogram ton tonne ounce oz pound lb
+    ml liter litre gallon pint quart cup
+    second minute hour day week month year
+    mph kph
+    dollar cent euro yen rupee
+    percent degree
+"""
 
 
 def template_windows(

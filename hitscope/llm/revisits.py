@@ -89,7 +89,8 @@ def _outcome(original: Column, headers: Column) -> Column:
     stored_date, date = (header_value(side, "last-modified") for side in sides)
     neither_has_any = F.when(F.coalesce(stored_tag, tag, stored_date, date).isNull(), True)
     agree = F.coalesce(stored_tag == tag, stored_date == date, neither_has_any)
-    return F.when(original.isNull(), "no_original").when(agree, "resolved").when(~agree, "mismatch").otherwise("unverified")
+    checked = F.when(agree, "resolved").when(~agree, "mismatch").otherwise("unverified")
+    return F.when(original.isNull(), "no_original").otherwise(checked)
 
 
 def _merged(stored: Column, fresh: Column) -> Column:
@@ -101,6 +102,7 @@ def _merged(stored: Column, fresh: Column) -> Column:
         return ~name.isin(_PROTECTED_HEADERS) & ~F.array_contains(per_connection, name)
 
     def is_updated(header: Column) -> Column:
-        return may_update(header) & F.exists(fresh, lambda new: F.lower(new["name"]).eqNullSafe(F.lower(header["name"])))
+        name = F.lower(header["name"])
+        return may_update(header) & F.exists(fresh, lambda new: F.lower(new["name"]).eqNullSafe(name))
 
     return F.concat(F.filter(stored, lambda header: ~is_updated(header)), F.filter(fresh, may_update))

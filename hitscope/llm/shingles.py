@@ -98,7 +98,7 @@ def ordered_sets(texts: DataFrame, summaries: DataFrame, wanted: DataFrame, shin
     """The sets of the ``wanted`` documents (``doc_id``, ``size``, ``copies``) that share enough to have a partner.
 
     ``tokens`` lists a set's shared tokens, ordered by their document ``counts`` and then by value. ``rests`` has, for
-    each token, the number of shingles from its first to the end of the set. Similar sets tend to have the same ``home``.
+    each token, the number of shingles from its first to the end of the set. Similar sets tend to share their ``home``.
     """
     routing = _plan_routing(summaries, shingling)
     parcels = texts.mapInArrow(partial(_post, routing, shingling.width), "bucket long, holders binary, shingles binary")

@@ -21,7 +21,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 MAX_CACHED_IDS = 2**23
 
 # The last two UTF-8 bytes of the white space characters beyond ASCII, including one that Unicode used to count.
-_WIDE_SPACES = [chr(code) for code in range(0x80, 0x3001) if chr(code).isspace()] + ["᠎"]
+_WIDE_SPACES = [chr(code) for code in range(0x80, 0x3001) if chr(code).isspace()] + ["\u180e"]
 _ENDS_SPACE = np.zeros((256, 256), bool)
 _ENDS_SPACE[tuple(zip(*(space.encode()[-2:] for space in _WIDE_SPACES)))] = True
 
@@ -108,7 +108,8 @@ class Encoder:
     def _learn(self, hashes: np.ndarray, examples: np.ndarray, words: Words) -> None:
         known, places = look_up(self._hashes, hashes)
         new, places, data = examples[~known], places[~known], words.data.tobytes()
-        spellings = [data[start:end].decode() for start, end in zip(words.starts[new].tolist(), words.ends[new].tolist())]
+        spans = zip(words.starts[new].tolist(), words.ends[new].tolist())
+        spellings = [data[start:end].decode() for start, end in spans]
         encoded = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(spellings, add_special_tokens=False)]
         lengths = np.array([len(ids) for ids in encoded], np.int32)
         self._hashes = np.insert(self._hashes, places, hashes[~known])

@@ -17,7 +17,8 @@ _BATCH_WORDS = 20_000
 # A word or prefix marks toxicity if toxic documents have it so many times as often as clean ones.
 _MARKER_LIFT = 15
 
-_SCHEMA = "doc_id long, score double, toxic_words double, spans array<struct<start: long, end: long, probability: double>>"
+_SCHEMA = """doc_id long, score double, toxic_words double,
+    spans array<struct<start: long, end: long, probability: double>>"""
 
 
 @dataclass(frozen=True)

@@ -117,7 +117,8 @@ def _loss_and_slope(examples: DataFrame, weights: list[float], ridge: float) ->
     scored = examples.withColumn("logit", UrlModel(weights).logit(F.col("features")))
     scored = scored.select((_probability(logit) - label).alias("error"), log_loss.alias("loss"), "features")
     by_slot = scored.select("error", "loss", F.inline("features")).groupBy("slot")
-    totals = {slot: sums for slot, *sums in by_slot.agg(F.sum(F.col("error") * F.col("value")), F.sum("loss")).collect()}
+    summed = by_slot.agg(F.sum(F.col("error") * F.col("value")), F.sum("loss"))
+    totals = {slot: sums for slot, *sums in summed.collect()}
     count = size_of(examples).rows
     slope = [totals.get(slot, [0])[0] / count + ridge * weight for slot, weight in enumerate(weights)]
     # Every example has the intercept once, so that slot's sum is the whole loss.

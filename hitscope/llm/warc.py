@@ -13,8 +13,8 @@ def parse_records(raw: DataFrame) -> DataFrame:
     """Take apart the binary column ``record``, which holds one uncompressed WARC record a row.
 
     Returns ``record_id``, ``warc_type``, ``target_uri``, ``warc_date``, ``profile`` and ``truncated``, and of the HTTP
-    message in its block the ``status``, the ``headers`` as a list of ``name`` and ``value``, and the ``payload``. What a
-    null or damaged record lacks is null. A block that is shorter than its stated length counts as truncated.
+    message in its block the ``status``, the ``headers`` as a list of ``name`` and ``value``, and the ``payload``. What
+    a null or damaged record lacks is null. A block that is shorter than its stated length counts as truncated.
     """
 
     def head_of(message: str) -> Column:
@@ -57,7 +57,8 @@ def canonical_url(url: Column) -> Column:
     """
     origin, path, query = (F.regexp_extract(F.rtrim(url), _URL, group) for group in (1, 2, 3))
     origin = F.regexp_replace(F.lower(F.nullif(origin, F.lit(""))), r"^(http:.*):80$|^(https:.*):443$", "$1$2")
-    parameters = F.filter(F.split(_plain_escapes(query), "&"), lambda own: (own != "") & ~own.rlike(_TRACKING_PARAMETER))
+    parameters = F.split(_plain_escapes(query), "&")
+    parameters = F.filter(parameters, lambda own: (own != "") & ~own.rlike(_TRACKING_PARAMETER))
     return F.concat(
         F.regexp_replace(origin, r"\.(?=(:\d+)?$)", ""),
         F.regexp_replace(_plain_escapes(path), r"^\z", "/"),

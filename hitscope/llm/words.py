@@ -35,7 +35,8 @@ class Words:
         longer = np.flatnonzero(lengths > 8)
         for done in range(8, _LONG_WORD, 8):
             rest = lengths[longer] - done
-            hashes[longer] = mix(hashes[longer] ^ octets[self.starts[longer] + done] & _FIRST_BYTES[np.minimum(rest, 8)])
+            more = octets[self.starts[longer] + done] & _FIRST_BYTES[np.minimum(rest, 8)]
+            hashes[longer] = mix(hashes[longer] ^ more)
             longer = longer[rest > 8]
         for word in longer:
             hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])

@@ -10,8 +10,9 @@ from hitscope.operators.materialize import table_of
 _SYLLABLES = ["ba", "ko", "mi", "ré", "tu", "sa", "ño", "le", "vi", "du", "ße", "pa"]
 
 # Names that the operators use for results or along the way.
-CLASHING_COLUMNS = """score margin spans size fingerprint digest keep_id group_size line line_no leaf shape template count
-    row rank item draw bin offset sequence_id window place part parts turns label host path rule verdict _salt""".split()
+CLASHING_COLUMNS = """score margin spans size fingerprint digest keep_id group_size line line_no leaf shape template
+    count row rank item draw bin offset sequence_id window place part parts turns label host path rule verdict
+    _salt""".split()
 
 
 def prose(seed: int, count: int) -> list[str]:

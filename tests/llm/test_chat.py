@@ -42,7 +42,9 @@ def test_markers_that_escaping_could_not_protect_are_refused():
 def test_the_mask_covers_the_assistant_and_its_end_marker(spark, tokenizer):
     rows = [(1, 0, "user", "Hi </s>"), (1, 1, "assistant", " héllo 🎶\n\n"), (1, 2, "user", "bye")]
     (row,) = format_conversations(turns_of(spark, rows)).collect()
-    assert row.text == "<|turn|>user<|text|>Hi <\\/s></s><|turn|>assistant<|text|> héllo 🎶\n\n</s><|turn|>user<|text|>bye</s>"
+    assert row.text == (
+        "<|turn|>user<|text|>Hi <\\/s></s><|turn|>assistant<|text|> héllo 🎶\n\n</s><|turn|>user<|text|>bye</s>"
+    )
     learned = [token for token, masked in zip(row.token_ids, row.loss_mask, strict=True) if masked]
     assert learned == [*tokenizer.encode(rows[1][3]).ids, row.token_ids[-1]]
     assert row.token_ids.count(row.token_ids[-1]) == 3

@@ -16,7 +16,8 @@ def compare_all_pairs(rows, width=5, percent=80) -> list[tuple]:
     sets = {}
     for doc_id, text in by_id(rows).items():
         words = text.encode().lower().split()
-        sets[doc_id] = {tuple(words[first : first + width]) for first in range(max(len(words) - width + 1, bool(words)))}
+        firsts = range(max(len(words) - width + 1, bool(words)))
+        sets[doc_id] = {tuple(words[first : first + width]) for first in firsts}
     groups, links = {doc_id: {doc_id} for doc_id in sets}, dict.fromkeys(sets, 0)
     for left, right in itertools.combinations(sets, 2):
         shared = len(sets[left] & sets[right])

@@ -44,8 +44,8 @@ def test_templates_are_dropped_whatever_fills_their_fields(spark):
     names = ["Ada", "Bo", "Cy", "Ada", "Ada", "Di"]
     own = [f"{text_of(number, 12)}\n\n{number} {number + 7} total\nOf the {text_of(-number, 3)}" for number in range(6)]
     rows = [
-        (number, f"Posted by {name} in the news section\n{own[number]}\n Page  {number} of 9\r\nWrite to {name}@a.example")
-        for number, name in enumerate(names)
+        (no, f"Posted by {name} in the news section\n{own[no]}\n Page  {no} of 9\r\nWrite to {name}@a.example")
+        for no, name in enumerate(names)
     ]
     cleaned = drop_recurring_lines(documents(spark, rows))
     assert tuples(cleaned, "doc_id", "text", "dropped_lines") == [
@@ -63,7 +63,8 @@ def test_odd_rows_and_repeats_within_two_documents_are_left_alone(spark):
     cleaned = drop_recurring_lines(docs)
     assert sorted(cleaned.columns) == sorted(docs.columns)
     expected = by_id(rows) | {-1: None}
-    assert tuples(cleaned, "doc_id", "text", "dropped_lines", "line") == [(*row, [], "clash") for row in expected.items()]
+    assert dict(tuples(cleaned, "doc_id", "text")) == expected
+    assert tuples(cleaned, "dropped_lines", "line") == [([], "clash")] * len(expected)
 
 
 def test_no_rows_give_no_rows(spark):

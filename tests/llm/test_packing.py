@@ -21,8 +21,8 @@ from hitscope.operators.materialize import table_of
 from tests.helpers import tuples
 from tests.llm.corpora import ODD_ROWS, by_id, documents, text_of, with_clashes
 
-PIECES = ["a", "The", "é", "ß", "'", "s", "'ll", "7", ".", "-", " ", " ", "\n", "\t", "\x1c", "\x85", "\xa0", " "]
-PIECES += ["　", " ", "語", "🎶", "́", "\0", "<|endoftext|>", "<|"]
+PIECES = ["a", "The", "é", "ß", "'", "s", "'ll", "7", ".", "-", " ", " ", "\n", "\t", "\x1c", "\x85", "\xa0"]
+PIECES += ["\u2003", "\u2028", "\u3000", "語", "🎶", "\u0301", "\0", "<|endoftext|>", "<|"]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])

@@ -31,7 +31,12 @@ def test_each_stage_removes_its_own_cases_and_keeps_clean_documents(spark, data_
         assert all(row.text is None or row.n_chars == len(row.text) for row in kept)
         removed[name] = sorted(set(texts) - {row.doc_id for row in kept})
         texts = {row.doc_id: row.text for row in kept}
-    assert removed == {"toxicity": [5000], "line_dedup": [5008, 5009], "near_duplicates": [5005], "decontamination": [5006]}
+    assert removed == {
+        "toxicity": [5000],
+        "line_dedup": [5008, 5009],
+        "near_duplicates": [5005],
+        "decontamination": [5006],
+    }
     assert (texts[5001], texts[5002]) == (planted[5001], text_of(11, 50))
     assert {row.doc_id for row in pack(spark, docs, folder).collect()} == set(texts)
 

@@ -35,7 +35,8 @@ def resolve(spark, records):
 def test_urls_of_one_resource_have_one_spelling(spark):
     expected = {
         "<HTTP://Www.A.Example.:80>": "http://www.a.example/",
-        "https://a.example:443/%7eMe/%c3%a9%2f%zz%?b=2&utm_source=x&a=%41#top": "https://a.example/~Me/%C3%A9%2F%zz%?a=A&b=2",
+        "https://a.example:443/%7eMe/%c3%a9%2f%zz%": "https://a.example/~Me/%C3%A9%2F%zz%",
+        "https://a.example/?b=2&utm_source=x&a=%41#top": "https://a.example/?a=A&b=2",
         "https://a.example:80/A?": "https://a.example:80/A",
         "a.example/path": None,
         "": None,
@@ -49,7 +50,10 @@ def test_a_revisit_gets_the_payload_and_updates_only_permitted_headers(spark):
     payload = b"\xff\x00\r\n\r\n" * 300_000
     stored = ['ETag: W/"1"', "Content-Type: image/png", "Vary: a", "Vary: b", "X-Hop: old", "X-Note: café,\r\n  folded"]
     fresh = ['etag: "1"', "Content-Type: text/plain", "Content-Length: 0", "VARY: c", "Connection: x-hop", "X-Hop: new"]
-    records = [record("full", "http://a.example/é", 1, 200, stored, payload), record("again", "HTTP://a.example/é#x", 2, 304, fresh)]
+    records = [
+        record("full", "http://a.example/é", 1, 200, stored, payload),
+        record("again", "HTTP://a.example/é#x", 2, 304, fresh),
+    ]
     (row,) = resolve(spark, records).collect()
     assert (row.outcome, row.original_id, row.payload) == ("resolved", "full", payload)
     assert list(map(": ".join, row.headers)) == [
@@ -71,7 +75,8 @@ def test_outcomes_of_odd_histories(spark):
     }
     records, expected = [None, b"", b"\xff junk"], []
     for name, (stored, fresh, outcome) in cases.items():
-        records += [record(f"{name}-full", f"http://{name}", 1, 200, stored), record(name, f"http://{name}", 2, 304, fresh)] * 2
+        url = f"http://{name}.example"
+        records += [record(f"{name}-full", url, 1, 200, stored), record(name, url, 2, 304, fresh)] * 2
         expected.append((name, outcome, f"{name}-full", b"" if outcome == "resolved" else None))
     url = "http://a.example/"
     records += [
@@ -83,7 +88,8 @@ def test_outcomes_of_odd_histories(spark):
         record("short", url, 7, payload=b"more than is there")[:-12],
         record("", url, 8),
         record("same-digest", url, 9, 304, fields=[f"{PROFILE}identical-payload-digest"]),
-        *(record(name, url, second, 304) for name, second in [("at-once", 5), ("undated", None), ("later", 9), ("", 9)]),
+        *(record(name, url, second, 304) for name, second in {"at-once": 5, "undated": None, "later": 9}.items()),
+        record("", url, 9, 304),
         record("nowhere-full", "", 1),
         record("nowhere", "", 9, 304),
     ]

@@ -48,7 +48,7 @@ def test_unseen_urls_are_judged_by_their_host_and_path(spark, model):
 def test_the_longest_fitting_rule_overrides_the_model(spark, model):
     expected = {
         "HTTP://WWW.News.Example/es/Año?to=http://b/#x": ("www.news.example", "/es/Año", "news.example/es/", "block"),
-        "http://news.example/es/a/very/long/path/1": ("news.example", "/es/a/very/long/path/1", "".join(RULES[2][1:]), "allow"),
+        f"http://news.example{RULES[2].path}": ("news.example", RULES[2].path, "example/es/a/very/long/path", "allow"),
         "http://goodnews.example/es/": ("goodnews.example", "/es/", "example/", "allow"),
         "http://ba-jackpot.example/buy-now/": ("ba-jackpot.example", "/buy-now/", "example/", "allow"),
         "http://tie.test#/a": ("tie.test", "", "tie.test", "block"),
