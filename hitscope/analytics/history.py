@@ -14,8 +14,9 @@ _MOMENT = ["track_id", "fetched_at"]
 
 
 def one_reading_per_moment(readings: DataFrame) -> DataFrame:
-    """Of the readings that have an id, a time and a popularity, the one with the highest ``refresh_id`` at each time."""
-    return greatest_row(readings.dropna(subset=[*_MOMENT, "popularity"]), _MOMENT, ["refresh_id", "genre", "popularity"])
+    """Of the readings with an id, a time and a popularity, the one with the highest ``refresh_id`` at each time."""
+    usable = readings.dropna(subset=[*_MOMENT, "popularity"])
+    return greatest_row(usable, _MOMENT, ["refresh_id", "genre", "popularity"])
 
 
 def track_versions(moments: DataFrame) -> DataFrame:
@@ -26,12 +27,16 @@ def track_versions(moments: DataFrame) -> DataFrame:
     """
     state, before = F.struct("track_id", "genre", "popularity"), F.col("before")
     is_start = ~before.eqNullSafe(state)
-    change = F.when(is_start & (before.track_id == F.col("track_id")), F.col("popularity").cast("long") - before.popularity)
-    marked = last_before(moments, _MOMENT, state, "before").withColumns({"starts": is_start.cast("int"), "change": change})
+    same_track = before.track_id == F.col("track_id")
+    change = F.when(is_start & same_track, F.col("popularity").cast("long") - before.popularity)
+    marked = last_before(moments, _MOMENT, state, "before")
+    marked = marked.withColumns({"starts": is_start.cast("int"), "change": change})
     numbered = running_sums(marked.drop("before", "refresh_id"), _MOMENT, run=F.col("starts"))
     runs = materialize(
         numbered.groupBy("track_id", "run", "genre", "popularity").agg(
-            F.min("fetched_at").alias("valid_from"), F.count("*").alias("reading_count"), F.max("change").alias("change")
+            F.min("fetched_at").alias("valid_from"),
+            F.count("*").alias("reading_count"),
+            F.max("change").alias("change"),
         )
     )
     tracks = materialize(runs.groupBy("track_id").agg(F.min("run").alias("first_run"), F.count("*").alias("runs")))

@@ -88,7 +88,9 @@ def tiers(tracks: DataFrame) -> DataFrame:
 
 
 @in_workspace
-def audio_percentiles(tracks: DataFrame, measures: Sequence[str] = AUDIO_MEASURES, rank_error: float = 0.0) -> DataFrame:
+def audio_percentiles(
+    tracks: DataFrame, measures: Sequence[str] = AUDIO_MEASURES, rank_error: float = 0.0
+) -> DataFrame:
     """The median and upper percentiles of each measure in each genre. Nulls and NaNs are skipped.
 
     They are exact, unless a ``rank_error`` lets them stand that share of the values away from their position.

@@ -118,7 +118,8 @@ def _query(spark: SparkSession, options: Options) -> None:
 
 def _export(spark: SparkSession, options: Options) -> None:
     """Write the whole result of a ready-made query as CSV files in report order."""
-    records = jobs.ordered_export_job(spark, options.data_dir, options.output, registry.queries()[options.name], options.rows)
+    query = registry.queries()[options.name]
+    records = jobs.ordered_export_job(spark, options.data_dir, options.output, query, options.rows)
     print(f"{records.count():,} records were written and read back.")
 
 

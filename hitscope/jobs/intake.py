@@ -46,7 +46,7 @@ def take_in(load: Load, genres: Sequence[str]) -> Intake:
     print_table(load.types, "Inferred schema")
     print_table(load.fields.limit(_RAW_ROWS_SHOWN), f"The first of {load.raw_rows:,} raw rows")
     dropped = (f"{fault}_rows" for fault in FAULTS)
-    print_table(counts.select("scope", "genre_rows", *dropped, "clean_rows"), "Rows per genre, and why some are dropped")
+    print_table(counts.select("scope", "genre_rows", *dropped, "clean_rows"), "Rows per genre, and those dropped")
     print_table(counts.select("scope", *counts.columns[-4:]), "Training and test rows")
     return Intake(split, counts)
 

@@ -29,7 +29,7 @@ class TrackHistory:
         return self._table("versions")
 
     def merge(self, readings: DataFrame) -> None:
-        """Add readings, in any batches, in any order and as often as they come. Only their tracks are worked out anew."""
+        """Add readings, in any batches and order and however often. Only their tracks are worked out anew."""
         with workspace(self._spark), self._stored.new_version() as path:
             moments = materialize(one_reading_per_moment(readings))
             if self._stored.is_empty():
@@ -42,7 +42,8 @@ class TrackHistory:
     def _with_stored(self, new: DataFrame) -> tuple[DataFrame, DataFrame]:
         moments = self._table("moments").unionByName(new)
         touched = materialize(moments.groupBy("track_id").count().join(new.select("track_id").distinct(), "track_id"))
-        moments, versions = (counted_join(rows, touched, ["track_id"], "count", "left") for rows in (moments, self.read()))
+        moments = counted_join(moments, touched, ["track_id"], "count", "left")
+        versions = counted_join(self.read(), touched, ["track_id"], "count", "left")
         redone = materialize(one_reading_per_moment(moments.where("count is not null")))
         moments, versions = (rows.where("count is null").drop("count") for rows in (moments, versions))
         return moments.unionByName(redone), versions.unionByName(track_versions(redone))

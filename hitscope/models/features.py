@@ -85,7 +85,8 @@ def scaling(rows: DataFrame) -> DataFrame:
 
     Those of an indicator follow from its count, so no vector is built and there may be any number of them.
     """
-    measures = per_measure(rows, [], MEASURES, feature_mean=F.avg, deviation=F.stddev_samp).dropna(subset="feature_mean")
+    measures = per_measure(rows, [], MEASURES, feature_mean=F.avg, deviation=F.stddev_samp)
+    measures = measures.where("feature_mean is not null")
     total, share = F.col("total"), F.col("row_count") / F.col("total")
     prefix = F.create_map(*(F.lit(word) for pair in PREFIXES.items() for word in pair))[F.col("attribute")]
     indicators = _value_counts(rows).withColumn("total", rows.agg(F.count("*")).scalar())

@@ -60,8 +60,8 @@ def tune_elastic_net(
     errors, best, winner, test_rmse = [None] * len(settings), None, None, None
     if len(fold_sizes) == folds:
         products = _products_by_fold(training, folds, max_category_values)
-        by_fold = [_held_out_rmse(np.delete(products, fold, 0).sum(0), products[fold], settings) for fold in range(folds)]
-        errors = np.mean(by_fold, axis=0).tolist()
+        others = [np.delete(products, fold, axis=0).sum(axis=0) for fold in range(folds)]
+        errors = np.mean([_held_out_rmse(*pair, settings) for pair in zip(others, products)], axis=0).tolist()
         best = errors.index(min(errors))
         winner = train(training, linear(*settings[best], _REFIT_ITERATIONS))
         test_rmse = metrics(winner.predict(test), ["prediction"]).first().rmse
@@ -109,7 +109,8 @@ def _held_out_rmse(fitted: np.ndarray, held_out: np.ndarray, settings: Sequence[
         for slot in varying:
             pull = covariance[slot, -1] - covariance[slot, :-1] @ weights + variances[slot] * weights[slot]
             shrunk = np.sign(pull) * np.maximum(np.abs(pull) - penalty * mixing * scales[slot], 0)
-            weights[slot] = shrunk / (variances[slot] + penalty * (1 - mixing) * scales[slot] ** 2 / variances[-1] ** 0.5)
+            ridge = penalty * (1 - mixing) * scales[slot] ** 2 / np.sqrt(variances[-1])
+            weights[slot] = shrunk / (variances[slot] + ridge)
         if np.allclose(weights, before, rtol=0, atol=1e-7):
             break
     residual = np.vstack([means[-1] - means[:-1] @ weights, weights, -np.ones(len(settings))])

@@ -35,7 +35,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 @dataclass(frozen=True)
 class Level:
-    """One step of the division: each ``_cell`` is cut along an axis, at its ``_cuts``, into at most ``fanout`` cells."""
+    """One step of the division: each ``_cell`` is cut along an axis, at its ``_cuts``, into up to ``fanout`` cells."""
 
     axis: str
     fanout: int

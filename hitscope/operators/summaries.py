@@ -79,7 +79,7 @@ def continuous_percentiles(
         bands = _count_bands(rows, [*keys, "value_count"])
 
     # An answer that suits a higher percentile and is smaller suits a lower one too, which keeps them in order.
-    answers = (F.min(F.when(F.col("_percent") >= percent, F.col("_answer"))).alias(f"p{percent}") for percent in percents)
+    answers = (F.min(F.when(F.col("_percent") >= least, F.col("_answer"))).alias(f"p{least}") for least in percents)
     return reduce(DataFrame.unionByName, rounds).groupBy(*keys, "value_count").agg(*answers)
 
 

@@ -199,7 +199,8 @@ def test_a_heat_map_without_values_is_drawn_and_no_scratch_table_stays(spark, tm
 def test_a_chart_that_cannot_be_drawn_leaves_its_preview(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(dashboard, "chart_data", lambda *_: 1 / 0)
     sections = [Section("tempi", "Tempi", lambda tracks: tracks.select("genre", "tempo"))]
-    built = dashboard.run(spark, write_export(tmp_path, [listing()]), str(tmp_path), skip_models=True, sections=sections)
+    export = write_export(tmp_path, [listing()])
+    built = dashboard.run(spark, export, str(tmp_path), skip_models=True, sections=sections)
     assert tuples(built.summary, "status", "row_count", "value_max") == [("ok", 1, 120.0)]
     page = Path(built.page_path).read_text("utf-8")
     assert "No chart. ZeroDivisionError" in page and "<td>120</td>" in page

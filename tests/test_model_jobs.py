@@ -63,7 +63,8 @@ def test_cross_validation_matches_fitting_each_fold_apart(spark, data_dirs, tmp_
         return rms(design.predict(held_out, design.elastic_net(setting.penalty, setting.mixing)) - held_out.popularity)
 
     rows = sorted(jobs.model_tuning_job(spark, data_dirs["sf0.001"], str(tmp_path)).collect())
-    assert [row[1:5] for row in rows] == [(p, m, len(training), len(test)) for p in (0.01, 0.1, 1) for m in (0.1, 0.5, 0.9)]
+    assert [row[1:3] for row in rows] == [(penalty, mixing) for penalty in (0.01, 0.1, 1) for mixing in (0.1, 0.5, 0.9)]
+    assert {row[3:5] for row in rows} == {(len(training), len(test))}
     for row in rows[::4]:
         exact = np.mean([error(training[folds != fold], training[folds == fold], row) for fold in range(5)])
         assert row.cv_rmse == pytest.approx(exact, rel=5e-4)
@@ -89,7 +90,8 @@ def test_hit_probabilities_are_those_of_the_exact_minimizer(spark, data_dirs, tm
 
 
 def test_classifier_metrics_count_ties_half(spark):
-    rows = table_of(spark, [(True, 0.8), (True, 0.5), (False, 0.5), (False, 0.1)], "is_hit boolean, hit_probability double")
+    predictions = [(True, 0.8), (True, 0.5), (False, 0.5), (False, 0.1)]
+    rows = table_of(spark, predictions, "is_hit boolean, hit_probability double")
     assert_same_rows(tuples(classifier_metrics(rows)), [(4, 0.5, -math.log(0.8 * 0.5 * 0.5 * 0.9) / 4, 3.5 / 4)])
 
 
@@ -102,7 +104,7 @@ def test_a_catalogue_without_model_rows_gives_empty_results_and_null_errors(spar
         boosting_error_curve hit_classifier_job"""
     expected = dict.fromkeys(without_rows.split(), []) | {
         "popularity_model_job": [(name, 1, 0, 0, 0, 0, None, None, None) for name in names],
-        "deduplicated_model_comparison": [(name, metric, None, 0, 0) for name in names for metric in ("mae", "r2", "rmse")],
+        "deduplicated_model_comparison": [(name, kind, None, 0, 0) for name in names for kind in ("mae", "r2", "rmse")],
         "score_candidates": [(7, False, 3, None)],
         "stream_score_candidates": [(7, False, None)],
     }

@@ -168,6 +168,6 @@ def test_a_model_without_rows_predicts_null(spark):
 
 
 @pytest.mark.parametrize("query", [plans.candidate_one_hot, plans.candidate_feature_vectors, plans.scaler_statistics])
-def test_encoding_without_a_model_takes_any_number_of_categories(spark, data_dirs, nothing_is_small, monkeypatch, query):
+def test_encoding_by_joins_takes_any_number_of_categories(spark, data_dirs, nothing_is_small, monkeypatch, query):
     monkeypatch.setattr(features, "MAX_CATEGORY_VALUES", 1)
     assert_matches_sql(query(spark, data_dirs["awkward"]), query.__name__, data_dirs["awkward"])

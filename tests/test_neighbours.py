@@ -70,7 +70,8 @@ def test_visits_per_probe_stay_level_as_cells_multiply(spark, cells):
         probes = level.descend(probes)
     homes, probes = dict(list(targets.toPandas().groupby("_cell"))), probes.toPandas()
     probes["distance"] = [
-        distances(point[None], homes[cell][AXES].to_numpy()).min() for point, cell in zip(probes[AXES].values, probes._cell)
+        distances(point[None], homes[cell][AXES].to_numpy()).min()
+        for point, cell in zip(probes[AXES].to_numpy(), probes["_cell"])
     ]
     assert len(homes) == cells and max(map(len, homes.values())) <= 600
     assert further_visits(spark.createDataFrame(probes), levels, 1.1).count() < 0.5 * len(probes)

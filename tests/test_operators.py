@@ -161,7 +161,10 @@ def test_equal_rows_do_not_meet_in_one_task(spark, settings, nothing_is_small, c
     settings("spark.sql.adaptive.enabled", "false")
     facts = spark.range(0, 9000, 1, 16).select(F.when(F.col("id") % 9 == 0, F.col("id")).otherwise(1).alias("key"))
     groups = materialize.materialize(facts.groupBy("key").count())
-    joined = joins.counted_join(facts, groups, ["key"], "count") if counted else joins.lookup_join(facts, groups, ["key"])
+    if counted:
+        joined = joins.counted_join(facts, groups, ["key"], "count")
+    else:
+        joined = joins.lookup_join(facts, groups, ["key"])
     rows = joined.select("count", F.spark_partition_id()).collect()
     assert Counter(count for count, _ in rows) == {8000: 8000, 1: 1000}
     assert max(Counter(task for _, task in rows).values()) < 4000

@@ -76,7 +76,10 @@ def test_query_gives_the_result_worked_out_by_hand(spark, folder, name):
 def test_the_only_measure_that_varies_drives_the_hits(spark, folder):
     assert_same_rows(
         tuples(run(spark, "hit_drivers_all_genres", folder).where("rank_in_genre = 1")),
-        [("Pop", "energy", 0.8, 0.35, 0.45 / math.sqrt(0.07), 1), ("Rap", "energy", 0.2, 0.6, -0.4 / math.sqrt(0.08), 1)],
+        [
+            ("Pop", "energy", 0.8, 0.35, 0.45 / math.sqrt(0.07), 1),
+            ("Rap", "energy", 0.2, 0.6, -0.4 / math.sqrt(0.08), 1),
+        ],
     )
 
 
