@@ -6,7 +6,6 @@ import pytest
 from hitscope.llm import decontamination, queries
 from hitscope.llm.decontamination import find_leaks
 from hitscope.operators.materialize import table_of
-from tests.helpers import tuples
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, text_of, with_clashes
 
 QUESTION = (
@@ -70,5 +69,7 @@ def test_the_query_finds_the_passages_that_a_plain_search_does(spark, data_dirs)
         parts = [(item.item_id, part) for item in items.itertuples() for part in parts_of(item.text)]
         return {(doc.doc_id, item_id) for doc in docs.itertuples() for item_id, part in parts if part in doc.text}
 
-    found = set(tuples(queries.benchmark_leaks(spark, data_dirs["sf0.01"]), "doc_id", "item_id"))
+    verdicts = queries.benchmark_leaks(spark, data_dirs["sf0.01"]).collect()
+    assert len(verdicts) == len(docs) and all(row.contaminated == bool(row.leaks) for row in verdicts)
+    found = {(row.doc_id, leak.item_id) for row in verdicts for leak in row.leaks}
     assert set() < holding(lambda text: [text]) <= found <= holding(lambda text: [text[:40], text[40:80], text[-40:]])
