@@ -46,7 +46,7 @@ def train_quality_model(
         spared_texts += spared
         spared_labels += [label] * len(spared)
     measures = _measure(dictionaries, spared_texts)
-    return QualityModel(tuple(dictionaries), calibrate(measures, np.array(spared_labels), sample.positive_share))
+    return QualityModel(tuple(dictionaries), calibrate(measures, np.array(spared_labels), sample.positive_share(0.5)))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

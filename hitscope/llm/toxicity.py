@@ -16,6 +16,8 @@ from hitscope.llm.words import Words, split_at_punctuation, window_hashes
 _BATCH_WORDS = 20_000
 # A word or prefix marks toxicity if toxic documents have it so many times as often as clean ones.
 _MARKER_LIFT = 15
+# The share of toxic documents that is assumed without any labels. It is low, so that nothing is then rejected.
+_PRESUMED_SHARE = 0.1
 
 _SCHEMA = """doc_id long, score double, toxic_words double,
     spans array<struct<start: long, end: long, probability: double>>"""
@@ -133,7 +135,8 @@ def _fit(sample: Sample, tags: np.ndarray, bounds: np.ndarray) -> ToxicityModel:
     ]
     tagger = fit_crf(batches)
     marginals = np.concatenate([tagger.marginals(chains)[0] for chains, _ in batches])
-    return ToxicityModel(tagger, calibrate(_evidence(marginals, bounds), sample.labels, sample.positive_share))
+    calibration = calibrate(_evidence(marginals, bounds), sample.labels, sample.positive_share(_PRESUMED_SHARE))
+    return ToxicityModel(tagger, calibration)
 
 
 def _evidence(marginals: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -18,10 +18,9 @@ class Sample:
     labels: np.ndarray
     class_sizes: tuple[int, int]
 
-    @property
-    def positive_share(self) -> float:
-        """The share of label 1 among all labelled documents, kept away from 0 and 1."""
-        return (self.class_sizes[1] + 0.5) / (sum(self.class_sizes) + 1)
+    def positive_share(self, guess: float) -> float:
+        """The share of label 1 among all labelled documents, where a ``guess`` counts as one more document."""
+        return (self.class_sizes[1] + guess) / (sum(self.class_sizes) + 1)
 
 
 @dataclass(frozen=True)

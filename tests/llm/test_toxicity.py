@@ -86,7 +86,7 @@ def test_odd_rows_are_each_scored(spark, model):
     assert tag_toxicity(documents(spark, []), model).collect() == []
 
 
-@pytest.mark.parametrize(("labels", "prior"), [([], 0.5), ([(-1, 0), (-2, None), (None, 1)], 0.25)])
+@pytest.mark.parametrize(("labels", "prior"), [([], 0.1), ([(-1, 0), (-2, None), (None, 1)], 0.05)])
 def test_without_both_labels_every_text_gets_the_prior(spark, labels, prior):
     docs = documents(spark, ODD_ROWS)
     tagged = tag_toxicity(docs, train_from_documents(docs, table_of(spark, labels, "doc_id long, label int"))).collect()
