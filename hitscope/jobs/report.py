@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hitscope.jobs.printing import print_table
 from hitscope.operators.concurrency import run_together
-from hitscope.operators.materialize import in_workspace
+from hitscope.operators.materialize import workspace
 from hitscope.operators.ranking import number_summary
 
 _PERCENTILE_COLUMNS = ("p50", "p75", "p90")
@@ -30,7 +30,6 @@ class Section:
         return [F.desc(name) if name in self.descending else F.asc(name) for name in self.order_by]
 
 
-@in_workspace
 def run_sections(tracks: DataFrame, sections: Sequence[Section]) -> DataFrame:
     """Compute each section once, print them in order, and return one row for every cell.
 
@@ -44,7 +43,8 @@ def run_sections(tracks: DataFrame, sections: Sequence[Section]) -> DataFrame:
 
 
 def _compute(section: Section, tracks: DataFrame) -> DataFrame:
-    return number_summary(section.build(tracks), section.order(), "row_no")
+    with workspace(tracks.sparkSession) as keep:
+        return keep(number_summary(section.build(tracks), section.order(), "row_no"))
 
 
 def _print(section: Section, table: DataFrame) -> None:

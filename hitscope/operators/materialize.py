@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import NamedTuple
-from weakref import WeakKeyDictionary
+from weakref import WeakKeyDictionary, WeakSet
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -29,6 +29,7 @@ class Size(NamedTuple):
 
 
 _sizes: WeakKeyDictionary[DataFrame, Size] = WeakKeyDictionary()
+_in_memory: WeakSet[DataFrame] = WeakSet()
 _workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
 
 
@@ -44,7 +45,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -103,7 +104,7 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
 
     def keep(result: DataFrame) -> DataFrame:
         with _writing_to(outer):
-            return materialize(result)
+            return result if result in _in_memory else materialize(result)
 
     with temporary_folder(spark, "work") as folder, _writing_to(folder):
         yield keep
@@ -124,8 +125,18 @@ def table_of(spark: SparkSession, rows: Iterable[Sequence], schema: str | Struct
     """Turn a few Python rows into a DataFrame that lives in the JVM and needs no Python worker to be read."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], to_arrow_schema(fields))
-    local = spark.createDataFrame(table, fields).coalesce(1)
+    return _hold(spark, table, fields)
+
+
+def hold_in_memory(rows: DataFrame) -> DataFrame:
+    """Collect rows whose size has been checked into such a DataFrame."""
+    return _hold(rows.sparkSession, rows.toArrow(), rows.schema)
+
+
+def _hold(spark: SparkSession, table: pa.Table, schema: StructType) -> DataFrame:
+    local = spark.createDataFrame(table, schema).coalesce(1)
     _sizes[local] = Size(table.num_rows, table.nbytes)
+    _in_memory.add(local)
     return local
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitscope.operators.joins import null_safe_join
-from hitscope.operators.materialize import SMALL_BYTES, is_small, materialize, pin, size_of
+from hitscope.operators.materialize import SMALL_BYTES, hold_in_memory, is_small, materialize, pin, size_of
 from hitscope.operators.slices import SLICE, Order, in_slices
 
 
@@ -32,7 +32,8 @@ def number_summary(summary: DataFrame, order: Order, name: str, within: Sequence
     """Number all rows of a result in a leading column: in one task if it passes the size check, else in many."""
     summary = pin(summary)
     if is_small(summary):
-        return summary.select(F.row_number().over(Window.partitionBy(*within).orderBy(*order)).alias(name), "*")
+        number = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
+        return hold_in_memory(summary.select(number.alias(name), "*"))
     return number_rows(summary, order, {name: within}).select(F.col(name).cast("int"), *summary.columns)
 
 
