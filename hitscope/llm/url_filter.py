@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from hitscope.operators.materialize import pin, size_of, workspace
 
 GRAM_SIZES = (3, 4, 5)
+_LEAST_ENERGY = 1e-3
 
 
 class Rule(NamedTuple):
@@ -39,26 +40,16 @@ class UrlModel:
         return F.aggregate(features, F.lit(0.0), lambda total, feature: total + weights[feature.slot] * feature.value)
 
 
-def train_url_model(labelled: DataFrame, slots: int = 2**14, ridge: float = 1e-4, steps: int = 20) -> UrlModel:
+def train_url_model(labelled: DataFrame, slots: int = 2**14, ridge: float = 1e-5, steps: int = 14) -> UrlModel:
     """Fit the model to all rows of ``labelled`` (``url``, ``label``: 1 block, 0 allow), with one aggregate a step.
 
-    The descent takes Barzilai-Borwein steps and returns the weights with the least penalised log loss. Rows with other
-    or null labels are ignored, and repeated rows count again. Without rows every score is 0.5, which allows.
+    Rows with other or null labels are ignored, and repeated rows count again. Without rows every score is 0.5, which
+    allows.
     """
-    weights = best = [0.0] * (slots + 1)
     rows = labelled.where(F.col("label").isin(0, 1)).select(F.col("label").cast("int"), *_host_and_path(F.col("url")))
     with workspace(labelled.sparkSession):
         examples = pin(rows.select("label", _features(slots).alias("features")))
-        least_loss, rate, previous = math.inf, 1.0, None
-        for _ in range(steps if size_of(examples).rows else 0):
-            loss, slope = _loss_and_slope(examples, weights, ridge)
-            if loss < least_loss:
-                least_loss, best = loss, weights
-            if previous is not None:
-                change = [before - after for before, after in zip(previous, slope)]
-                rate *= _dot(previous, change) / (_dot(change, change) or math.inf)
-            weights, previous = [weight - rate * pull for weight, pull in zip(weights, slope)], slope
-    return UrlModel(best)
+        return UrlModel(_descend(examples, [0.0] * (slots + 1), ridge, steps if size_of(examples).rows else 0))
 
 
 def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), threshold: float = 0.5) -> DataFrame:
@@ -111,6 +102,26 @@ def _probability(logit: Column) -> Column:
     return 1 / (1 + F.exp(-logit))
 
 
+def _descend(examples: DataFrame, weights: list[float], ridge: float, steps: int) -> list[float]:
+    """Take Barzilai-Borwein steps, longer ones for rare slots, and return the weights with the least loss."""
+    energy = F.sum(F.col("value") ** 2) / size_of(examples).rows
+    energies = dict(examples.select(F.inline("features")).groupBy("slot").agg(energy).collect())
+
+    def stretched(vector: list[float]) -> list[float]:
+        return [value / math.sqrt(energies.get(slot, 0) + _LEAST_ENERGY) for slot, value in enumerate(vector)]
+
+    least_loss, best, rate, previous = math.inf, weights, 1.0, None
+    for _ in range(steps):
+        loss, slope = _loss_and_slope(examples, weights, ridge)
+        if loss < least_loss:
+            least_loss, best = loss, weights
+        if previous is not None:
+            change = [before - after for before, after in zip(previous, slope)]
+            rate *= abs(_dot(previous, stretched(change))) / (_dot(change, stretched(change)) or math.inf)
+        weights, previous = [weight - rate * pull for weight, pull in zip(weights, stretched(slope))], slope
+    return best
+
+
 def _loss_and_slope(examples: DataFrame, weights: list[float], ridge: float) -> tuple[float, list[float]]:
     logit, label = F.col("logit"), F.col("label")
     log_loss = F.log1p(F.exp(-F.abs(logit))) + F.greatest(logit, F.lit(0.0)) - label * logit
