@@ -47,7 +47,9 @@ def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), k
     """
     docs = one_row_per_id(docs.drop("dropped_lines"))
     dropped = F.col("dropped_lines")
-    return docs.join(_recurring_lines(texts_of(docs), tree, keep_first), "doc_id", "left").withColumns(
+    # The list of losses grows with the corpus, so it is never broadcast. A hash join spares sorting the texts.
+    losses = _recurring_lines(texts_of(docs), tree, keep_first).hint("shuffle_hash")
+    return docs.join(losses, "doc_id", "left").withColumns(
         {
             "text": F.when(dropped.isNull(), F.col("text")).otherwise(_without_lines(F.col("text"), dropped)),
             "dropped_lines": F.coalesce(dropped, F.array().cast("array<int>")),
