@@ -7,6 +7,8 @@ that it matched, where its candidates pass the length, positional and suffix fil
 verified once, in the cell of its smaller set. No pair leaves a task: only link counts and a spanning forest do.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,6 +24,9 @@ from hitscope.operators.materialize import in_workspace, materialize, materializ
 
 _SET_COLUMNS = ("doc_id", "size", "copies", "tokens", "counts", "rests")
 _SUFFIX_PIVOTS = np.array([0.25, 0.5, 0.75])
+_LEAST_USEFUL_CELL = 2**13
+# The prefix index has one row for a street of neighbouring cells, with a bit for each cell.
+_STREET_CELLS = 64
 
 
 @in_workspace
@@ -32,7 +37,7 @@ def jaccard_join(
 
     Returns, per document: ``doc_id``, ``n_shingles``, ``component_id`` (the least id that links reach) and ``n_links``
     (the other documents that it is linked with, copies included). Words are runs of anything but ASCII white space,
-    with A to Z in lower case, and shingles are compared by 64-bit hashes. The last two arguments size the work of one
+    with A to Z in lower case, and shingles are compared by 64-bit hashes. The last two arguments bound the work of one
     task and do not change the result.
 
     A text with fewer words than a shingle is one shingle. Null texts and texts without words link with nothing. Rows
@@ -45,9 +50,14 @@ def jaccard_join(
     classes = summaries.where("size > 0").groupBy("fingerprint", "size")
     classes = materialize(classes.agg(F.min("doc_id").alias("leader"), F.count("*").alias("copies")))
     leaders = classes.select(F.col("leader").alias("doc_id"), "size", "copies")
-    sets = materialize(ordered_sets(texts, summaries, leaders, shingling))
-
-    linked = materialize(_link(_settle(sets, cell_tokens), percent, cell_tokens))
+    sets = ordered_sets(texts, summaries, leaders, shingling)
+    sets, measured = materialize_observing(sets, load=F.sum(F.size("tokens")))
+    load = measured["load"] or 0
+
+    # A group of near copies in k cells is compared in k * k tasks, so cells this small can keep every reducer busy.
+    fair_share = load / math.sqrt(shuffle_width(docs.sparkSession))
+    cell_tokens = min(cell_tokens, max(math.ceil(fair_share), _LEAST_USEFUL_CELL))
+    linked = materialize(_link(_settle(sets, load, cell_tokens), percent, cell_tokens))
     components = connected_components(linked.select("leader", "root")).withColumnRenamed("node", "leader")
     links = linked.groupBy("leader").agg(F.sum("links").alias("links"))
     classes = classes.join(links, "leader", "left").where("copies > 1 or links > 0").join(components, "leader", "left")
@@ -59,11 +69,10 @@ def jaccard_join(
     )
 
 
-def _settle(sets: DataFrame, cell_tokens: int) -> DataFrame:
-    """Give each set its ``cell``. Crowded homes are split over several cells, and small ones share a cell."""
-    homes = sets.groupBy("home").agg(F.sum(F.size("tokens")).alias("load"))
-    homes, measured = materialize_observing(homes, load=F.sum("load"))
-    cells = max(shuffle_width(sets.sparkSession), 4 * (measured["load"] or 0) // cell_tokens)
+def _settle(sets: DataFrame, load: int, cell_tokens: int) -> DataFrame:
+    """Give each set its ``cell``. Crowded homes are split over neighbouring cells, and small ones share a cell."""
+    homes = materialize(sets.groupBy("home").agg(F.sum(F.size("tokens")).alias("load")))
+    cells = max(shuffle_width(sets.sparkSession), 4 * load // cell_tokens)
     block = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("load") / cell_tokens))
     cell = F.pmod(F.pmod("home", F.lit(cells)) + block, F.lit(cells))
     return materialize(counted_join(sets, homes, ["home"], "load").select(cell.alias("cell"), *_SET_COLUMNS))
@@ -78,12 +87,21 @@ def _visits(sets: DataFrame, percent: int) -> DataFrame:
         return sets.select("cell", "doc_id", "size", F.size("tokens").alias("load"), F.inline(entries))
 
     size, smallest = F.col("size"), F.col("smallest")
-    index = prefixes(size * (2 * percent) / (100 + percent)).groupBy("token", "cell")
-    index = index.agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
+    street, house = F.floor(F.col("cell") / _STREET_CELLS), (F.col("cell") % _STREET_CELLS).cast("int")
+    index = prefixes(size * (2 * percent) / (100 + percent)).groupBy("token", street.alias("street"))
+    index = index.agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), house)).alias("houses"),
+        F.min("size").alias("smallest"),
+        F.max("size").alias("largest"),
+    )
     matches = prefixes(size * percent / 100).drop("cell").join(index, "token")
     long_enough = (smallest <= size) & (100 * F.col("largest") >= percent * size)
     early_enough = (100 + percent) * F.col("rest") >= percent * (size + smallest)
-    return matches.where(long_enough & early_enough).select("doc_id", "cell", "load").distinct()
+    streets = matches.where(long_enough & early_enough).groupBy("doc_id", "load", "street")
+    streets = streets.agg(F.bit_or("houses").alias("houses"))
+    houses = F.filter(F.sequence(F.lit(0), F.lit(_STREET_CELLS - 1)), lambda house: F.bit_get("houses", house) == 1)
+    cells = F.transform(houses, lambda house: F.col("street") * _STREET_CELLS + house)
+    return streets.select("doc_id", "load", F.explode(cells).alias("cell"))
 
 
 def _link(sets: DataFrame, percent: int, cell_tokens: int) -> DataFrame:
