@@ -131,8 +131,9 @@ def train_all(
     def fit(regressor: Estimator) -> PopularityModel:
         if isinstance(regressor, GBTRegressor):
             # Trees need no scaling. Without the checkpoint, each of their hundreds of jobs would ship the whole plan.
-            dealt = rows.repartition(_boosting_partitions(spark, row_count))
-            vectors = checkpoint(encoder.transform(dealt).select("label", "raw_features"))
+            dealt = encoder.transform(rows.repartition(_boosting_partitions(spark, row_count)))
+            # Without their metadata, indicators are split like any number, which works for any number of rows.
+            vectors = checkpoint(dealt.select("label", "raw_features").withMetadata("raw_features", {}))
             stages = [*encoder.stages, regressor.fit(vectors, {regressor.featuresCol: "raw_features"})]
         else:
             scaled = with_scaling(encoder, rows)

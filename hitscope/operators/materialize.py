@@ -66,7 +66,7 @@ def pin(rows: DataFrame) -> DataFrame:
     row_bytes = sum(map(_value_bytes, rows.schema), F.lit(0).cast("long"))
     stored, measured = materialize_observing(rows, count=F.count("*"), bytes=F.sum(row_bytes))
     size = Size(measured["count"], measured["bytes"] or 0)
-    if _passes(rows.sparkSession, size):
+    if passes_size_check(rows.sparkSession, size):
         stored = stored.coalesce(1)
     _sizes[stored] = size
     return stored
@@ -79,7 +79,12 @@ def size_of(pinned: DataFrame) -> Size:
 
 def is_small(pinned: DataFrame) -> bool:
     """Tell whether a result of ``pin`` or ``table_of`` passes the size check."""
-    return _passes(pinned.sparkSession, size_of(pinned))
+    return passes_size_check(pinned.sparkSession, size_of(pinned))
+
+
+def passes_size_check(spark: SparkSession, size: Size) -> bool:
+    """Tell whether so many rows and bytes may be broadcast."""
+    return size.rows <= int(spark.conf.get(SMALL_ROWS_SETTING, str(SMALL_ROWS))) and size.bytes <= SMALL_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -149,10 +154,6 @@ def _writing_to(folder: str | None) -> Iterator[None]:
         _workspace.reset(token)
 
 
-def _passes(spark: SparkSession, size: Size) -> bool:
-    return size.rows <= int(spark.conf.get(SMALL_ROWS_SETTING, str(SMALL_ROWS))) and size.bytes <= SMALL_BYTES
-
-
 def _value_bytes(field: StructField) -> Column | int:
     if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, (StringType, BinaryType)):
         return 8

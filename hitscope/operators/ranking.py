@@ -5,8 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitscope.operators.joins import null_safe_join
-from hitscope.operators.materialize import SMALL_BYTES, hold_in_memory, is_small, materialize, pin, size_of
+from hitscope.operators.joins import null_safe_join, shuffle_width
+from hitscope.operators.materialize import Size, hold_in_memory, is_small, materialize, passes_size_check, pin, size_of
 from hitscope.operators.slices import SLICE, Order, in_slices
 
 
@@ -44,8 +44,8 @@ def number_rows(rows: DataFrame, order: Order, scopes: Mapping[str, Sequence[str
     are cut into even slices of ``order`` and counted within their slice. A running sum over the slice sizes then gives
     the number that each slice starts from, so no task ever sees a whole group.
 
-    The offsets of all scopes form one narrow table, which is broadcast after a check of its bytes. Beyond that it is
-    joined as it is: the slice is part of the key, so the key is balanced and needs no salt.
+    The offsets of all scopes form one narrow table, which is broadcast if it passes the size check with each slice
+    counted as one row. Beyond that it is joined as it is: the slice is part of the key, so the key needs no salt.
     """
     sliced = in_slices(rows, order)
     for name, scope in scopes.items():
@@ -62,5 +62,6 @@ def number_rows(rows: DataFrame, order: Order, scopes: Mapping[str, Sequence[str
         for name, scope in scopes.items()
     ]
     offsets = pin(cells.select(*keys, *shifts))
-    numbered = null_safe_join(sliced, F.broadcast(offsets) if size_of(offsets).bytes <= SMALL_BYTES else offsets, keys)
+    fits = passes_size_check(rows.sparkSession, Size(shuffle_width(rows.sparkSession), size_of(offsets).bytes))
+    numbered = null_safe_join(sliced, F.broadcast(offsets) if fits else offsets, keys)
     return numbered.select(*rows.columns, *((F.col(name) + F.col(f"_shift_{name}")).alias(name) for name in scopes))

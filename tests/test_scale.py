@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from hitscope.operators import joins, ranking
+from hitscope.operators import joins
 from hitscope.plans import registry
 from tests.helpers import assert_matches_sql, plan_of
 
@@ -17,6 +17,7 @@ QUERIES = registry.queries()
         "artist_scorecard",
         "baseline_metrics",
         "candidate_hit_fit",
+        "catalog_ranking",
         "category_index",
         "chart_heatmap_cells",
         "genre_overlap",
@@ -66,9 +67,9 @@ def test_row_by_row_work_does_not_shuffle(spark, data_dirs, name):
 
 
 @pytest.mark.parametrize("offsets_fit", [True, False])
-def test_a_ranking_joins_its_offsets_once_and_unsalted(spark, data_dirs, nothing_is_small, monkeypatch, offsets_fit):
+def test_a_ranking_joins_its_offsets_once_and_unsalted(spark, data_dirs, request, offsets_fit):
     if not offsets_fit:
-        monkeypatch.setattr(ranking, "SMALL_BYTES", 0)
+        request.getfixturevalue("nothing_is_small")
     result = QUERIES["catalog_ranking"](spark, data_dirs["awkward"])
     plan = plan_of(result)
     assert re.findall(r"\w+Join", plan) == ["BroadcastHashJoin" if offsets_fit else "SortMergeJoin"]
