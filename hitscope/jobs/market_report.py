@@ -6,8 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from hitscope.analytics import catalog, hits, market, moods, thresholds
-from hitscope.jobs.common import open_catalog
-from hitscope.jobs.report import Section, run_sections
+from hitscope.jobs.report import Section, run_report
 from hitscope.policy import CUTOFFS, Cutoff
 from hitscope.sources.csv_exports import DOUBLED_QUOTE, read_exports
 
@@ -21,7 +20,7 @@ def run(
     listings = read_exports(spark, csv_path, escape)
     print(f"Market report for {csv_path}")
     listings.printSchema()
-    return run_sections(open_catalog(listings), [_COUNTS, *sections(cutoffs)])
+    return run_report(listings, [_COUNTS, *sections(cutoffs)])
 
 
 def sections(cutoffs: Mapping[str, Cutoff] = CUTOFFS) -> list[Section]:

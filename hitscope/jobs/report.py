@@ -7,6 +7,8 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hitscope.analytics.catalog import deduplicate
+from hitscope.jobs.common import VIEW, open_catalog
 from hitscope.jobs.printing import print_table
 from hitscope.operators.concurrency import run_together
 from hitscope.operators.materialize import workspace
@@ -36,16 +38,27 @@ def run_sections(tracks: DataFrame, sections: Sequence[Section]) -> DataFrame:
     A cell is addressed by ``section``, ``row_no`` and ``column_name``. Text is in ``text_value``, percentiles are in
     ``estimate`` and other numbers in ``number_value``, so that two runs of a report can be stored and compared.
     """
-    tables = run_together(tracks.sparkSession, (partial(_compute, section, tracks) for section in sections))
-    for section, table in zip(sections, tables):
-        _print(section, table)
-    return reduce(DataFrame.union, map(_cells, sections, tables))
+    with workspace(tracks.sparkSession) as keep:
+        return _present(tracks, sections, keep)
 
 
-def _compute(section: Section, tracks: DataFrame) -> DataFrame:
-    with workspace(tracks.sparkSession) as keep:
+def run_report(listings: DataFrame, sections: Sequence[Section]) -> DataFrame:
+    """Deduplicate once and run the sections. The stored tracks are then released, and the view reads the listings."""
+    with workspace(listings.sparkSession) as keep:
+        cells = _present(open_catalog(listings), sections, keep)
+    deduplicate(listings).createOrReplaceTempView(VIEW)
+    return cells
+
+
+def _present(tracks: DataFrame, sections: Sequence[Section], keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def compute(section: Section) -> DataFrame:
         return keep(number_summary(section.build(tracks), section.order(), "row_no"))
 
+    tables = run_together(tracks.sparkSession, (partial(compute, section) for section in sections))
+    for section, table in zip(sections, tables):
+        _print(section, table)
+    return reduce(DataFrame.union, map(_cells, sections, tables))
+
 
 def _print(section: Section, table: DataFrame) -> None:
     print(f"\n== {section.title} ==")

@@ -6,8 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from hitscope.analytics import artists, hits, similarity, thresholds
-from hitscope.jobs.common import open_catalog
-from hitscope.jobs.report import Section, run_sections
+from hitscope.jobs.report import Section, run_report
 from hitscope.policy import CUTOFFS, SLEEPER_BELOW, SLEEPER_GENRE, TOP_KEYS, Cutoff
 from hitscope.sources.csv_exports import DOUBLED_QUOTE, read_exports
 
@@ -19,7 +18,7 @@ def run(
 ) -> DataFrame:
     """Print the report for the CSV exports at ``csv_path`` and return its cells."""
     print(f"Talent report for {csv_path}")
-    return run_sections(open_catalog(read_exports(spark, csv_path, escape)), sections(cutoffs))
+    return run_report(read_exports(spark, csv_path, escape), sections(cutoffs))
 
 
 def sections(cutoffs: Mapping[str, Cutoff] = CUTOFFS) -> list[Section]:
