@@ -69,9 +69,20 @@ def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     This goes before a join, so that wide rows do not travel in vain. It is a Bloom filter that sets three bits of one
     word for each key. At most ``SIEVE_WORDS`` words are broadcast; with over ten million keys it lets many rows pass.
     """
-    word, bits = bloom_bits(F.xxhash64(*keys), min(wanted.count() // 4 + 1, SIEVE_WORDS))
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    return rows.join(F.broadcast(words), [word == F.col("_word"), F.col("_bits").bitwiseAND(bits) == bits], "semi")
+    return rows.join(*_bloom_filter(wanted, keys), "semi")
+
+
+def anti_join(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a wide table whose keys are not ``unwanted``.
+
+    These keys are broadcast if they pass the size check. Otherwise the table is read twice, and only the rows that a
+    ``sieve`` cannot clear are shuffled.
+    """
+    unwanted = pin(unwanted.select(*keys))
+    if is_small(unwanted):
+        return rows.join(F.broadcast(unwanted), list(keys), "anti")
+    bloom = _bloom_filter(unwanted, keys)
+    return rows.join(*bloom, "semi").join(unwanted, list(keys), "anti").unionByName(rows.join(*bloom, "anti"))
 
 
 def bloom_bits(code: Column, word_count: int) -> tuple[Column, Column]:
@@ -97,6 +108,13 @@ def attach_list(rows: DataFrame, items: DataFrame, name: str) -> tuple[DataFrame
     return lookup_join(rows, blocks, ["_block"]).drop("_block"), block_count
 
 
+def _bloom_filter(members: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[Column]]:
+    """The words of the filter, and the join condition under which a row may be a member."""
+    word, bits = bloom_bits(F.xxhash64(*keys), min(members.count() // 4 + 1, SIEVE_WORDS))
+    words = members.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return F.broadcast(words), [word == F.col("_word"), F.col("_bits").bitwiseAND(bits) == bits]
+
+
 def _salted(facts: DataFrame, lookup: DataFrame, salts: Column) -> tuple[DataFrame, DataFrame]:
     """Salt facts by their partition, which parts even equal rows and sends a rerun task's rows to the same places."""
     return (

@@ -177,6 +177,11 @@ def test_a_sieve_loses_no_wanted_row(spark, monkeypatch, words, most):
     assert passed >= set(range(0, 20_000, 50)) and len(passed) < most
 
 
+def test_an_anti_join_drops_exactly_the_unwanted_rows(spark, either_size):
+    kept = joins.anti_join(spark.range(5000), spark.range(0, 9000, 3).union(spark.range(3)), ["id"])
+    assert tuples(kept) == [(number,) for number in range(3, 5000) if number % 3]
+
+
 def test_windows_run_across_slices(scores, score_table, settings):
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
     summed = running_sums(score_table, ["id"], total=F.col("score"))
