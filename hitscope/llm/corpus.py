@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hitscope.operators.materialize import broadcast_if_small, pin, size_of
 from hitscope.sources.files import qualified, scratch_folder, write_bytes
@@ -56,7 +57,9 @@ def unique_texts(docs: DataFrame) -> DataFrame:
     return one_row_per_id(texts_of(docs))
 
 
-def map_chunks(rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+def map_chunks(
+    rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType
+) -> DataFrame:
     """Apply a function to chunks of whole rows that hold about ``CHUNK_BYTES`` of ``text`` each."""
     ship_package(rows.sparkSession)
     return rows.mapInArrow(lambda batches: map(function, chunks(batches)), schema)
@@ -65,7 +68,7 @@ def map_chunks(rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBa
 def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into non-empty chunks whose ``text`` exceeds ``size`` bytes by less than their last row."""
     for batch in batches:
-        lengths = pc.binary_length(batch["text"]).to_numpy()
+        lengths = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         _, firsts = np.unique((np.cumsum(lengths) - lengths) // size, return_index=True)
         for first, end in pairwise([*firsts, len(batch)]):
             yield batch.slice(first, end - first)

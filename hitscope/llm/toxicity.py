@@ -88,6 +88,22 @@ def tag_toxicity(docs: DataFrame, model: ToxicityModel, span_threshold: float =
     return map_chunks(texts_of(docs), tag, _SCHEMA)
 
 
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose score in ``tag_toxicity`` is below the threshold.
+
+    Each row is judged where it is read, so this needs neither a join nor a shuffle. A null text is judged as empty.
+    """
+    ship_package(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep_clean(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        words = split_at_punctuation(chunk["text"].fill_null(""))
+        marginals, _ = shared.value.tagger.marginals(Chains.of(words))
+        return chunk.filter(shared.value.calibration(_evidence(marginals, words.bounds)) < threshold)
+
+    return map_chunks(docs, keep_clean, docs.schema)
+
+
 def _words_of(texts: Sequence[str]) -> Words:
     return split_at_punctuation(pa.array(texts, pa.large_string()))
 

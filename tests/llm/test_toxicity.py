@@ -11,8 +11,9 @@ from hypothesis import strategies as st
 
 from hitscope.llm import queries
 from hitscope.llm.crf import forward_backward
-from hitscope.llm.toxicity import tag_toxicity, train_from_documents, train_from_spans
+from hitscope.llm.toxicity import drop_toxic, tag_toxicity, train_from_documents, train_from_spans
 from hitscope.operators.materialize import table_of
+from tests.helpers import tuples
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, text_of
 
 # Mock insults, made up for the tests.
@@ -86,6 +87,11 @@ def test_odd_rows_are_each_scored(spark, model):
     assert tag_toxicity(documents(spark, []), model).collect() == []
 
 
+def test_dropping_toxic_rows_leaves_the_others_unchanged(spark, model):
+    kept = drop_toxic(documents(spark, [(1, insulting(2000)[0]), *ODD_ROWS]), model)
+    assert tuples(kept) == tuples(documents(spark, ODD_ROWS))
+
+
 @pytest.mark.parametrize(("labels", "prior"), [([], 0.1), ([(-1, 0), (-2, None), (None, 1)], 0.05)])
 def test_without_both_labels_every_text_gets_the_prior(spark, labels, prior):
     docs = documents(spark, ODD_ROWS)
