@@ -13,6 +13,8 @@ from hitscope.llm.words import Words
 
 FEATURE_BITS = 20
 PREFIX_SIZES = range(4, 9)
+# So many of the leading kinds of feature describe the word itself, and not its neighbours.
+OWN_FEATURES = 1 + len(PREFIX_SIZES)
 _LOGIT_LIMIT = 40
 
 
@@ -58,7 +60,7 @@ def fit_crf(batches: list[tuple[Chains, np.ndarray]], steps: int = 300, rate: fl
         return model
     model.bias = np.log(tagged / (total - tagged + 1))
     squares, shared_squares = np.ones(2**FEATURE_BITS), np.ones(2)
-    used = [np.flatnonzero(np.bincount(chains.features.ravel())) for chains, _ in batches]
+    used = [np.flatnonzero(np.bincount(chains.features.ravel())).astype(np.int32) for chains, _ in batches]
     for step in range(steps):
         (chains, tags), seen = batches[step % len(batches)], used[step % len(batches)]
         single, paired = model.marginals(chains)

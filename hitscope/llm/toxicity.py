@@ -1,19 +1,20 @@
 """Toxic spans and toxic documents, found by a conditional random field over the words of each text."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from hitscope.llm.arrays import bounds_of, list_array, mix, owners_of, ranges, sums
-from hitscope.llm.corpus import map_chunks, ship_package, texts_of
-from hitscope.llm.crf import PREFIX_SIZES, Chains, Crf, fit_crf
+from hitscope.llm.arrays import bounds_of, list_array, mix, owners_of, sums
+from hitscope.llm.corpus import chunks, map_chunks, ship_package, texts_of
+from hitscope.llm.crf import FEATURE_BITS, OWN_FEATURES, Chains, Crf, fit_crf
 from hitscope.llm.training import Calibration, Sample, calibrate, labelled_sample
 from hitscope.llm.words import Words, split_at_punctuation, window_hashes
 
-_BATCH_WORDS = 20_000
+_BATCH_BYTES = 100_000
 # A word or prefix marks toxicity if toxic documents have it so many times as often as clean ones.
 _MARKER_LIFT = 15
 # The share of toxic documents that is assumed without any labels. It is low, so that nothing is then rejected.
@@ -36,16 +37,17 @@ def train_from_spans(examples: Sequence[tuple[str | None, Sequence[tuple[int, in
 
     A word that overlaps a span is toxic, and so is a text with such a word. A null text counts as empty.
     """
-    texts = [text or "" for text, _ in examples]
-    words = _words_of(texts)
-    every = np.arange(len(words.starts))
-    _, starts, ends = words.char_spans(every, every)
-    tags = np.zeros(len(every), bool)
-    for (_, spans), first, last in zip(examples, words.bounds, words.bounds[1:]):
-        for start, end in spans:
-            tags[first:last] |= (starts[first:last] < end) & (ends[first:last] > start)
-    labels = np.sign(sums(tags.astype(int), words.bounds))
-    return _fit(Sample(texts, labels, (len(labels) - labels.sum(), labels.sum())), tags, words.bounds)
+    texts, tags, labels = [text or "" for text, _ in examples], [], []
+    annotations = iter(spans for _, spans in examples)
+    for words in _batches(texts):
+        every = np.arange(len(words.starts))
+        _, starts, ends = words.char_spans(every, every)
+        tags.append(np.zeros(len(every), bool))
+        for (first, last), spans in zip(pairwise(words.bounds), annotations):
+            for start, end in spans:
+                tags[-1][first:last] |= (starts[first:last] < end) & (ends[first:last] > start)
+            labels.append(int(tags[-1][first:last].any()))
+    return _fit(Sample(texts, np.array(labels, int), (labels.count(0), labels.count(1))), tags)
 
 
 def train_from_documents(
@@ -58,8 +60,7 @@ def train_from_documents(
     explains. Without both labels nothing is tagged, and every text gets the share of toxic documents.
     """
     sample = _without_near_copies(labelled_sample(docs, labels, max_rows_per_class, max_bytes_per_class))
-    words = _words_of(sample.texts)
-    return _fit(sample, _marker_tags(words, sample.labels), words.bounds)
+    return _fit(sample, _marker_tags(sample))
 
 
 def tag_toxicity(docs: DataFrame, model: ToxicityModel, span_threshold: float = 0.5) -> DataFrame:
@@ -104,55 +105,59 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return map_chunks(docs, keep_clean, docs.schema)
 
 
-def _words_of(texts: Sequence[str]) -> Words:
-    return split_at_punctuation(pa.array(texts, pa.large_string()))
+def _batches(texts: Sequence[str]) -> Iterator[Words]:
+    """The words of a few texts at a time, which keeps the arrays of training small."""
+    for chunk in chunks([pa.record_batch({"text": pa.array(texts, pa.large_string())})], _BATCH_BYTES):
+        yield split_at_punctuation(chunk["text"])
 
 
 def _without_near_copies(sample: Sample) -> Sample:
     """Drop texts that mostly repeat earlier ones, lest every rare word of a much copied toxic text look toxic."""
-    words = _words_of(sample.texts)
-    first_words, shingles = window_hashes(words.hashes(), words.bounds, 5)
-    order = np.argsort(shingles, kind="stable")
-    texts, shingles = owners_of(words.bounds)[first_words][order], shingles[order]
-    borrowed = texts[texts != texts[np.searchsorted(shingles, shingles)]]
-    kept = np.flatnonzero(2 * np.bincount(borrowed, minlength=len(sample.texts)) <= np.diff(words.bounds))
-    return Sample([sample.texts[text] for text in kept], sample.labels[kept], sample.class_sizes)
-
-
-def _marker_tags(words: Words, labels: np.ndarray) -> np.ndarray:
-    """Tag the words of toxic texts that bear a marker. A word counts once per text as evidence.
-
-    A marker has the lift, and a likelihood ratio above the number of candidates, which chance rarely gives to any.
-    """
-    hashes, texts = words.hashes(), owners_of(words.bounds)
-    in_toxic = labels[texts] == 1
-    tags = np.zeros(len(hashes), bool)
-    if in_toxic.all() or not in_toxic.any():
-        return tags
-    _, distinct = np.unique(hashes + mix(texts), return_index=True)
-    share = in_toxic[distinct].mean()
-    for kind in (hashes, *words.prefixes(PREFIX_SIZES)):
-        values, slots, total = np.unique(kind[distinct], return_inverse=True, return_counts=True)
-        toxic = np.bincount(slots, in_toxic[distinct])
-        clean = total - toxic
-        surprise = toxic * np.log(np.maximum(toxic, 1) / (total * share))
-        surprise += clean * np.log(np.maximum(clean, 1) / (total * (1 - share)))
-        lifted = toxic / share >= _MARKER_LIFT * (clean + 0.5) / (1 - share)
-        tags |= np.isin(kind, values[lifted & (surprise > np.log(len(values)))])
-    return tags & in_toxic
-
-
-def _fit(sample: Sample, tags: np.ndarray, bounds: np.ndarray) -> ToxicityModel:
-    groups = np.array_split(np.arange(len(sample.texts)), len(tags) // _BATCH_WORDS + 1)
-    lengths = np.diff(bounds)
-    batches = [
-        (Chains.of(_words_of([sample.texts[text] for text in group])), tags[ranges(bounds[group], lengths[group])])
-        for group in groups
-    ]
-    tagger = fit_crf(batches)
-    marginals = np.concatenate([tagger.marginals(chains)[0] for chains, _ in batches])
-    calibration = calibrate(_evidence(marginals, bounds), sample.labels, sample.positive_share(_PRESUMED_SHARE))
-    return ToxicityModel(tagger, calibration)
+    seen, is_new = np.zeros(2 * sum(map(len, sample.texts)) + 1, bool), []
+    for words in _batches(sample.texts):
+        first_words, shingles = window_hashes(words.hashes(), words.bounds, 5)
+        for own in np.split(shingles % len(seen), np.searchsorted(first_words, words.bounds[1:-1])):
+            is_new.append(2 * seen[own].sum() <= len(own))
+            seen[own] = True
+    return Sample(list(compress(sample.texts, is_new)), sample.labels[is_new], sample.class_sizes)
+
+
+def _marker_tags(sample: Sample) -> list[np.ndarray]:
+    """Tag, batch by batch, the words of toxic texts that bear a marker. A word counts once per text as evidence."""
+
+    def own_features() -> Iterator[tuple[Words, np.ndarray, np.ndarray]]:
+        labels = sample.labels
+        for words in _batches(sample.texts):
+            own, labels = np.split(labels, [len(words.bounds) - 1])
+            yield words, Chains.of(words).features[:OWN_FEATURES], np.repeat(own, np.diff(words.bounds))
+
+    counts = np.zeros((2, 2**FEATURE_BITS), np.int32)
+    for words, features, labels in own_features():
+        _, distinct = np.unique(words.hashes() + mix(owners_of(words.bounds)), return_index=True)
+        np.add.at(counts, (labels[distinct], features[:, distinct]), 1)
+    is_marker = _markers(*counts)
+    return [is_marker[features].any(axis=0) & (labels == 1) for _, features, labels in own_features()]
+
+
+def _markers(clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Which features have the lift, and a likelihood ratio above the number of features, which chance rarely gives."""
+    if not clean.any() or not toxic.any():
+        return np.zeros(len(clean), bool)
+    share, feature_count = toxic.sum() / (toxic.sum() + clean.sum()), np.count_nonzero(toxic + clean)
+    lifted = toxic / share >= _MARKER_LIFT * (clean + 0.5) / (1 - share)
+    clean, toxic = clean[lifted], toxic[lifted]
+    surprise = toxic * np.log(toxic / ((toxic + clean) * share))
+    surprise += clean * np.log(np.maximum(clean, 1) / ((toxic + clean) * (1 - share)))
+    lifted[lifted] = surprise > np.log(feature_count)
+    return lifted
+
+
+def _fit(sample: Sample, tags: list[np.ndarray]) -> ToxicityModel:
+    batches = [(Chains.of(words), words.bounds) for words in _batches(sample.texts)]
+    tagger = fit_crf([(chains, own) for (chains, _), own in zip(batches, tags)])
+    evidence = [_evidence(tagger.marginals(chains)[0], bounds) for chains, bounds in batches]
+    share = sample.positive_share(_PRESUMED_SHARE)
+    return ToxicityModel(tagger, calibrate(np.vstack([np.empty((0, 2)), *evidence]), sample.labels, share))
 
 
 def _evidence(marginals: np.ndarray, bounds: np.ndarray) -> np.ndarray:
