@@ -156,14 +156,18 @@ def _fit(sample: Sample, tags: list[np.ndarray]) -> ToxicityModel:
     batches = [(Chains.of(words), words.bounds) for words in _batches(sample.texts)]
     tagger = fit_crf([(chains, own) for (chains, _), own in zip(batches, tags)])
     evidence = [_evidence(tagger.marginals(chains)[0], bounds) for chains, bounds in batches]
-    share = sample.positive_share(_PRESUMED_SHARE)
-    return ToxicityModel(tagger, calibrate(np.vstack([np.empty((0, 2)), *evidence]), sample.labels, share))
+    evidence = np.vstack(evidence or [_evidence(np.empty(0), np.zeros(1, int))])
+    return ToxicityModel(tagger, calibrate(evidence, sample.labels, sample.positive_share(_PRESUMED_SHARE)))
 
 
 def _evidence(marginals: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Per text, how many words are likely toxic and how many in a hundred. Squares keep faint doubts from adding up."""
+    """Per text: whether any word is likely toxic, how many are, and how many in a hundred.
+
+    The marginals are squared, which keeps the faint doubts about a long text's words from adding up.
+    """
     likely = sums(marginals**2, bounds)
-    return np.log1p(np.column_stack([likely, 100 * likely / np.maximum(np.diff(bounds), 100)]))
+    density = 100 * likely / np.maximum(np.diff(bounds), 100)
+    return np.column_stack([1 - np.exp(-likely), np.log1p(likely), np.log1p(density)])
 
 
 def _spans(words: Words, chains: Chains, marginals: np.ndarray, threshold: float) -> pa.ListArray:
