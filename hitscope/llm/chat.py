@@ -3,8 +3,7 @@
 import re
 from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
-from itertools import chain
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -12,14 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
+from hitscope.llm.arrays import list_array
 from hitscope.llm.corpus import ship_package
-from hitscope.llm.tokens import load_tokenizer, share_tokenizer
+from hitscope.llm.tokens import encoder_for, share_tokenizer
 from hitscope.operators.materialize import broadcast_if_small, pin, size_of
 from hitscope.operators.ranking import number_rows
 
-_ROWS_AT_A_TIME = 128
+_ROWS_AT_A_TIME = 256
 _PART = "conv_id long, part long, parts long"
 
 
@@ -44,7 +43,7 @@ class ChatTemplate:
 
     @property
     def markers(self) -> tuple[str, str, str]:
-        """The strings that frame a turn. Each is one token."""
+        """The strings that frame a turn. Each is one token, so no token reaches across the edge of a text."""
         return self.turn_start, self.text_start, self.turn_end
 
     def escape(self, text: str) -> str:
@@ -100,16 +99,18 @@ def format_conversations(
     """
     definition = share_tokenizer(turns.sparkSession, tokenizer_file)
 
-    def encode(row: dict) -> dict:
-        said = [(turn["role"], turn["text"]) for turn in row["turns"]]
-        text, spans = template.render(said)
-        tail = len(template.turn_end) if loss_on_turn_end else 0
-        spans = [(start, end + tail) for (role, _), (start, end) in zip(said, spans) if role in loss_roles]
-        encoding = _chat_tokenizer(definition.value, template.markers).encode(text, add_special_tokens=False)
-        return {**row, "text": text, "token_ids": encoding.ids, "loss_mask": overlap_mask(encoding.offsets, spans)}
+    def encode(chunk: pa.RecordBatch) -> dict:
+        conversations = [[(turn["role"], turn["text"]) for turn in said] for said in chunk["turns"].to_pylist()]
+        texts, spans = zip(*map(template.render, conversations))
+        ids, offsets, bounds = encoder_for(definition.value, template.markers, offsets=True).encode(pa.array(texts))
+        tail, masks = len(template.turn_end) if loss_on_turn_end else 0, []
+        for said, own_spans, own_offsets in zip(conversations, spans, np.split(offsets, bounds[1:-1])):
+            learned = [(start, end + tail) for (role, _), (start, end) in zip(said, own_spans) if role in loss_roles]
+            masks.append(overlap_mask(own_offsets, learned))
+        return {"text": texts, "token_ids": list_array(ids.astype(np.int32), bounds), "loss_mask": masks}
 
     schema = f"{_PART}, text string, token_ids array<int>, loss_mask array<boolean>"
-    return _map_rows(_gather(turns, max_turns), encode, schema)
+    return _map_parts(_gather(turns, max_turns), encode, schema)
 
 
 def read_back(
@@ -118,23 +119,29 @@ def read_back(
     """Per formatted row: the ``turns`` in its text, the ``loss_text`` of its masked ids, and ``formatted_chars``."""
     definition = share_tokenizer(formatted.sparkSession, tokenizer_file)
 
-    def decode(row: dict) -> dict:
-        tokenizer = _chat_tokenizer(definition.value, template.markers)
-        runs = np.flatnonzero(np.diff([False, *row["loss_mask"], False])).reshape(-1, 2)
-        learned = (tokenizer.decode(row["token_ids"][start:end], skip_special_tokens=False) for start, end in runs)
-        loss_text = "".join(map(template.unescape, learned))
-        turns = template.parse(row["text"])
-        return {**row, "turns": turns, "loss_text": loss_text, "formatted_chars": len(row["text"])}
+    def loss_text(ids: np.ndarray, mask: np.ndarray) -> str:
+        tokenizer = encoder_for(definition.value, template.markers, offsets=True).tokenizer
+        runs = np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2)
+        learned = (tokenizer.decode(ids[start:end].tolist(), skip_special_tokens=False) for start, end in runs)
+        return "".join(map(template.unescape, learned))
+
+    def decode(chunk: pa.RecordBatch) -> dict:
+        texts = chunk["text"].to_pylist()
+        ids, masks = (chunk[name].to_numpy(zero_copy_only=False) for name in ("token_ids", "loss_mask"))
+        return {
+            "turns": list(map(template.parse, texts)),
+            "loss_text": list(map(loss_text, ids, masks)),
+            "formatted_chars": list(map(len, texts)),
+        }
 
     schema = f"{_PART}, turns array<struct<role: string, text: string>>, loss_text string, formatted_chars long"
-    return _map_rows(formatted, decode, schema)
+    return _map_parts(formatted, decode, schema)
 
 
-def overlap_mask(tokens: list[tuple[int, int]], spans: list[tuple[int, int]]) -> np.ndarray:
+def overlap_mask(offsets: np.ndarray, spans: list[tuple[int, int]]) -> np.ndarray:
     """Which tokens overlap one of the sorted, disjoint spans. Only the first to end after a token's start can."""
-    token_starts, token_ends = np.fromiter(chain.from_iterable(tokens), np.int64).reshape(-1, 2).T
     starts, ends = np.array([*(span for span in spans if span[0] < span[1]), (2**62, 2**62)]).T
-    return starts[np.searchsorted(ends, token_starts, "right")] < token_ends
+    return starts[np.searchsorted(ends, offsets[:, 0], "right")] < offsets[:, 1]
 
 
 def _gather(turns: DataFrame, max_turns: int) -> DataFrame:
@@ -152,22 +159,16 @@ def _gather(turns: DataFrame, max_turns: int) -> DataFrame:
     return parted.groupBy("conv_id", "part", "parts").agg(F.sort_array(F.collect_list(F.struct(*order))).alias("turns"))
 
 
-@lru_cache(maxsize=1)
-def _chat_tokenizer(definition: str, markers: tuple[str, ...]) -> Tokenizer:
-    """The tokenizer with the markers as special tokens, so that no token reaches across the edge of a turn's text."""
-    tokenizer = load_tokenizer(definition)
-    tokenizer.add_special_tokens(list(markers))
-    return tokenizer
-
-
-def _map_rows(rows: DataFrame, convert: Callable[[dict], dict], schema: str) -> DataFrame:
+def _map_parts(parts: DataFrame, convert: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
+    """Compute new columns for a few parts at a time, and keep those that identify a part."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def convert_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, len(batch), _ROWS_AT_A_TIME):
-                converted = [convert(row) for row in batch.slice(first, _ROWS_AT_A_TIME).to_pylist()]
-                yield pa.RecordBatch.from_pylist(converted, arrow_schema)
+                chunk = batch.slice(first, _ROWS_AT_A_TIME)
+                columns = dict(zip(chunk.column_names, chunk.columns)) | convert(chunk)
+                yield pa.record_batch(columns, schema=arrow_schema)
 
-    ship_package(rows.sparkSession)
-    return rows.mapInArrow(convert_all, schema)
+    ship_package(parts.sparkSession)
+    return parts.mapInArrow(convert_all, schema)

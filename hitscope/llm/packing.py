@@ -36,7 +36,7 @@ def cut_into_pieces(
     definition = share_tokenizer(docs.sparkSession, tokenizer_file)
 
     def cut(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        ids, bounds = encoder_for(definition.value).encode(chunk["text"])
+        ids, _, bounds = encoder_for(definition.value).encode(chunk["text"])
         lengths = np.diff(bounds) + 1
         piece_bounds = bounds_of(-(-lengths // capacity))
         texts = owners_of(piece_bounds)

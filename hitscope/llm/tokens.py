@@ -1,10 +1,11 @@
 """Token ids of whole texts, exactly as a ``tokenizers`` file gives them, with each distinct word encoded once."""
 
-import json
 import os
+import re
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,13 +13,14 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from hitscope.llm.arrays import bounds_of, look_up, ranges
 from hitscope.llm.words import Words, between, text_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-# A worker forgets its words when their ids pass this number, which keeps it near 100 MB.
-MAX_CACHED_IDS = 2**23
+# A worker forgets its words when their ids and offsets pass this number, which keeps it near 100 MB.
+MAX_CACHED_VALUES = 2**23
 
 # The last two UTF-8 bytes of the white space characters beyond ASCII, including one that Unicode used to count.
 _WIDE_SPACES = [chr(code) for code in range(0x80, 0x3001) if chr(code).isspace()] + ["\u180e"]
@@ -26,50 +28,56 @@ _ENDS_SPACE = np.zeros((256, 256), bool)
 _ENDS_SPACE[tuple(zip(*(space.encode()[-2:] for space in _WIDE_SPACES)))] = True
 
 
+class Tokens(NamedTuple):
+    """The ``ids`` of several texts, their ``bounds``, and if asked each token's start and end in code points."""
+
+    ids: np.ndarray
+    offsets: np.ndarray | None
+    bounds: np.ndarray
+
+
 def share_tokenizer(spark: SparkSession, tokenizer_file: str | None = None) -> Broadcast:
     """Send a tokenizer's definition to the executors. By default it is the byte-level BPE in ``TOKENIZER_DIR``."""
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     return spark.sparkContext.broadcast(path.read_text("utf-8"))
 
 
-def load_tokenizer(definition: str) -> Tokenizer:
-    """A tokenizer that neither truncates nor pads, and keeps to its task's one core."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
 @lru_cache(maxsize=1)
-def encoder_for(definition: str) -> "Encoder":
+def encoder_for(definition: str, markers: tuple[str, ...] = (), offsets: bool = False) -> "Encoder":
     """The encoder of this worker process, which outlives a task."""
-    return Encoder(definition)
+    return Encoder(definition, markers, offsets)
 
 
 class Encoder:
     """Cuts texts where no token can cross, and asks the tokenizer only for the words that it has not met yet.
 
-    The cuts hold for a plain byte-level pre-tokenizer. Any other tokenizer is given each text whole, and so is a text
-    that spells one of the added tokens.
+    The cuts hold for a plain byte-level pre-tokenizer. Any other tokenizer is given each text whole. ``markers`` are
+    added as special tokens. Nothing is truncated or padded.
     """
 
-    def __init__(self, definition: str):
-        self._tokenizer = load_tokenizer(definition)
-        settings = json.loads(definition)
-        splitter = settings["pre_tokenizer"] or {}
+    def __init__(self, definition: str, markers: tuple[str, ...] = (), offsets: bool = False):
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.tokenizer.add_special_tokens(list(markers))
+        added, splitter = self.tokenizer.get_added_tokens_decoder().values(), self.tokenizer.pre_tokenizer
         self._cuts_are_safe = (
-            settings["normalizer"] is None
-            and splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not splitter["add_prefix_space"]
+            isinstance(splitter, ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
+            and self.tokenizer.normalizer is None
+            and not any(token.lstrip or token.rstrip or token.single_word for token in added)
         )
-        self._added_tokens = [token["content"] for token in settings["added_tokens"]]
+        spellings = sorted((token.content.encode() for token in added), key=len, reverse=True)
+        self._added_token = re.compile(b"|".join(map(re.escape, spellings)) or b"(?!)")
+        self._with_offsets = offsets
         self._forget()
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, without special tokens, and their bounds."""
-        if len(self._ids) > MAX_CACHED_IDS:
+    def encode(self, texts: pa.Array) -> Tokens:
+        """The tokens of a column of texts. No special tokens are put around them."""
+        if self._tokens.size > MAX_CACHED_VALUES:
             self._forget()
         words = self._split(texts)
         coded = pc.dictionary_encode(pa.array(words.hashes()))
@@ -82,14 +90,18 @@ class Encoder:
         entries = np.empty(len(hashes), np.int64)
         entries[order] = np.searchsorted(self._hashes, hashes[order])
         starts, lengths = self._starts[entries][kinds], self._lengths[entries][kinds]
-        return self._ids[ranges(starts, lengths)], bounds_of(lengths)[words.bounds]
+        tokens, offsets = self._tokens.take(ranges(starts, lengths), axis=0), None
+        if self._with_offsets:
+            every = np.arange(len(kinds))
+            offsets = tokens[:, 1:] + np.repeat(words.char_spans(every, every)[1], lengths)[:, None]
+        return Tokens(tokens[:, 0], offsets, bounds_of(lengths)[words.bounds])
 
     def _forget(self) -> None:
-        self._hashes, self._ids = np.empty(0, np.uint64), np.empty(0, "<u4")
+        self._hashes, self._tokens = np.empty(0, np.uint64), np.empty((0, 3 if self._with_offsets else 1), "<u4")
         self._starts, self._lengths = np.empty(0, np.int32), np.empty(0, np.int32)
 
     def _split(self, texts: pa.Array) -> Words:
-        """Cut after an ASCII letter before other ASCII, and before a space or line feed that starts a blank run."""
+        """Cut after an ASCII letter before other ASCII, where a run of blanks starts, and around added tokens."""
         data, offsets = text_bytes(texts)
         cut = np.zeros(len(data) + 1, bool)
         if self._cuts_are_safe:
@@ -98,9 +110,10 @@ class Encoder:
             blank = (data == ord(" ")) | (data == ord("\n"))
             blanks = np.flatnonzero(blank[2:] & (data[1:-1] > ord(" ")) & ~letter[1:-1]) + 2
             cut[blanks] = ~_ENDS_SPACE[data[blanks - 2], data[blanks - 1]]
-            for token in self._added_tokens:
-                for text in pc.indices_nonzero(pc.match_substring(texts, token)).to_pylist():
-                    cut[offsets[text] : offsets[text + 1]] = False
+            for text in pairwise(offsets.tolist()):
+                for start, end in map(re.Match.span, self._added_token.finditer(data, *text)):
+                    cut[start:end] = False
+                    cut[start] = cut[end] = True
         cut[offsets] = True
         cuts = np.flatnonzero(cut)
         return Words(data, offsets, cuts[:-1], cuts[1:], np.searchsorted(cuts, offsets))
@@ -109,10 +122,13 @@ class Encoder:
         known, places = look_up(self._hashes, hashes)
         new, places, data = examples[~known], places[~known], words.data.tobytes()
         spans = zip(words.starts[new].tolist(), words.ends[new].tolist())
-        spellings = [data[start:end].decode() for start, end in spans]
-        encoded = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(spellings, add_special_tokens=False)]
-        lengths = np.array([len(ids) for ids in encoded], np.int32)
+        encode = self.tokenizer.encode_batch if self._with_offsets else self.tokenizer.encode_batch_fast
+        encodings = encode([data[start:end].decode() for start, end in spans], add_special_tokens=False)
+        columns = [np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), "<u4")]
+        if self._with_offsets:
+            columns.append(np.fromiter(chain.from_iterable(encoding.offsets for encoding in encodings), ("<u4", 2)))
+        lengths = np.fromiter(map(len, encodings), np.int32)
         self._hashes = np.insert(self._hashes, places, hashes[~known])
-        self._starts = np.insert(self._starts, places, len(self._ids) + bounds_of(lengths)[:-1])
+        self._starts = np.insert(self._starts, places, len(self._tokens) + bounds_of(lengths)[:-1])
         self._lengths = np.insert(self._lengths, places, lengths)
-        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(encoded), "<u4")])
+        self._tokens = np.concatenate([self._tokens, np.column_stack(columns)])

@@ -1,5 +1,6 @@
 """Chat formatting by exact round trips. All turns are made up for the tests."""
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -31,7 +32,7 @@ def test_any_turns_can_be_read_back_and_forge_no_marker(turns):
 def test_the_binary_search_finds_the_overlaps_that_a_scan_does(cuts, edges):
     tokens, spans = list(zip(cuts, cuts[1:])), list(zip(edges[::2], edges[1::2]))
     expected = [any(max(token[0], span[0]) < min(token[1], span[1]) for span in spans) for token in tokens]
-    assert overlap_mask(tokens, spans).tolist() == expected
+    assert overlap_mask(np.reshape(tokens, (-1, 2)), spans).tolist() == expected
 
 
 def test_markers_that_escaping_could_not_protect_are_refused():

@@ -22,19 +22,22 @@ from tests.helpers import tuples
 from tests.llm.corpora import ODD_ROWS, by_id, documents, text_of, with_clashes
 
 PIECES = ["a", "The", "é", "ß", "'", "s", "'ll", "7", ".", "-", " ", " ", "\n", "\t", "\x1c", "\x85", "\xa0"]
-PIECES += ["\u2003", "\u2028", "\u3000", "語", "🎶", "\u0301", "\0", "<|endoftext|>", "<|"]
+PIECES += ["\u2003", "\u2028", "\u3000", "語", "🎶", "\u0301", "\0", "<|endoftext|>", "<|", "</s>"]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
 def encoders(request):
     definition = Path(os.environ["TOKENIZER_DIR"], request.param).read_text("utf-8")
-    return tokens.Encoder(definition), Tokenizer.from_str(definition)
+    plain = Tokenizer.from_str(definition)
+    plain.add_special_tokens(["</s>"])
+    return tokens.Encoder(definition, ("</s>",), offsets=True), plain
 
 
 def assert_encodes_alike(encoders, texts):
-    ids, bounds = encoders[0].encode(pa.array(texts))
-    expected = [encoders[1].encode(text, add_special_tokens=False).ids for text in texts]
-    assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == expected
+    ids, offsets, bounds = encoders[0].encode(pa.array(texts))
+    for text, start, end in zip(texts, bounds[:-1], bounds[1:], strict=True):
+        expected = encoders[1].encode(text, add_special_tokens=False)
+        assert (ids[start:end].tolist(), list(map(tuple, offsets[start:end]))) == (expected.ids, expected.offsets)
 
 
 @settings(deadline=None, database=None, max_examples=300)
@@ -44,7 +47,7 @@ def test_words_encode_as_their_whole_text_does(encoders, texts):
 
 
 def test_a_full_cache_is_started_afresh(encoders, monkeypatch):
-    monkeypatch.setattr(tokens, "MAX_CACHED_IDS", 50)
+    monkeypatch.setattr(tokens, "MAX_CACHED_VALUES", 50)
     for seed in range(3):
         assert_encodes_alike(encoders, [text_of(seed, 40), text_of(0, 40)])
 
