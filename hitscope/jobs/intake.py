@@ -1,7 +1,6 @@
 """The first look at CSV exports before modelling: raw rows, what cleaning drops and why, and the split."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from hitscope.functions.text import shorten
 from hitscope.jobs.printing import print_table
 from hitscope.models.rows import FAULTS, first_fault, model_rows, with_seconds
 from hitscope.models.splits import split_at_random
-from hitscope.operators.materialize import materialize, table_of, workspace
+from hitscope.operators.materialize import hold_in_memory, materialize, table_of, workspace
 from hitscope.policy import FOCUS_GENRES
 from hitscope.sources.csv_exports import DOUBLED_QUOTE, Load, load_exports
 
@@ -19,36 +18,32 @@ _TITLE_WIDTH = 30
 _SIDES = ("train", "test")
 
 
-@dataclass(frozen=True)
-class Intake:
-    """The stored model rows with their ``side``, and the ``counts`` of each genre and of the scope ``all``."""
-
-    split: DataFrame
-    counts: DataFrame
-
-
 def run(
     spark: SparkSession, csv_path: str, escape: str = DOUBLED_QUOTE, genres: Sequence[str] = FOCUS_GENRES
 ) -> DataFrame:
     """Print the first look at the exports at ``csv_path``, and return its counts."""
     with workspace(spark):
-        return take_in(load_exports(spark, csv_path, escape, genres), genres).counts
+        load = load_exports(spark, csv_path, escape, genres)
+        return first_look(load, clean_and_split(load, genres), genres)
 
 
-def take_in(load: Load, genres: Sequence[str]) -> Intake:
-    """Clean the listings of ``genres``, split them at random, and print what became of the rows."""
-    listings = with_seconds(load.listings.where(F.col("genre").isin(list(genres))))
+def clean_and_split(load: Load, genres: Sequence[str]) -> DataFrame:
+    """Store the model rows of ``genres`` with a random ``side``."""
     # Titles are only ever printed, so the split need not shuffle more of them than that.
-    rows = model_rows(listings, genres).withColumn("track_name", shorten(F.col("track_name"), _TITLE_WIDTH))
-    split = materialize(split_at_random(rows))
-    counts = _count_fates(listings, split, genres, load.raw_rows)
+    rows = model_rows(load.listings, genres).withColumn("track_name", shorten(F.col("track_name"), _TITLE_WIDTH))
+    return materialize(split_at_random(rows))
+
 
+def first_look(load: Load, split: DataFrame, genres: Sequence[str]) -> DataFrame:
+    """Print what became of the rows, and return the counts of each genre and, last, of the scope ``all``."""
+    listings = with_seconds(load.listings.where(F.col("genre").isin(list(genres))))
+    counts = hold_in_memory(_count_fates(listings, split, genres, load.raw_rows))
     print_table(load.types, "Inferred schema")
     print_table(load.fields.limit(_RAW_ROWS_SHOWN), f"The first of {load.raw_rows:,} raw rows")
     dropped = (f"{fault}_rows" for fault in FAULTS)
     print_table(counts.select("scope", "genre_rows", *dropped, "clean_rows"), "Rows per genre, and those dropped")
     print_table(counts.select("scope", *counts.columns[-4:]), "Training and test rows")
-    return Intake(split, counts)
+    return counts
 
 
 def _count_fates(listings: DataFrame, split: DataFrame, genres: Sequence[str], raw_rows: int) -> DataFrame:

@@ -4,10 +4,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from hitscope.jobs.intake import take_in
+from hitscope.jobs.intake import clean_and_split, first_look
 from hitscope.jobs.printing import print_table
 from hitscope.models import evaluation
 from hitscope.models.regressors import TOP_FEATURES, PopularityModel, both_regressors, train_all
@@ -47,13 +47,16 @@ def run(
 def run_on(load: Load, output: str, genres: Sequence[str] = FOCUS_GENRES) -> ModelReport:
     """The job on exports that are loaded already. The tables of its report read the saved chart data."""
     spark = load.listings.sparkSession
-    intake = take_in(load, genres)
-    print_table(label_summary(intake.split).orderBy("scope"), "Popularity of the clean rows")
+    split = clean_and_split(load, genres)
+    training, test = sides(split)
 
-    training, test = sides(intake.split)
-    models = train_all(training, both_regressors())
+    def describe() -> Row:
+        counts = first_look(load, split, genres)
+        print_table(label_summary(split).orderBy("scope"), "Popularity of the clean rows")
+        return counts.collect()[-1]
+
+    sizes, models = run_together(spark, [describe, partial(train_all, training, both_regressors())])
     predicted = materialize(evaluation.predict_all(test, models).select("genre", "track_name", "popularity", *models))
-    sizes = intake.counts.collect()[-1]
     counts = [F.lit(sizes[name]).cast("bigint").alias(name) for name in _COUNTS]
     charts = {
         "metrics": evaluation.metrics(predicted, models).select("model", *counts, "test_rows", *evaluation.METRICS),
