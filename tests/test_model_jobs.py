@@ -37,6 +37,11 @@ def test_the_intake_counts_each_row_under_its_first_fault(spark, tmp_path, capsy
     assert all(text in printed for text in ("404 raw rows", "|fast", "|tempo           |string", "train_percent"))
 
 
+def test_the_intake_of_no_lines_has_its_three_rows(spark, data_dirs):
+    expected = [(scope, *[0] * 8, None, None) for scope in ("Pop", "Rap", "all")]
+    assert tuples(jobs.model_intake_job(spark, data_dirs["empty"])) == expected
+
+
 def test_the_models_of_a_large_catalogue_hold_their_own_against_least_squares(spark, data_dirs):
     folder = data_dirs["sf0.1"]
     queries = (jobs.popularity_model_job, jobs.model_intake_job, models.score_candidates)
