@@ -15,16 +15,16 @@ from hitscope.llm.decontamination import find_leaks
 from hitscope.llm.jaccard_join import jaccard_join
 from hitscope.llm.line_templates import drop_recurring_lines
 from hitscope.llm.queries import TOXIC_FROM, packing_plan, toxicity_model
-from hitscope.llm.toxicity import tag_toxicity
-from hitscope.operators.materialize import broadcast_if_small, materialize, workspace
+from hitscope.llm.toxicity import drop_toxic
+from hitscope.operators.joins import anti_join
+from hitscope.operators.materialize import materialize, workspace
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents that the tagger, trained on the folder's labels, finds toxic."""
-    docs = _documents(docs)
-    return _without(docs, tag_toxicity(docs, toxicity_model(spark, sf_dir)).where(F.col("score") >= TOXIC_FROM))
+    return drop_toxic(_documents(docs), toxicity_model(spark, sf_dir), TOXIC_FROM)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,13 +38,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of near copies."""
     docs = _documents(docs)
-    return _without(docs, jaccard_join(docs).where("doc_id <> component_id"))
+    return anti_join(docs, jaccard_join(docs).where("doc_id <> component_id"), ["doc_id"])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents that hold a benchmark item."""
     docs = _documents(docs)
-    return _without(docs, find_leaks(docs, read_table(spark, sf_dir, "benchmark")))
+    return anti_join(docs, find_leaks(docs, read_table(spark, sf_dir, "benchmark")), ["doc_id"])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,7 +73,3 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _documents(docs: DataFrame) -> DataFrame:
     return one_row_per_id(docs.select(*DOCUMENT_COLUMNS))
-
-
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return docs.join(broadcast_if_small(rejected.select("doc_id")), "doc_id", "anti")
