@@ -49,8 +49,7 @@ def jaccard_join(
     summaries = materialize(summarise_sets(texts, shingling))
     classes = summaries.where("size > 0").groupBy("fingerprint", "size")
     classes = materialize(classes.agg(F.min("doc_id").alias("leader"), F.count("*").alias("copies")))
-    leaders = classes.select(F.col("leader").alias("doc_id"), "size", "copies")
-    sets = ordered_sets(texts, summaries, leaders, shingling)
+    sets = ordered_sets(texts, summaries, classes, shingling)
     sets, measured = materialize_observing(sets, load=F.sum(F.size("tokens")))
     load = measured["load"] or 0
 

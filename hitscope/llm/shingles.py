@@ -31,11 +31,15 @@ from hitscope.llm.arrays import (
 from hitscope.llm.corpus import chunks, map_chunks
 from hitscope.llm.words import split_at_spaces, window_hashes
 from hitscope.operators.joins import shuffle_width
+from hitscope.operators.materialize import hold_in_memory
 
 # Occurrences of shingles are sighted at a rate that gives a full bucket so many sightings. A shingle with a quarter of
 # that is hot: it would swamp its owner. At most MAX_HOT of them, the hottest, are listed and broadcast.
 _BUCKET_SIGHTINGS = 256
 MAX_HOT = 2**20
+# Of a crowd of identical sets, only one is sent at all. At most MAX_CROWDS, the largest, are listed and broadcast.
+_CROWD_COPIES = 32
+MAX_CROWDS = 2**16
 
 _PARCEL_BYTES = 4 * 2**20
 _HOT_COUNT = 2**62
@@ -53,11 +57,12 @@ class Shingling:
 
 @dataclass(frozen=True)
 class _Routing:
-    """The number of buckets, and the sorted hot shingles with the counts that place them last in the order."""
+    """The number of buckets, the sorted hot shingles with counts that place them last, and each crowd's leader."""
 
     buckets: int
     hot: np.ndarray
     hot_counts: np.ndarray
+    leaders: dict[bytes, int]
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -80,13 +85,12 @@ def summarise_sets(texts: DataFrame, shingling: Shingling) -> DataFrame:
 
     def summarise(chunk: pa.RecordBatch) -> pa.RecordBatch:
         shingles, bounds = shingle_sets(chunk["text"], shingling.width)
-        halves = np.column_stack([sums(shingles, bounds), sums(mix(shingles).view(np.int64), bounds)])
         holders = np.repeat(chunk["doc_id"].to_numpy(), np.diff(bounds))
         sighted = np.flatnonzero(mix(shingles + holders) % stride == 0)
         columns = {
             "doc_id": chunk["doc_id"],
             "size": np.diff(bounds),
-            "fingerprint": binary_array(halves.ravel(), 2 * np.arange(len(bounds))),
+            "fingerprint": _fingerprints(shingles, bounds),
             "sighted": list_array(shingles[sighted], np.searchsorted(sighted, bounds)),
         }
         return pa.record_batch(columns)
@@ -94,30 +98,40 @@ def summarise_sets(texts: DataFrame, shingling: Shingling) -> DataFrame:
     return map_chunks(texts, summarise, "doc_id long, size long, fingerprint binary, sighted array<long>")
 
 
-def ordered_sets(texts: DataFrame, summaries: DataFrame, wanted: DataFrame, shingling: Shingling) -> DataFrame:
-    """The sets of the ``wanted`` documents (``doc_id``, ``size``, ``copies``) that share enough to have a partner.
+def ordered_sets(texts: DataFrame, summaries: DataFrame, classes: DataFrame, shingling: Shingling) -> DataFrame:
+    """The sets of those ``classes`` (``fingerprint``, ``size``, ``leader``, ``copies``) that could have a partner.
 
     ``tokens`` lists a set's shared tokens, ordered by their document ``counts`` and then by value. ``rests`` has, for
     each token, the number of shingles from its first to the end of the set. Similar sets tend to share their ``home``.
     """
-    routing = _plan_routing(summaries, shingling)
+    routing = _plan_routing(summaries, classes, shingling)
     parcels = texts.mapInArrow(partial(_post, routing, shingling.width), "bucket long, holders binary, shingles binary")
     tokens = parcels.groupBy("bucket").applyInArrow(
         _counter(routing), "bucket long, holders binary, tokens binary, counts binary, weights binary"
     )
+    wanted = classes.select(F.col("leader").alias("doc_id"), "size", "copies")
     wanted = wanted.withColumn("bucket", F.pmod("doc_id", F.lit(routing.buckets)))
     pairs = tokens.groupBy("bucket").cogroup(wanted.groupBy("bucket"))
     return pairs.applyInArrow(lambda received, own: _assemble(received, own, shingling.percent), _SETS)
 
 
-def _plan_routing(summaries: DataFrame, shingling: Shingling) -> _Routing:
-    """Size the buckets and list the hot shingles. Both only spread the work; the result does not depend on them."""
+def _fingerprints(shingles: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    halves = np.column_stack([sums(shingles, bounds), sums(mix(shingles).view(np.int64), bounds)])
+    return binary_array(halves.ravel(), 2 * np.arange(len(bounds)))
+
+
+def _plan_routing(summaries: DataFrame, classes: DataFrame, shingling: Shingling) -> _Routing:
+    """Size the buckets and list what is hot. This only spreads and saves work; the result does not depend on it."""
+    crowds = classes.where(F.col("copies") >= _CROWD_COPIES).orderBy(F.desc("copies"), "leader").limit(MAX_CROWDS)
+    crowds = hold_in_memory(crowds.select("fingerprint", "leader"))
+    summaries = summaries.join(F.broadcast(crowds), "fingerprint", "anti")
     total = summaries.agg(F.sum("size")).first()[0] or 0
     buckets = _next_prime(max(shuffle_width(summaries.sparkSession), total // shingling.bucket_size))
     sightings = summaries.select(F.explode("sighted").alias("shingle")).groupBy("shingle").count()
     hot = sightings.where(F.col("count") >= _BUCKET_SIGHTINGS // 4).orderBy(F.desc("count"), "shingle").limit(MAX_HOT)
     hot = hot.toArrow().sort_by("shingle")
-    return _Routing(buckets, hot["shingle"].to_numpy(), hot["count"].to_numpy() + _HOT_COUNT)
+    leaders = {bytes(fingerprint): leader for fingerprint, leader in crowds.collect()}
+    return _Routing(buckets, hot["shingle"].to_numpy(), hot["count"].to_numpy() + _HOT_COUNT, leaders)
 
 
 def _next_prime(least: int) -> int:
@@ -138,7 +152,9 @@ def _post(routing: _Routing, width: int, batches: Iterable[pa.RecordBatch]) -> I
     """Address each shingle to its owner. A hot one is known to be shared, and is spread over all owners."""
     for chunk in chunks(batches, _PARCEL_BYTES):
         shingles, bounds = shingle_sets(chunk["text"], width)
-        holders = np.repeat(chunk["doc_id"].to_numpy(), np.diff(bounds))
+        doc_ids, sizes = chunk["doc_id"].to_numpy(), np.diff(bounds)
+        is_sent = doc_ids == list(map(routing.leaders.get, _fingerprints(shingles, bounds).to_pylist(), doc_ids))
+        shingles, holders = shingles[np.repeat(is_sent, sizes)], np.repeat(doc_ids, sizes * is_sent)
         hot, _ = look_up(routing.hot, shingles)
         addresses = shingles.copy()
         addresses[hot] = mix(holders[hot]).view(np.int64)
