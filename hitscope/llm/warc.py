@@ -35,7 +35,7 @@ def parse_records(raw: DataFrame) -> DataFrame:
     records = records.withColumn("block", F.substr("record", body_start("warc_head"), "length"))
     records = records.withColumn("http_head", head_of("block"))
     unfolded = F.regexp_replace("http_head", r"\r\n[ \t]+", " ")
-    return records.select(
+    parsed = F.struct(
         field("WARC-Record-ID").alias("record_id"),
         F.lower(field("WARC-Type")).alias("warc_type"),
         field("WARC-Target-URI").alias("target_uri"),
@@ -46,6 +46,8 @@ def parse_records(raw: DataFrame) -> DataFrame:
         F.transform(F.regexp_extract_all(unfolded, F.lit(r"\n([^\s:]+[ \t]*:[^\r\n]*)")), header).alias("headers"),
         F.substr("block", body_start("http_head")).alias("payload"),
     )
+    # No filter is pushed below a generator. Each of its conditions would parse the record again.
+    return records.select(F.inline(F.array(parsed)))
 
 
 def canonical_url(url: Column) -> Column:
