@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from hitscope.llm.corpus import map_chunks, unique_texts
 from hitscope.llm.question_templates import NAME, WINDOW_COLUMNS, template_windows
-from hitscope.operators.joins import SIEVE_WORDS, bloom_bits
-from hitscope.operators.materialize import broadcast_if_small, in_workspace, pin, size_of
+from hitscope.operators.joins import SIEVE_WORDS, bloom_bits, counted_join
+from hitscope.operators.materialize import in_workspace, is_small, materialize, pin, size_of
 
 
 @dataclass(frozen=True)
@@ -47,8 +47,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     documents or without items there are no rows.
     """
     items = pin(_item_windows(benchmark, rules))
-    found = _document_windows(unique_texts(docs), items, rules)
-    matches = found.join(broadcast_if_small(items).drop("width"), "window")
+    matches = _match(_document_windows(unique_texts(docs), items, rules), items)
 
     def paired(own: Column, filled: Column) -> Column:
         return own.withField("own", own.value).withField("filled", filled.value).dropFields("value")
@@ -105,6 +104,15 @@ def _document_windows(texts: DataFrame, items: DataFrame, rules: LeakRules) -> D
     return map_chunks(texts, windows, f"{WINDOW_COLUMNS}, doc_id long")
 
 
+def _match(found: DataFrame, items: DataFrame) -> DataFrame:
+    """Join equal windows. If the items are too many to broadcast, a window that many documents hold is salted."""
+    wanted = items.drop("width")
+    if is_small(items):
+        return found.join(F.broadcast(wanted), "window")
+    found = materialize(found)
+    return counted_join(found, wanted, ["window"], "count", sizes=materialize(found.groupBy("window").count()))
+
+
 def _union(lists: Column) -> Column:
     return F.array_distinct(F.flatten(F.collect_list(lists)))
 

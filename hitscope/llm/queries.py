@@ -67,11 +67,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, whether it is ``contaminated``, and the benchmark items that it holds in any variant."""
+    """For each distinct id, whether it is ``contaminated``, and the benchmark items that it holds in any variant."""
     docs = read_table(spark, data_dir, "documents")
     leaks = find_leaks(docs, read_table(spark, data_dir, "benchmark"))
     found = F.sort_array(F.collect_list(F.struct(*leaks.drop("doc_id").columns))).alias("leaks")
-    verdicts = docs.select("doc_id").join(leaks.groupBy("doc_id").agg(found), "doc_id", "left")
+    verdicts = docs.select("doc_id").dropna().distinct().join(leaks.groupBy("doc_id").agg(found), "doc_id", "left")
     return verdicts.select(
         "doc_id", F.isnotnull("leaks").alias("contaminated"), F.coalesce("leaks", F.array()).alias("leaks")
     )

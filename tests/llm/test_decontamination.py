@@ -2,11 +2,12 @@
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from hitscope.llm import decontamination, queries
 from hitscope.llm.decontamination import find_leaks
-from hitscope.operators.materialize import table_of
-from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, text_of, with_clashes
+from hitscope.operators.materialize import pin, table_of
+from tests.llm.corpora import LONG_TEXT, ODD_ROWS, by_id, documents, text_of, with_clashes
 
 QUESTION = (
     "{0} walks {4} {6} to the mill every morning, and {1} rides {5} {6} along the river. "
@@ -57,6 +58,23 @@ def test_items_are_found_as_they_stand_and_with_other_values(spark, request, mon
         assert texts[row.doc_id][row.start : row.end] == PLANTED.get(row.doc_id, ORIGINAL).rstrip("?.")
 
 
+def test_a_window_in_most_documents_is_spread_over_reducers(spark, settings, nothing_is_small):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    settings("spark.sql.files.minPartitionNum", "16")
+    found = spark.range(0, 8000, numPartitions=16).selectExpr("if(id % 10 = 0, id, 0) AS window", "id AS doc_id")
+    items = pin(spark.range(0, 8000, 10).selectExpr("id AS window", "8 AS width"))
+    loads = dict(decontamination._match(found, items).groupBy(F.spark_partition_id()).count().collect()).values()
+    assert sum(loads) == 8000 and max(loads) < 4000
+
+
+def test_the_query_has_one_verdict_for_each_id(spark, tmp_path):
+    rows = [*ODD_ROWS, (1, ORIGINAL), (1, ORIGINAL)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    items_of(spark, ITEMS).write.parquet(f"{tmp_path}/benchmark.parquet")
+    verdicts = queries.benchmark_leaks(spark, str(tmp_path)).select("doc_id", "contaminated")
+    assert sorted(verdicts.collect()) == [(doc_id, doc_id == 1) for doc_id in by_id(rows)]
+
+
 def test_without_documents_or_items_there_are_no_rows(spark):
     assert find_leaks(documents(spark, []), items_of(spark, ITEMS)).collect() == []
     assert find_leaks(documents(spark, PLANTED.items()), items_of(spark, [])).collect() == []
