@@ -129,12 +129,17 @@ def _receive(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _verify(suspects: DataFrame) -> DataFrame:
-    """Group the suspects by their bytes. The digest only leads the key, to settle most comparisons early."""
+    """Group the suspects by their bytes. The digest only leads the key, to settle most comparisons early.
+
+    Once that has shown each digest to stand for one text, members find their group without sending the text again.
+    """
     folded = materialize(map_chunks(suspects, _fold, "digest binary, content binary, doc_ids array<long>"))
     groups = folded.groupBy("digest", "content").agg(
         F.max(F.array_max("doc_ids")).alias("keep_id"), F.sum(F.size("doc_ids")).alias("group_size")
     )
-    members = counted_join(folded, materialize(groups), ["digest", "content"], "group_size")
+    groups = materialize(groups)
+    digests_suffice = groups.groupBy("digest").count().where("count > 1").isEmpty()
+    members = counted_join(folded, groups, ["digest"] if digests_suffice else ["digest", "content"], "group_size")
     return members.select(F.explode("doc_ids").alias("doc_id"), "keep_id", "group_size", "digest")
 
 
