@@ -12,16 +12,22 @@ from hitscope.llm.training import Calibration, calibrate, labelled_sample
 
 # A text is compressed in blocks of about this size. In one piece, a long text would soon be its own best dictionary.
 BLOCK_BYTES = 1024
+# The margin of a text that compresses to so many bytes counts half. With fewer, one lucky match would decide it.
+_FEW_BYTES = 256
 _LEVEL = 6
 _CALIBRATION_STRIDE = 3
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Zstandard dictionaries of bad and of good text, and the curve from the sizes they give to a probability."""
+    """Zstandard dictionaries of bad and of good text, and the curve from the sizes they give to a probability.
+
+    The curve was fitted on texts of ``known_lengths``: the least and the greatest, in bytes.
+    """
 
     dictionaries: tuple[bytes, bytes]
     calibration: Calibration
+    known_lengths: tuple[int, int]
 
 
 def train_quality_model(
@@ -45,8 +51,10 @@ def train_quality_model(
         dictionaries.append(_build_dictionary(texts, dictionary_bytes))
         spared_texts += spared
         spared_labels += [label] * len(spared)
-    measures = _measure(dictionaries, spared_texts)
-    return QualityModel(tuple(dictionaries), calibrate(measures, np.array(spared_labels), sample.positive_share(0.5)))
+    known_lengths = min(map(len, spared_texts), default=0), max(map(len, spared_texts), default=0)
+    evidence = _evidence(*_measure(dictionaries, spared_texts), known_lengths)
+    calibration = calibrate(evidence, np.array(spared_labels), sample.positive_share(0.5))
+    return QualityModel(tuple(dictionaries), calibration, known_lengths)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -54,15 +62,16 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     With b and g the compressed sizes of the whole text under the bad and the good dictionary, the margin is
     (b - g) / (b + g), and the ratio is g over the text's own size. The score is the probability of a good text. It
-    follows the margin, except that a low ratio gives away mere repetition, which neither dictionary helps with.
+    follows the margin, the more so the more compressed bytes that rests on. A low ratio gives away mere repetition,
+    which neither dictionary helps with.
 
     Null and empty texts have margin and ratio 0. Every row is scored by itself, so null and repeated ids pass through.
     """
 
     def score(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        measures = _measure(model.dictionaries, chunk["text"].cast(pa.large_binary()).to_pylist())
-        columns = [chunk["doc_id"], *measures.T, model.calibration(measures)]
-        return pa.record_batch(columns, ["doc_id", "margin", "ratio", "score"])
+        margins, ratios, lengths = _measure(model.dictionaries, chunk["text"].cast(pa.large_binary()).to_pylist())
+        scores = model.calibration(_evidence(margins, ratios, lengths, model.known_lengths))
+        return pa.record_batch({"doc_id": chunk["doc_id"], "margin": margins, "ratio": ratios, "score": scores})
 
     return map_chunks(texts_of(docs), score, "doc_id long, margin double, ratio double, score double")
 
@@ -76,15 +85,25 @@ def _build_dictionary(texts: list[bytes], size: int) -> bytes:
         return b"".join(blocks)[-size:]
 
 
-def _measure(dictionaries: tuple[bytes, bytes], texts: list[bytes]) -> np.ndarray:
-    """The margin and the ratio of each text."""
+def _measure(dictionaries: tuple[bytes, bytes], texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The margin, the ratio and the length in bytes of each text."""
     sizes = []
     for dictionary in map(zstandard.ZstdCompressionDict, dictionaries):
         compress = zstandard.ZstdCompressor(_LEVEL, dictionary, write_content_size=False, write_dict_id=False).compress
         sizes.append(np.array([sum(len(compress(block)) for block in _blocks(text)) for text in texts], float))
     bad, good = sizes
     lengths = np.maximum([len(text) for text in texts], 1)
-    return np.column_stack([(bad - good) / np.maximum(bad + good, 1), np.minimum(good / lengths, 1)])
+    return (bad - good) / np.maximum(bad + good, 1), np.minimum(good / lengths, 1), lengths
+
+
+def _evidence(margins: np.ndarray, ratios: np.ndarray, lengths: np.ndarray, known: tuple[int, int]) -> np.ndarray:
+    """What the curve is fitted to. Short texts compress badly whatever they say, so the ratio comes with shortness.
+
+    That is not extrapolated beyond the ``known`` lengths, lest length alone decide on an unusually long or short text.
+    """
+    compressed = ratios * lengths
+    trust, shortness = compressed / (compressed + _FEW_BYTES), _FEW_BYTES / (lengths.clip(*known) + _FEW_BYTES)
+    return np.column_stack([margins * trust, ratios, ratios**2, shortness])
 
 
 def _blocks(text: bytes) -> list[bytes]:

@@ -39,7 +39,8 @@ def test_held_out_documents_are_told_apart(spark, data_dirs):
     assert list(scores.held_out) == [zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id in scores.doc_id]
     assert list(scores.predicted) == list(scores.score >= 0.3)
     tested = scores[scores.held_out].merge(pd.read_parquet(f"{data_dirs['sf0.1']}/labels.parquet"))
-    assert (tested.predicted == tested.quality).groupby(tested.quality).mean().min() > 0.8
+    assert (tested.predicted == tested.quality).groupby(tested.quality).mean().min() > 0.93
+    assert (tested.score - tested.quality).abs().max() < 0.99, "No wrong answer should be given with certainty."
     assert tested.score.mean() == pytest.approx(tested.quality.mean(), abs=0.03)
 
 
