@@ -80,7 +80,8 @@ def genre_overlap(listings: DataFrame) -> DataFrame:
     """The pairs of genres that list the same tracks, with the Jaccard index of their track sets as ``overlap``.
 
     Tracks are first counted per combination of genres. Only those few combinations are expanded, and every pair they
-    give is a row of the result, so listings are never joined with each other however often a track repeats.
+    give is a row of the result, so listings are never joined with each other however often a track repeats. The
+    pairs of one combination are made by many tasks, in case a track has very many genres.
     """
     combinations = (
         listings.where(F.col("track_id").isNotNull() & has_text("genre"))
@@ -92,6 +93,7 @@ def genre_overlap(listings: DataFrame) -> DataFrame:
     # A genre is also paired with itself, which gives its size.
     pairs = pin(
         combinations.select("*", F.posexplode("genres").alias("position", "genre_a"))
+        .repartition("genres", "position")
         .withColumn("genre_b", F.explode(F.slice("genres", F.col("position") + 1, F.size("genres"))))
         .groupBy("genre_a", "genre_b")
         .agg(F.sum("tracks").alias("shared_tracks"))
