@@ -31,7 +31,7 @@ class TemplateTree:
 
     depth: int = 2
     max_variable_share: float = 0.34
-    min_documents: int = 3
+    min_documents: int = 2
 
 
 def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = True) -> DataFrame:

@@ -57,14 +57,28 @@ def test_templates_are_dropped_whatever_fills_their_fields(spark):
     assert tuples(everywhere, "doc_id", "text") == list(enumerate(own))
 
 
-def test_odd_rows_and_repeats_within_two_documents_are_left_alone(spark):
+def test_a_passage_that_only_two_documents_share_stays_in_the_first(spark):
+    passage, form = text_of(100, 60), f"{text_of(101, 30)} {{}} {text_of(102, 29)}"
+    shared = [passage, passage, form.format("north"), form.format("south")]
+    rows = [(number, f"{text_of(number, 70)}\n{line}") for number, line in enumerate(shared)]
+    assert tuples(drop_recurring_lines(documents(spark, rows)), "doc_id", "text", "dropped_lines") == [
+        (*rows[0], []),
+        (1, text_of(1, 70), [1]),
+        (*rows[2], []),
+        (3, text_of(3, 70), [1]),
+    ]
+
+
+def test_odd_rows_and_repeats_are_left_alone_unless_an_earlier_document_has_them(spark):
     rows = [*ODD_ROWS, (1, "say it again\n" * 5), (2, "say it again\n" * 5), (3, "\n\n"), (4, "\n\n"), (5, "\n\n")]
+    rows.append((6, "only said here\n" * 5))
     docs = documents(spark, rows).withColumnRenamed("margin", "dropped_lines")
     cleaned = drop_recurring_lines(docs)
     assert sorted(cleaned.columns) == sorted(docs.columns)
-    expected = by_id(rows) | {-1: None}
+    expected = by_id(rows) | {-1: None, 2: ""}
     assert dict(tuples(cleaned, "doc_id", "text")) == expected
-    assert tuples(cleaned, "dropped_lines", "line") == [([], "clash")] * len(expected)
+    losses = {row.doc_id: (row.dropped_lines, row.line) for row in cleaned.collect()}
+    assert losses == dict.fromkeys(expected, ([], "clash")) | {2: ([0, 1, 2, 3, 4], "clash")}
 
 
 def test_no_rows_give_no_rows(spark):
