@@ -41,6 +41,16 @@ def test_each_stage_removes_its_own_cases_and_keeps_clean_documents(spark, data_
     assert {row.doc_id for row in pack(spark, docs, folder).collect()} == set(texts)
 
 
+def test_an_exact_copy_goes_whole_when_a_third_document_shares_half_its_lines(spark, data_dirs):
+    lines = [text_of(50 + number, words) for number, words in enumerate([60, 60, 100, 3])]
+    original, own = "\n".join(lines), text_of(60, 120)
+    docs = documents(spark, [(1, original), (2, original), (3, "\n".join([*lines[:2], own]))])
+    docs = docs.selectExpr("*", "string(NULL) AS lang", "'test' AS source", "bigint(length(text)) AS n_chars")
+    for stage in (corpus_pipeline.drop_repeated_lines, corpus_pipeline.drop_near_duplicates):
+        docs = materialize(stage(spark, docs, data_dirs["sf0.001"]))
+    assert {row.doc_id: row.text for row in docs.collect()} == {1: original, 3: own}
+
+
 @pytest.mark.parametrize("rows", [0, 200])
 def test_the_whole_run(spark, data_dirs, tmp_path, rows):
     for name in ("documents", "labels", "benchmark"):
