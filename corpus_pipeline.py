@@ -14,7 +14,8 @@ from hitscope.llm.corpus import one_row_per_id, read_table
 from hitscope.llm.decontamination import find_leaks
 from hitscope.llm.jaccard_join import jaccard_join
 from hitscope.llm.line_templates import drop_recurring_lines
-from hitscope.llm.queries import TOXIC_FROM, packing_plan, toxicity_model
+from hitscope.llm.packing import pack_pieces
+from hitscope.llm.queries import TOXIC_FROM, checksummed_pieces, toxicity_model
 from hitscope.llm.toxicity import drop_toxic
 from hitscope.operators.joins import anti_join
 from hitscope.operators.materialize import materialize, workspace
@@ -48,8 +49,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its place in a sequence of at most 1,024 tokens."""
-    return packing_plan(docs)
+    """Each piece of each document, with its token ``ids`` and its place in a sequence of at most 1,024 tokens."""
+    return pack_pieces(checksummed_pieces(docs))
 
 
 STAGES = [

@@ -84,8 +84,12 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 def packing_plan(docs: DataFrame) -> DataFrame:
     """Pack documents, with a checksum of each piece's ids in place of the ids."""
-    pieces = cut_into_pieces(docs, END_OF_DOCUMENT_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pack_pieces(checksummed_pieces(docs).drop("ids"))
+
+
+def checksummed_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of the documents, each with its ``ids`` and a checksum of them."""
+    return cut_into_pieces(docs, END_OF_DOCUMENT_ID).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def _is_held_out() -> Column:

@@ -1,10 +1,13 @@
 """The pipeline, stage by stage, on the sample documents with planted cases."""
 
+import numpy as np
 import pandas as pd
 import pytest
 
 import corpus_pipeline
 from hitscope.llm.corpus import read_table
+from hitscope.llm.packing import join_sequences
+from hitscope.llm.queries import END_OF_DOCUMENT_ID
 from hitscope.operators.materialize import materialize
 from tests.llm.corpora import ODD_ROWS, by_id, documents, text_of
 
@@ -51,10 +54,20 @@ def test_an_exact_copy_goes_whole_when_a_third_document_shares_half_its_lines(sp
     assert {row.doc_id: row.text for row in docs.collect()} == {1: original, 3: own}
 
 
+def test_the_last_stage_yields_the_tokens_of_every_document(spark, data_dirs, tokenizer):
+    texts = {1: text_of(1, 900), 2: text_of(2, 30)}
+    packed = corpus_pipeline.pack_sequences(spark, documents(spark, texts.items()), data_dirs["sf0.001"])
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<i4").tolist() for row in join_sequences(packed).collect()}
+    found = {doc_id: [] for doc_id in texts}
+    for row in packed.orderBy("piece").collect():
+        found[row.doc_id] += sequences[row.sequence_id][row.offset : row.offset + row.length]
+    assert found == {doc_id: [*tokenizer.encode(text).ids, END_OF_DOCUMENT_ID] for doc_id, text in texts.items()}
+
+
 @pytest.mark.parametrize("rows", [0, 200])
 def test_the_whole_run(spark, data_dirs, tmp_path, rows):
     for name in ("documents", "labels", "benchmark"):
         read_table(spark, data_dirs["sf0.001"], name).limit(rows).write.parquet(f"{tmp_path}/{name}.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path))
-    assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    assert packed.columns == ["doc_id", "piece", "start", "length", "ids", "ids_crc32", "sequence_id", "offset"]
     assert 0.6 * rows <= packed.select("doc_id").distinct().count() <= 0.95 * rows
