@@ -39,26 +39,29 @@ def template_windows(
 
     Also returns, for each window, the number of its text and that text's length in words. A capital may mark a name or
     only the start of a sentence, so a window with one comes twice: with a slot for it, and with the word in lower case.
-    Windows that consist mostly of slots say too little and are left out.
+    A window that would consist mostly of slots says too little as a template, so it is taken literally, without slots.
     """
     words, values, kinds = _classify(texts)
     owners, batches = [], []
     for view in (np.where(kinds == NAME, WORD, kinds), kinds):
         canonical = np.where(view == WORD, values, mix(np.arange(NAME + 1))[view])
+        slots_before = bounds_of(view != WORD)
         for width in widths:
             first, hashes = window_hashes(canonical, words.bounds, width)
+            literal = 2 * (slots_before[first + width] - slots_before[first]) > width
+            if view is not kinds and literal.any():
+                hashes = np.where(literal, window_hashes(values, words.bounds, width)[1], hashes)
             hashes = hashes.view(np.int64)
-            if wanted is not None:
-                accepted = wanted(hashes)
-                first, hashes = first[accepted], hashes[accepted]
-            covered = first[:, None] + np.arange(width)
-            useful = 2 * (view[covered] != WORD).sum(axis=1) <= width
+            useful = np.arange(len(first)) if wanted is None else np.flatnonzero(wanted(hashes))
+            covered = first[useful, None] + np.arange(width)
             if view is kinds:
-                useful &= (view[covered] == NAME).any(axis=1)
-            first, covered = first[useful], covered[useful]
+                # Literal windows and those without a name have come with the first view.
+                named = ~literal[useful] & (view[covered] == NAME).any(axis=1)
+                useful, covered = useful[named], covered[named]
+            first = first[useful]
 
             text, start, end = words.char_spans(first, first + width - 1)
-            is_slot = view[covered] != WORD
+            is_slot = (view[covered] != WORD) & ~literal[useful, None]
             places = (covered - words.bounds[text, None])[is_slot]
             slots = [places, view[covered[is_slot]].astype(np.int64), values[covered[is_slot]].view(np.int64)]
             slots = pa.StructArray.from_arrays(slots, ["place", "kind", "value"])

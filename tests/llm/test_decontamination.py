@@ -58,6 +58,24 @@ def test_items_are_found_as_they_stand_and_with_other_values(spark, request, mon
         assert texts[row.doc_id][row.start : row.end] == PLANTED.get(row.doc_id, ORIGINAL).rstrip("?.")
 
 
+def test_items_that_are_mostly_numbers_and_units_are_found_as_they_stand(spark):
+    items = [
+        "What is 3/4 + 5/8 - 1/2?",
+        "Convert 3 hours 20 minutes to seconds",
+        "Which of the following is the median of 4, 8, 15, 16, 23, 42, 4, 8, 15?",
+    ]
+    others = ["What is 1/4 + 3/8 - 1/3?", "Convert 5 days 10 hours to minutes"]
+    planted = enumerate([*items, items[1].upper(), *others])
+    docs = documents(spark, [(number, f"{text_of(number, 20)} 7 {text} 9 miles") for number, text in planted])
+    leaks = sorted(find_leaks(docs, items_of(spark, enumerate(items))).collect())
+    assert [(row.doc_id, row.item_id, row.matched_words, row.share, row.reparameterised) for row in leaks] == [
+        (0, 0, 8, 1.0, False),
+        (1, 1, 7, 1.0, False),
+        (2, 2, 17, 1.0, False),
+        (3, 1, 7, 1.0, False),
+    ]
+
+
 def test_a_window_in_most_documents_is_spread_over_reducers(spark, settings, nothing_is_small):
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
     settings("spark.sql.files.minPartitionNum", "16")
