@@ -1,34 +1,29 @@
-"""Choosing the elastic net's penalty and mixing by cross-validation, with one pass over the rows for all fits.
+"""Choosing the elastic net's penalty and mixing by cross-validation. Every setting is fitted by MLlib on every fold."""
 
-A linear fit and its squared error depend on the rows only through the sums of products of their columns. Spark adds
-these up for each fold. Every setting is then fitted and judged on that small matrix, as MLlib's normal solver would.
-"""
-
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import product
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitscope.models.evaluation import metrics
-from hitscope.models.features import fit_encoder
+from hitscope.models.features import fit_encoder, named_slots, with_scaling
 from hitscope.models.regressors import PopularityModel, linear, train
 from hitscope.models.splits import sides
-from hitscope.operators.materialize import table_of
+from hitscope.operators.concurrency import run_together
+from hitscope.operators.materialize import materialize, table_of, workspace
 
 PENALTIES = (0.01, 0.1, 1.0)
 MIXINGS = (0.1, 0.5, 0.9)
 FOLDS = 5
-# The matrix of products grows with the square of the number of category values.
-MAX_CATEGORY_VALUES = 500
 
-_REFIT_ITERATIONS = 200
-_MAX_SWEEPS = 1000
-_NO_VARIANCE = 1e-12
+_ITERATIONS = 200
+# A fit can take memory by the square of its features, so with more than these the folds take turns.
+_SIDE_BY_SIDE_FEATURES = 1000
 _SCHEMA = (
     "setting_no int, penalty double, mixing double, train_rows bigint, test_rows bigint, "
     "cv_rmse double, best boolean, test_rmse double"
@@ -48,22 +43,21 @@ def tune_elastic_net(
     penalties: Sequence[float] = PENALTIES,
     mixings: Sequence[float] = MIXINGS,
     folds: int = FOLDS,
-    max_category_values: int = MAX_CATEGORY_VALUES,
+    max_category_values: int | None = None,
 ) -> Tuning:
     """Cross-validate every setting on the training side of ``split_by_track``, and test the best one.
 
     All rows of a track share a fold. With an empty fold there are no errors and no winner.
+    ``max_category_values`` is the guard of ``fit_encoder``.
     """
     training, test = sides(split.withColumn("fold", F.zeroifnull("split_bucket") % folds))
     fold_sizes = dict(training.groupBy("fold").count().collect())
     settings = list(product(penalties, mixings))
     errors, best, winner, test_rmse = [None] * len(settings), None, None, None
     if len(fold_sizes) == folds:
-        products = _products_by_fold(training, folds, max_category_values)
-        others = [np.delete(products, fold, axis=0).sum(axis=0) for fold in range(folds)]
-        errors = np.mean([_held_out_rmse(*pair, settings) for pair in zip(others, products)], axis=0).tolist()
+        errors = _cross_validate(training, folds, settings, max_category_values)
         best = errors.index(min(errors))
-        winner = train(training, linear(*settings[best], _REFIT_ITERATIONS))
+        winner = train(training, linear(*settings[best], _ITERATIONS), max_category_values)
         test_rmse = metrics(winner.predict(test), ["prediction"]).first().rmse
     sizes = sum(fold_sizes.values()), test.count()
     rows = [
@@ -73,45 +67,30 @@ def tune_elastic_net(
     return Tuning(table_of(split.sparkSession, rows, _SCHEMA), winner)
 
 
-def _products_by_fold(training: DataFrame, folds: int, max_category_values: int) -> np.ndarray:
-    """For each fold, the sums of products of a constant 1, the features and the popularity.
+def _cross_validate(
+    training: DataFrame, folds: int, settings: Sequence[tuple[float, float]], max_category_values: int | None
+) -> list[float]:
+    """The error of each setting, as the mean over the folds."""
+    spark, encoder = training.sparkSession, fit_encoder(training, max_category_values=max_category_values)
+    encoded = encoder.transform(training).select("fold", "popularity", "raw_features")
+    with workspace(spark):
+        vectors = materialize(encoded.withMetadata("raw_features", {}))
+        steps = [partial(_held_out_rmse, vectors, fold, settings) for fold in range(folds)]
+        narrow = len(named_slots(encoder)) <= _SIDE_BY_SIDE_FEATURES
+        return np.mean(run_together(spark, steps) if narrow else [step() for step in steps], axis=0).tolist()
 
-    The features are centred only to keep these sums accurate. Each fit scales them anew by its own rows, and a category
-    that those rows lack is constant there, so nothing of a held-out fold reaches the fit.
-    """
 
-    def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix, own = batch["columns"].flatten().to_numpy().reshape(len(batch), -1), batch["fold"].to_numpy()
-            sums = np.ravel([matrix[own == fold].T @ matrix[own == fold] for fold in range(folds)])
-            yield pa.record_batch({"cell": np.arange(len(sums)), "total": sums})
-
-    encoded = fit_encoder(training, True, max_category_values).transform(training)
-    label = F.col("popularity").cast("double")
-    columns = F.concat(F.lit([1.0]), vector_to_array(F.col("features")), F.array(label)).alias("columns")
-    partial_sums = encoded.select("fold", columns).mapInArrow(multiply, "cell long, total double")
-    totals = partial_sums.groupBy("cell").agg(F.sum("total").alias("total")).toArrow().sort_by("cell")["total"]
-    return totals.to_numpy().reshape(folds, round((len(totals) / folds) ** 0.5), -1)
-
-
-def _held_out_rmse(fitted: np.ndarray, held_out: np.ndarray, settings: Sequence[tuple[float, float]]) -> np.ndarray:
-    """Fit all settings at once by coordinate descent, and give the error of each on the held-out rows."""
-    count, means = fitted[0, 0], fitted[0, 1:] / fitted[0, 0]
-    covariance = fitted[1:, 1:] / count - np.outer(means, means)
-    variances = np.diag(covariance)
-    varying = np.flatnonzero((variances[:-1] > _NO_VARIANCE) & (variances[-1] > _NO_VARIANCE))
-    scales = np.sqrt(np.abs(variances) * count / (count - 1))
-    penalty, mixing = np.array(settings).T
-
-    weights = np.zeros((len(means) - 1, len(settings)))
-    for _ in range(_MAX_SWEEPS):
-        before = weights.copy()
-        for slot in varying:
-            pull = covariance[slot, -1] - covariance[slot, :-1] @ weights + variances[slot] * weights[slot]
-            shrunk = np.sign(pull) * np.maximum(np.abs(pull) - penalty * mixing * scales[slot], 0)
-            ridge = penalty * (1 - mixing) * scales[slot] ** 2 / np.sqrt(variances[-1])
-            weights[slot] = shrunk / (variances[slot] + ridge)
-        if np.allclose(weights, before, rtol=0, atol=1e-7):
-            break
-    residual = np.vstack([means[-1] - means[:-1] @ weights, weights, -np.ones(len(settings))])
-    return np.sqrt(np.maximum((residual * (held_out @ residual)).sum(axis=0), 0) / held_out[0, 0])
+def _held_out_rmse(vectors: DataFrame, fold: int, settings: Sequence[tuple[float, float]]) -> list[float]:
+    """Fit each setting on the other folds, and give its error on this one.
+
+    The features are scaled by the fitted rows alone, and a category that those rows lack is constant there, so nothing
+    of the held-out fold reaches a fit.
+    """
+    is_held_out = F.col("fold") == fold
+    scaled = with_scaling(PipelineModel([]), vectors.where(~is_held_out)).transform(vectors)
+    fitted = scaled.where(~is_held_out).select(F.col("popularity").alias("label"), "features")
+    predicted, names = scaled.where(is_held_out), [f"setting_{number}" for number in range(len(settings))]
+    for name, setting in zip(names, settings):
+        predicted = linear(*setting, _ITERATIONS).setPredictionCol(name).fit(fitted).transform(predicted)
+    errors = dict(metrics(predicted, names).select("model", "rmse").collect())
+    return [errors[name] for name in names]

@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from hitscope.jobs import intake
+from hitscope.models.features import known_values
 from hitscope.models.hit_classifier import classifier_metrics, with_hit_probability
 from hitscope.models.regressors import PopularityModel
 from hitscope.models.rows import model_rows
@@ -80,6 +81,17 @@ def test_cross_validation_matches_fitting_each_fold_apart(spark, data_dirs, tmp_
     assert PopularityModel.load(str(saved)).regressor.getElasticNetParam() == best.mixing
 
 
+def test_tuning_learns_from_hundreds_of_category_values(spark, tmp_path):
+    tracks = [listing(track_id=f"t{no}", key=f"k{no % 520}", popularity=30 + 40 * (no % 2)) for no in range(4160)]
+    folder, output = str(write_folder(tmp_path, {"tracks": tracks})), tmp_path / "models"
+    rows = jobs.model_tuning_job(spark, folder, str(output)).collect()
+    # Only the key tells the popularity, whose deviation is 20.
+    (best,) = [row for row in rows if row.best]
+    assert len(rows) == 9 and all(row.cv_rmse > 0 for row in rows) and best.cv_rmse < 5 and best.test_rmse < 5
+    (saved,) = output.iterdir()
+    assert len(known_values(PopularityModel.load(str(saved)).encoder)["key"]) == 520
+
+
 @pytest.mark.parametrize("data", ["sf0.01", "awkward"])
 def test_hit_probabilities_are_those_of_the_exact_minimizer(spark, data_dirs, tmp_path, capsys, data):
     training, test = split_of(spark, data_dirs[data])
