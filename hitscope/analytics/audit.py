conflicting_listings: shuffle the listings once, as they are

Symptom: conflicting_listings shuffled nine times the size of its input.
Evidence: the distinct genre count sent about fifty running figures per listing through two shuffles (278 and 259 MB on 0.06 GB), and folding first removed under 1% of the rows.
Fix: shuffle plain listings by track once and skip tracks listed only once; a count over the id column picks out crowded tracks, which are still folded in each task first.
Effect: at 1 GB of input CPU 608 -> 430 s, shuffle 5.40 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.78 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 302 -> 117 MB; at 6 GB of input CPU 2500 -> 1463 s, shuffle 32.47 -> 9.59 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 4.68 GB, longest task 33 -> 13 s, peak JVM execution memory of a task 503 -> 109 MB; with hot keys, at 1 GB of input CPU 690 -> 429 s, shuffle 5.30 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.76 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 302 -> 151 MB.

@@ -8,6 +8,7 @@ from hitscope.functions.numbers import is_finite
 from hitscope.functions.text import has_text
 from hitscope.operators.joins import lookup_join
 from hitscope.operators.materialize import pin
+from hitscope.operators.skew import is_crowded
 
 
 def column_quality(rows: DataFrame) -> DataFrame:
@@ -56,24 +57,35 @@ def genre_loss(listings: DataFrame) -> DataFrame:
 
 
 def conflicting_listings(listings: DataFrame) -> DataFrame:
-    """The tracks whose listings disagree in more than genre, with the names of the columns that differ."""
+    """The tracks whose listings disagree in more than genre, with the names of the columns that differ.
+
+    A track's running figures are twice as wide as a listing, and most tracks have too few listings for folding to pay.
+    So listings are shuffled once as they are, and only those of crowded tracks are folded in each task first.
+    """
 
     def differs(name: str) -> Column:
         """True for two distinct values, null being one, and decided from a fixed amount of state per track."""
         return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
 
-    return (
-        listings.where(F.col("track_id").isNotNull())
-        .groupBy("track_id")
-        .agg(
+    def compare(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("track_id").agg(
             F.count("*").alias("row_count"),
             F.count_distinct("genre").alias("genre_count"),
             F.min("popularity").alias("min_popularity"),
             F.max("popularity").alias("max_popularity"),
             F.concat_ws(",", *(F.when(differs(name), name) for name in PRECEDENCE[1:])).alias("differing_columns"),
         )
-        .where(F.col("differing_columns") != "")
+
+    identified = listings.where(F.col("track_id").isNotNull())
+    crowded = is_crowded(identified, "track_id")
+    # A single listing cannot conflict. The comparison reuses this window's shuffle and, ordered by genre, its sort.
+    track = (
+        Window.partitionBy("track_id")
+        .orderBy("genre")
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
+    repeated = identified.where(~crowded).withColumn("_listings", F.count("*").over(track)).where("_listings > 1")
+    return compare(repeated).union(compare(identified.where(crowded))).where(F.col("differing_columns") != "")
 
 
 def genre_overlap(listings: DataFrame) -> DataFrame:

@@ -3,12 +3,13 @@
 import numpy as np
 import pytest
 
-from hitscope.analytics import artists, hits, market, moods, similarity
+from hitscope.analytics import artists, audit, hits, market, moods, similarity
 from hitscope.functions.audio import MOOD_CENTRES
 from hitscope.plans import catalog as catalog_plans
 from hitscope.plans import market as market_plans
 from hitscope.plans import talent as talent_plans
 from hitscope.policy import SOUND_MEASURES, Cutoff
+from hitscope.schema import LISTING_COLUMNS
 from tests.catalogues import listing
 from tests.helpers import assert_matches_sql, assert_same_rows, duck, frame, sql_result, tuples
 from tests.solvers import distances
@@ -111,3 +112,30 @@ def test_a_difference_needs_both_sides(spark):
 def test_a_hit_profile_with_a_zero_mean_finds_no_sleepers(spark, search):
     rows = [listing(genre="R&B", track_id="hit", popularity=60, tempo=0.0), listing(genre="R&B", popularity=10)]
     assert search(frame(spark, rows)).collect() == []
+
+
+def test_any_column_conflicts_by_another_value_or_by_a_null(spark):
+    rows, expected = [], []
+    for name in set(LISTING_COLUMNS) - {"genre", "track_id"}:
+        usual = listing()[name]
+        cases = {"other": [usual, usual * 2], "partly null": [usual, None, None], "all null": [None, None]}
+        rows += [listing(track_id=f"{name} {case}", **{name: value}) for case in cases for value in cases[case]]
+        expected += [(f"{name} other", name), (f"{name} partly null", name)]
+    assert tuples(audit.conflicting_listings(frame(spark, rows)), "track_id", "differing_columns") == sorted(expected)
+
+
+@pytest.mark.parametrize("single_listings", [0, 20_000])
+def test_conflicts_count_repeats_and_pass_over_null_ids_and_genres(spark, single_listings):
+    rows = [
+        *(listing(track_id=str(number)) for number in range(single_listings)),
+        *(listing(track_id=None, popularity=score) for score in (1, 2)),
+        *(listing(track_id="copies", genre=genre, tempo=np.nan) for genre in ("Pop", "Pop", "Rap")),
+        *(listing(track_id="zeros", tempo=tempo) for tempo in (0.0, -0.0)),
+        *(listing(track_id="bare", genre=None, popularity=None, key=key) for key in ("", None)),
+        *(listing(track_id="hot", genre=genre) for genre in [None, "", "Pop", "pop", "Pop "] * 100),
+        listing(track_id="hot", artist_name="Artist ", popularity=7, valence=np.nan),
+    ]
+    assert tuples(audit.conflicting_listings(frame(spark, rows))) == [
+        ("bare", 2, 0, None, None, "key"),
+        ("hot", 501, 4, 7, 50, "artist_name,popularity,valence"),
+    ]

@@ -15,6 +15,7 @@ from hitscope.operators.components import connected_components
 from hitscope.operators.dedup import greatest_row, least_row
 from hitscope.operators.materialize import SMALL_ROWS_SETTING, is_small, pin, table_of, workspace
 from hitscope.operators.ranking import number_rows, top_per_group
+from hitscope.operators.skew import is_crowded
 from hitscope.operators.slices import last_before, running_sums
 from hitscope.operators.summaries import continuous_percentiles, histogram, with_percentiles
 from hitscope.sources.files import checkpoint_root, exists, scratch_folder
@@ -74,6 +75,14 @@ def test_every_row_meets_every_item_of_a_list_once(spark, monkeypatch, block_ite
     assert tuples(rows.select("id", F.inline("items"))) == [(row, item) for row in range(5) for item in range(10)]
 
 
+@pytest.mark.parametrize("hot", [-1, None])
+def test_a_crowded_key_is_picked_out_with_few_others(spark, hot):
+    rows = spark.range(5000).select(F.when(F.col("id") % 5 == 0, hot).otherwise(F.col("id")).alias("key"))
+    answers = tuples(rows.select("key", is_crowded(rows, "key")))
+    assert answers.count((hot, True)) == 1000
+    assert sum(crowded is False for _, crowded in answers) > 3900
+
+
 def test_rows_are_numbered_across_slices(scores, score_table, settings, either_size):
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
     numbered = number_rows(score_table, [F.desc("score"), "id"], {"overall": [], "within": ["group"]})

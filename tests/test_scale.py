@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from hitscope.analytics import audit
 from hitscope.operators import joins
 from hitscope.plans import registry
-from tests.helpers import assert_matches_sql, plan_of
+from tests.catalogues import listing
+from tests.helpers import assert_matches_sql, frame, plan_of
 
 QUERIES = registry.queries()
 
@@ -81,3 +83,15 @@ def test_a_ranking_joins_its_offsets_once_and_unsalted(spark, data_dirs, request
 def test_audits_scan_their_table_once(spark, data_dirs, name):
     plan = plan_of(QUERIES[name](spark, data_dirs["sf0.001"]))
     assert len(re.findall(r"FileScan parquet \[[^]]*track_id", plan)) == 1
+
+
+def test_conflicts_take_one_shuffle_of_plain_listings_and_one_sort(spark, data_dirs):
+    plan = plan_of(QUERIES["conflicting_listings"](spark, data_dirs["sf0.001"]))
+    assert plan.count("Exchange") == plan.count("Sort [") == 1
+    assert "Aggregate" not in plan.partition("Exchange")[2]
+
+
+def test_the_listings_of_a_crowded_track_are_folded_before_they_are_shuffled(spark):
+    rows = [listing(track_id=str(number) if number % 5 else "hot", popularity=number) for number in range(1000)]
+    plan = plan_of(audit.conflicting_listings(frame(spark, rows)))
+    assert re.search(r"Exchange hashpartitioning.*\n.*partial_min", plan)
