@@ -37,7 +37,7 @@ def number_summary(summary: DataFrame, order: Order, name: str, within: Sequence
     return number_rows(summary, order, {name: within}).select(F.col(name).cast("int"), *summary.columns)
 
 
-def number_rows(rows: DataFrame, order: Order, scopes: Mapping[str, Sequence[str]]) -> DataFrame:
+def number_rows(rows: DataFrame, order: Order, scopes: Mapping[str, Sequence[str]], in_runs: bool = False) -> DataFrame:
     """Number the rows of a table of any size from 1, once per scope, with a single shuffle.
 
     ``scopes`` maps each new column to the columns within which it counts; with none, it counts the whole table. Rows
@@ -46,11 +46,18 @@ def number_rows(rows: DataFrame, order: Order, scopes: Mapping[str, Sequence[str
 
     The offsets of all scopes form one narrow table, which is broadcast if it passes the size check with each slice
     counted as one row. Beyond that it is joined as it is: the slice is part of the key, so the key needs no salt.
+
+    ``in_runs`` is for a stored table whose ``order`` is two columns: a run, such as a file, and a position that rises
+    by one within it. No scope may divide a run. The runs then serve as slices, so the rows need no sorting.
     """
-    sliced = in_slices(rows, order)
-    for name, scope in scopes.items():
-        sliced = sliced.sortWithinPartitions(*scope, *order).withColumn(name, F.monotonically_increasing_id())
-    sliced = materialize(sliced)
+    if in_runs:
+        run, position = (rows[column] for column in order)
+        sliced = rows.withColumns({SLICE: run, **dict.fromkeys(scopes, position)})
+    else:
+        sliced = in_slices(rows, order)
+        for name, scope in scopes.items():
+            sliced = sliced.sortWithinPartitions(*scope, *order).withColumn(name, F.monotonically_increasing_id())
+        sliced = materialize(sliced)
 
     keys = [*dict.fromkeys(column for scope in scopes.values() for column in scope), SLICE]
     cells = sliced.groupBy(*keys).agg(F.count("*").alias("_size"), *(F.max(name).alias(name) for name in scopes))

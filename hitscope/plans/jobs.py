@@ -101,10 +101,13 @@ def ordered_export_job(
     with workspace(spark) as keep:
         result = materialize(query(spark, data_dir))
         order = report_order(query.__name__, result)
-        print_table(result.orderBy(*order), limit=printed_rows)
         path = export_in_order(result, order, _folder(spark, output))
-        print(f"Export: {path}")
-        return keep(read_in_order(spark, path, result.schema))
+        records = keep(read_in_order(spark, path, result.schema))
+    # The filter lets Parquet skip the rest of the records. One more than is printed tells whether there is a rest.
+    first = records.where(records.record_no <= printed_rows + 1)
+    print_table(first.orderBy("record_no").drop("record_no"), limit=printed_rows)
+    print(f"Export: {path}")
+    return records
 
 
 def _folder(spark: SparkSession, output: str | None) -> str:

@@ -41,9 +41,10 @@ def read_in_order(spark: SparkSession, path: str, schema: StructType) -> DataFra
     # Spark takes empty text for its null value, unless that is some text that no field holds.
     reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
     fields = reader.csv(path, ddl(dict.fromkeys(schema.names, "string")))
-    # A file with multi-line records is read by one task, so these ids rise with the position in the file.
+    # A file with multi-line records is read by one task, so these ids rise by one from record to record.
     places = F.col("_metadata.file_name").alias("_file"), F.monotonically_increasing_id().alias("_place")
-    numbered = number_rows(materialize(fields.select("*", *places)), ["_file", "_place"], {"record_no": []})
+    records = materialize(fields.select("*", *places))
+    numbered = number_rows(records, ["_file", "_place"], {"record_no": []}, in_runs=True)
     values = [
         F.col(name).cast(kind) if isinstance(kind, AtomicType) else F.from_json(name, kind).alias(name)
         for name, kind in ((field.name, field.dataType) for field in schema)

@@ -2,10 +2,12 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from hitscope.operators.materialize import SMALL_ROWS_SETTING
 from hitscope.session import start_session
 from tests import catalogues
+from tests.helpers import plan_of
 
 
 @pytest.fixture(scope="session")
@@ -61,3 +63,16 @@ def nothing_is_small(settings):
     """Make every size check fail, so that the paths meant for huge intermediate results run."""
     settings(SMALL_ROWS_SETTING, "0")
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The plans of the Parquet tables that are written during a test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *args, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans

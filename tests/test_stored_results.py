@@ -5,12 +5,16 @@ import random
 from datetime import datetime
 from pathlib import Path
 
+import pytest
+
 from hitscope.analytics.history import as_of
+from hitscope.jobs.printing import print_table
 from hitscope.jobs.stored_tables import TrackHistory, publish_songs
 from hitscope.operators.materialize import table_of
+from hitscope.plans import jobs
 from hitscope.sources.ordered_csv import export_in_order, read_in_order
 from tests.catalogues import listing, reading
-from tests.helpers import frame, tuples
+from tests.helpers import frame, plan_of, tuples
 
 
 def test_songs_are_linked_through_other_spellings_and_a_rerun_replaces_them(spark, tmp_path):
@@ -59,3 +63,35 @@ def test_an_export_keeps_its_order_and_every_value(spark, tmp_path, settings):
         with file.open(encoding="utf-8", newline="") as lines:
             records += [(int(record["no"]), record["text"]) for record in csv.DictReader(lines)]
     assert len(files) > 1 and records == [(row[0], row[1] or "") for row in rows]
+
+
+@pytest.mark.parametrize("offsets_fit", [True, False])
+def test_records_are_numbered_by_their_files_without_sorting_them(spark, tmp_path, request, stored_plans, offsets_fit):
+    if not offsets_fit:
+        request.getfixturevalue("nothing_is_small")
+    rng, values = random.Random(1), []
+    for number, size in enumerate([0, 3, 1, 40, 0, 7] * 5):
+        drawn = rng.choices(range(9), k=size)
+        (tmp_path / f"part-{number:05d}.csv").write_text("".join(f"{value}\n" for value in ["value", *drawn]))
+        values += drawn
+    records = read_in_order(spark, str(tmp_path), table_of(spark, [], "value int").schema)
+    assert tuples(records) == list(enumerate(values, 1))
+    assert not any("rangepartitioning" in plan for plan in stored_plans)
+
+
+@pytest.mark.parametrize(("size", "printed_rows"), [(0, 2), (6, 0), (6, 5), (6, 6)])
+def test_an_export_prints_and_returns_nulls_and_repeats_in_order(spark, tmp_path, capsys, size, printed_rows):
+    rows = [(None, None), (None, "a"), (1, None), (1, ""), (2, ' "b",\n'), (2, ' "b",\n')][:size]
+    table = table_of(spark, rows[::-1], "place int, text string").repartition(3)
+    print_table(table.orderBy("place", "text"), limit=printed_rows)
+    shown = capsys.readouterr().out
+    records = jobs.ordered_export_job(spark, "", str(tmp_path), lambda *_: table, printed_rows)
+    assert capsys.readouterr().out.startswith(f"{shown}Export: ")
+    assert tuples(records) == [(number, *row) for number, row in enumerate(rows, 1)]
+
+
+def test_an_export_reads_only_its_first_records_for_printing(spark, data_dirs, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(jobs, "print_table", lambda rows, limit: plans.append(plan_of(rows)))
+    jobs.ordered_export_job(spark, data_dirs["sf0.001"], str(tmp_path), printed_rows=5)
+    assert "LessThanOrEqual(record_no,6)" in plans[0]
