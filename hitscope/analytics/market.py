@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitscope import policy
@@ -66,23 +66,27 @@ def top_songs(
     A song is a trimmed title and artist, so reissues under other ids are averaged. Tracks without an artist are no
     songs, but they do count towards their genre.
     """
-    rows = scored(tracks, genres)
-    benchmarks = (
-        rows.groupBy("genre")
-        .agg(F.sum("popularity").alias("genre_sum"), F.count("*").alias("genre_count"))
-        .where((F.col("genre_count") >= min_tracks) & (F.col("genre_sum") / F.col("genre_count") > popularity_above))
+    # One pass sums each track into its genre's row, which has no names, and a credited track into its song's row too.
+    for_song, is_song = F.col("_for_song"), F.col("artist_name").isNotNull()
+    totals = (
+        scored(tracks, genres)
+        .withColumn("_for_song", F.explode(F.lit([False, True])))
+        .where(~for_song | has_text("artist_name"))
+        .groupBy("genre", *(F.when(for_song, F.trim(name)).alias(name) for name in ("track_name", "artist_name")))
+        .agg(F.sum("popularity").alias("total"), F.count("*").alias("count"))
     )
-    songs = (
-        rows.where(has_text("artist_name"))
-        .groupBy("genre", F.trim("track_name").alias("track_name"), F.trim("artist_name").alias("artist_name"))
-        .agg(F.sum("popularity").alias("song_sum"), F.count("*").alias("song_count"))
-    )
-    song_sum, song_count, genre_sum, genre_count = map(F.col, ("song_sum", "song_count", "genre_sum", "genre_count"))
-    order = [(song_sum / song_count).desc(), "track_name", "artist_name"]
+    song_sum, song_count, genre_sum, genre_count = map(F.col, ("total", "count", "genre_sum", "genre_count"))
+    # The genre's row ranks first, so it survives the cut, after which a genre has few enough rows for a window.
+    order = [F.when(is_song, song_sum / song_count).desc_nulls_first(), "track_name", "artist_name"]
+    benchmarks = {
+        name: F.max(F.when(~is_song, figure)).over(Window.partitionBy("genre"))
+        for name, figure in (("genre_sum", song_sum), ("genre_count", song_count))
+    }
     lead = rounded_ratio(exact(song_sum) * genre_count - exact(genre_sum) * song_count, exact(song_count) * genre_count)
     return (
-        top_per_group(songs, "genre", order, limit, "rank_in_genre")
-        .join(benchmarks, "genre")
+        top_per_group(totals, "genre", order, limit + 1, "place")
+        .withColumns({**benchmarks, "rank_in_genre": F.col("place") - 1})
+        .where(is_song & (genre_count >= min_tracks) & (genre_sum / genre_count > popularity_above))
         .select(
             "genre",
             "rank_in_genre",

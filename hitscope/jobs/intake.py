@@ -1,6 +1,8 @@
 """The first look at CSV exports before modelling: raw rows, what cleaning drops and why, and the split."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from hitscope.functions.text import shorten
 from hitscope.jobs.printing import print_table
 from hitscope.models.rows import FAULTS, first_fault, model_rows, with_seconds
 from hitscope.models.splits import split_at_random
-from hitscope.operators.materialize import hold_in_memory, materialize, table_of, workspace
+from hitscope.operators.materialize import hold_in_memory, materialize_observing, table_of, workspace
 from hitscope.policy import FOCUS_GENRES
 from hitscope.sources.csv_exports import DOUBLED_QUOTE, Load, load_exports
 
@@ -18,6 +20,15 @@ _TITLE_WIDTH = 30
 _SIDES = ("train", "test")
 
 
+@dataclass(frozen=True)
+class Split:
+    """The stored model ``rows``, how many of them train, and the ``sizes`` as genre, side and number of rows."""
+
+    rows: DataFrame
+    train_rows: int
+    sizes: list[tuple[str, str, int]]
+
+
 def run(
     spark: SparkSession, csv_path: str, escape: str = DOUBLED_QUOTE, genres: Sequence[str] = FOCUS_GENRES
 ) -> DataFrame:
@@ -27,14 +38,23 @@ def run(
         return first_look(load, clean_and_split(load, genres), genres)
 
 
-def clean_and_split(load: Load, genres: Sequence[str]) -> DataFrame:
-    """Store the model rows of ``genres`` with a random ``side``."""
+def clean_and_split(load: Load, genres: Sequence[str]) -> Split:
+    """Store the model rows of ``genres`` with a random ``side``, and count them on the way."""
     # Titles are only ever printed, so the split need not shuffle more of them than that.
     rows = model_rows(load.listings, genres).withColumn("track_name", shorten(F.col("track_name"), _TITLE_WIDTH))
-    return materialize(split_at_random(rows))
+    cells = {f"size_{number}": cell for number, cell in enumerate(product(dict.fromkeys(genres), _SIDES))}
+    stored, seen = materialize_observing(
+        split_at_random(rows),
+        train_rows=F.count_if(F.col("side") == "train"),
+        **{
+            name: F.count_if((F.col("genre") == genre) & (F.col("side") == side))
+            for name, (genre, side) in cells.items()
+        },
+    )
+    return Split(stored, seen["train_rows"], [(*cell, seen[name]) for name, cell in cells.items()])
 
 
-def first_look(load: Load, split: DataFrame, genres: Sequence[str]) -> DataFrame:
+def first_look(load: Load, split: Split, genres: Sequence[str]) -> DataFrame:
     """Print what became of the rows, and return the counts of each genre and, last, of the scope ``all``."""
     listings = with_seconds(load.listings.where(F.col("genre").isin(list(genres))))
     counts = hold_in_memory(_count_fates(listings, split, genres, load.raw_rows))
@@ -46,10 +66,10 @@ def first_look(load: Load, split: DataFrame, genres: Sequence[str]) -> DataFrame
     return counts
 
 
-def _count_fates(listings: DataFrame, split: DataFrame, genres: Sequence[str], raw_rows: int) -> DataFrame:
+def _count_fates(listings: DataFrame, split: Split, genres: Sequence[str], raw_rows: int) -> DataFrame:
     fates = [*FAULTS, *_SIDES]
     faulty = listings.select("genre", first_fault().alias("fate")).dropna()
-    counted = faulty.union(split.select("genre", "side")).groupBy("genre", "fate").count().collect()
+    counted = [*faulty.groupBy("genre", "fate").count().collect(), *split.sizes]
     scopes = [*((genre, [genre]) for genre in genres), ("all", genres)]
     rows = [
         (scope, *(sum(count for genre, own, count in counted if own == fate and genre in covered) for fate in fates))
@@ -59,7 +79,8 @@ def _count_fates(listings: DataFrame, split: DataFrame, genres: Sequence[str], r
     def total(names: Sequence[str]) -> Column:
         return sum(map(F.col, names))
 
-    return table_of(split.sparkSession, rows, "scope string, " + ", ".join(f"{fate} bigint" for fate in fates)).select(
+    schema = "scope string, " + ", ".join(f"{fate} bigint" for fate in fates)
+    return table_of(listings.sparkSession, rows, schema).select(
         "scope",
         F.lit(raw_rows).cast("bigint").alias("raw_rows"),
         total(fates).alias("genre_rows"),

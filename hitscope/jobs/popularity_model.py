@@ -48,14 +48,15 @@ def run_on(load: Load, output: str, genres: Sequence[str] = FOCUS_GENRES) -> Mod
     """The job on exports that are loaded already. The tables of its report read the saved chart data."""
     spark = load.listings.sparkSession
     split = clean_and_split(load, genres)
-    training, test = sides(split)
+    training, test = sides(split.rows)
 
     def describe() -> Row:
         counts = first_look(load, split, genres)
-        print_table(label_summary(split).orderBy("scope"), "Popularity of the clean rows")
+        print_table(label_summary(split.rows).orderBy("scope"), "Popularity of the clean rows")
         return counts.collect()[-1]
 
-    sizes, models = run_together(spark, [describe, partial(train_all, training, both_regressors())])
+    fit = partial(train_all, training, both_regressors(), row_count=split.train_rows)
+    sizes, models = run_together(spark, [describe, fit])
     predicted = materialize(evaluation.predict_all(test, models).select("genre", "track_name", "popularity", *models))
     counts = [F.lit(sizes[name]).cast("bigint").alias(name) for name in _COUNTS]
     charts = {

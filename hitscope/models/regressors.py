@@ -115,14 +115,19 @@ def train(rows: DataFrame, regressor: Estimator, max_category_values: int | None
 
 
 def train_all(
-    rows: DataFrame, regressors: Mapping[str, Estimator], max_category_values: int | None = None
+    rows: DataFrame,
+    regressors: Mapping[str, Estimator],
+    max_category_values: int | None = None,
+    row_count: int | None = None,
 ) -> dict[str, PopularityModel]:
     """Fit several regressors side by side on model rows. Categories and scaling are learned from these rows alone.
 
     The rows are read a few times, so they should come straight from a table. Without rows the models are untrained.
-    ``max_category_values`` is the guard of ``fit_encoder``.
+    ``max_category_values`` is the guard of ``fit_encoder``. A known ``row_count`` saves a pass.
     """
-    spark, row_count = rows.sparkSession, rows.count()
+    spark = rows.sparkSession
+    if row_count is None:
+        row_count = rows.count()
     if row_count == 0:
         return dict.fromkeys(regressors, PopularityModel(PipelineModel([])))
     rows = rows.select(F.col("popularity").alias("label"), *MEASURES, *CATEGORIES)

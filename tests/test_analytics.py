@@ -91,6 +91,26 @@ def test_reissues_are_one_song_and_uncredited_tracks_count_for_the_genre(spark):
     assert tuples(top) == [("Pop", 1, "Song", "Artist", 80.5, 87.0, -6.5)]
 
 
+@pytest.mark.parametrize("limit", [0, 2, 5000])
+def test_top_songs_keep_untitled_and_repeated_tracks_and_skip_genres_without_songs(spark, limit):
+    rows = [
+        listing(track_id=None, track_name=None, popularity=80),
+        *[listing(popularity=80)] * 2,
+        listing(track_name="Flop", popularity=-40),
+        listing(track_name=None, artist_name=None, popularity=100),
+        listing(track_name="Unscored", popularity=None),
+        *[listing(genre="Uncredited", artist_name=None), listing(genre="Unloved", popularity=35)] * 2,
+        *[listing(genre=None)] * 2,
+        listing(genre="Tiny"),
+    ]
+    expected = [
+        ("Pop", 1, None, "Artist", 80.0, 60.0, 20.0),
+        ("Pop", 2, "Song", "Artist", 80.0, 60.0, 20.0),
+        ("Pop", 3, "Flop", "Artist", -40.0, 60.0, -100.0),
+    ]
+    assert tuples(market.top_songs(frame(spark, rows), genres=None, limit=limit, min_tracks=2)) == expected[:limit]
+
+
 def test_of_equally_popular_artists_the_one_with_fewer_tracks_ranks_higher(spark):
     records = {"Ann": [70, 70], "Bo": [70], "Veteran": [99] * 6, "Dim": [59]}
     tracks = frame(spark, [listing(artist_name=name, popularity=score) for name in records for score in records[name]])

@@ -1,25 +1,27 @@
 """The modelling jobs against exact solvers, and on catalogues that leave nothing to learn from."""
 
 import math
+import re
 from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
-from hitscope.jobs import intake
+from hitscope.jobs import intake, popularity_model
 from hitscope.models.features import known_values
 from hitscope.models.hit_classifier import classifier_metrics, with_hit_probability
-from hitscope.models.regressors import PopularityModel
+from hitscope.models.regressors import PopularityModel, boosted, linear
 from hitscope.models.rows import model_rows
 from hitscope.models.splits import sides, split_by_track
 from hitscope.operators.concurrency import run_together
 from hitscope.operators.materialize import table_of
 from hitscope.plans import jobs, models, registry, sql
 from hitscope.policy import CUTOFFS
+from hitscope.sources.csv_exports import load_exports
 from hitscope.sources.tables import read_table
 from tests.catalogues import csv_line, csv_lines, listing, write_export, write_folder
-from tests.helpers import assert_same_rows, on_exports, tuples
+from tests.helpers import assert_same_rows, on_exports, plan_of, tuples
 from tests.solvers import Design, rms
 
 
@@ -38,6 +40,31 @@ def test_the_intake_counts_each_row_under_its_first_fault(spark, tmp_path, capsy
     assert all(text in printed for text in ("404 raw rows", "|fast", "|tempo           |string", "train_percent"))
 
 
+@pytest.mark.parametrize("genres", [[], ["Pop", "Rap"], ["Rap", "Rap"]])
+def test_the_intake_counts_the_sides_as_they_are_stored(spark, tmp_path, genres):
+    rows = [listing(), listing(genre="Rap", track_id=None, track_name=None), listing(genre=None), listing(key=None)]
+    load = load_exports(spark, write_export(tmp_path, rows * 50))
+    split = intake.clean_and_split(load, genres)
+    for counts in intake.first_look(load, split, genres).collect():
+        scope = split.rows if counts.scope == "all" else split.rows.where(split.rows.genre == counts.scope)
+        assert [counts.train_rows, counts.test_rows] == [side.count() for side in sides(scope)]
+    assert (counts.train_rows, counts.clean_rows) == (split.train_rows, 50 * len(set(genres)))
+
+
+def test_the_model_job_does_not_read_its_split_only_to_count_it(spark, tmp_path, monkeypatch):
+    frames, counted = type(spark.range(0)), []
+
+    def recording(method):
+        return lambda rows, *args: counted.append(plan_of(rows)) or method(rows, *args)
+
+    monkeypatch.setattr(popularity_model, "both_regressors", lambda: {"linear": linear(), "boosted": boosted(trees=1)})
+    for name in ("count", "collect"):
+        monkeypatch.setattr(frames, name, recording(getattr(frames, name)))
+    rows = [listing(track_id=str(score), popularity=score, tempo=score / 10) for score in range(100)]
+    popularity_model.run(spark, write_export(tmp_path, rows), str(tmp_path))
+    assert counted and not re.search(r"ReadSchema: struct<(genre:string,)?side:string>", "".join(counted))
+
+
 def test_the_intake_of_no_lines_has_its_three_rows(spark, data_dirs):
     expected = [(scope, *[0] * 8, None, None) for scope in ("Pop", "Rap", "all")]
     assert tuples(jobs.model_intake_job(spark, data_dirs["empty"])) == expected

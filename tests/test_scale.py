@@ -95,3 +95,8 @@ def test_the_listings_of_a_crowded_track_are_folded_before_they_are_shuffled(spa
     rows = [listing(track_id=str(number) if number % 5 else "hot", popularity=number) for number in range(1000)]
     plan = plan_of(audit.conflicting_listings(frame(spark, rows)))
     assert re.search(r"Exchange hashpartitioning.*\n.*partial_min", plan)
+
+
+def test_top_songs_and_their_benchmarks_share_one_scan(spark, data_dirs):
+    plan = plan_of(QUERIES["top_tracks_vs_genre"](spark, data_dirs["sf0.001"]))
+    assert plan.count("FileScan") == 1 and "Join" not in plan
